@@ -33,7 +33,8 @@ def route_delay_clusters(route_stats: DataFrame, k: int = 6, seed: int = 0) -> D
     points = materialize(routes.groupBy("point").count())
     members = materialize(routes.join(_assign_clusters(points, k, seed), "point"))
 
-    centre = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
+    exact_point = F.col("point").cast("array<decimal(24, 15)>")
+    centre = F.array(*[F.avg(exact_point[axis]) for axis in range(len(FEATURES))]).cast("array<double>")
     centres = (
         members.groupBy("cluster")
         .agg(centre.alias("centre"))

@@ -59,9 +59,16 @@ def check_headers(lines: DataFrame, by_name: bool = False) -> DataFrame:
 
 
 def records_by_position(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records of accepted files in the declared text schema, with `file_name` and `MALFORMED`."""
-    return _record_lines(lines, headers, "file_name").select(
-        "file_name", csv_text.parse_fields(F.col("line"), RAW_COLUMNS)
+    """The records of accepted files in the declared text schema, with their `file_name`.
+
+    The column `MALFORMED` holds the line of a record that has too few or too many fields.
+    """
+    line = F.col("line")
+    return (
+        _record_lines(lines, headers, "file_name")
+        .select("*", csv_text.parse_fields(line, RAW_COLUMNS))
+        .withColumn(MALFORMED, F.when(F.isnotnull(MALFORMED), line))
+        .drop("line")
     )
 
 

@@ -1,12 +1,16 @@
 """Holding a Spark result against the SQL that states it."""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable
 from functools import cache
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.definitions import sql_definitions
 from skyledger.sources.dataset import TABLE_SCHEMAS, table_path
 
 
@@ -24,6 +28,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     return pa.table(database_over(data_dir).sql(sql))
 
 
+@cache
+def rows_defined_by(name: str, data_dir: str) -> list[SimpleNamespace]:
+    """The rows of one of the library's SQL definitions, as input for a brute-force calculation."""
+    return [SimpleNamespace(**row) for row in run_sql(sql_definitions()[name], data_dir).to_pylist()]
+
+
+def grouped(rows: Iterable, key: Callable) -> dict[Hashable, list]:
+    """The rows by their key."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, types and rows in any order; floating-point values may differ in their last digits."""
     actual, expected = _comparable(result.toArrow()), _comparable(run_sql(sql, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.estimates import samples, sketches
 from skyledger.models import causes, punctuality, route_types
 from skyledger.network import connections, graphs, rotations, timetable
-from skyledger.plans import cleaning, gold, tables
+from skyledger.plans import changes, cleaning, gold, repairs, tables
 from skyledger.quality import continuity, duplicates, files, lookups, plausibility, profiles, reconciliation, triage
 from skyledger.reports import airlines, airports, rankings, routes, services
 from skyledger.sources.dataset import read_table
@@ -23,6 +23,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         rankings.worst_routes_by_cancellation,
         rankings.worst_airlines,
         rankings.worst_routes_per_airline_year,
+        rankings.worst_route_persistence,
         routes.reliable_route_stats,
         routes.route_delay_percentiles,
         routes.route_rolling_delay,
@@ -36,21 +37,27 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         airports.on_time_cube,
         airports.hour_weekday_delays,
         airports.departure_congestion,
+        airports.airport_taxi_times,
         airports.airport_disruption_spells,
         services.chronically_late_flights,
+        changes.gold_as_of,
+        repairs.repaired_rejects,
         profiles.missing_value_profile,
         profiles.measure_profile,
         profiles.delay_cause_coverage,
         profiles.route_sample_size_bands,
         files.csv_file_audit,
         duplicates.duplicate_flight_audit,
+        duplicates.resolved_flights,
         reconciliation.layer_reconciliation,
         reconciliation.gold_variant_diff,
+        reconciliation.gold_change_log,
         plausibility.flight_rule_violations,
         plausibility.route_delay_outliers,
         triage.route_anomaly_triage,
         lookups.lookup_mismatches,
         lookups.conformed_route_stats,
+        lookups.name_history,
         continuity.reporting_gaps,
         continuity.monthly_delay_drift,
         continuity.monthly_restatement,
@@ -106,6 +113,10 @@ class Inputs:
         """The clean flights, without the bookkeeping columns that a stored table may have."""
         if self.warehouse:
             return self.warehouse.read(tables.SILVER).drop("change_id", "flight_month", "batch_id")
+        return self.bulk()
+
+    def bulk(self) -> DataFrame:
+        """The clean flights of the bulk load. The stored silver table may have changes merged in already."""
         return cleaning.clean_flights(self.records())
 
     def route_stats(self) -> DataFrame:

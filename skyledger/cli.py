@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +14,10 @@ from skyledger.plans import incremental
 from skyledger.plans.bronze import BATCH_ROWS
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.plans.refresh import METHODS, RETRY_WAIT_SECONDS, Refresh
-from skyledger.plans.tables import LAYER_TABLES
+from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES
 from skyledger.schema import CHANGE_SCHEMA
 from skyledger.sources import database
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import feed, layers, runtime
 
@@ -45,13 +46,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:<33}{inspect.getdoc(analysis).splitlines()[0]}")
         return
     spark = spark or SparkSession.builder.appName(f"skyledger {args.command}").enableHiveSupport().getOrCreate()
-    args.run(spark, args)
+    with scratch_scope():
+        args.run(spark, args)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild some or all layers."""
     refresh = Refresh(
-        _warehouse(spark, args), args.deliveries, args.bronze, args.silver, args.gold, args.batch_rows, args.min_flights
+        _warehouse(spark, args),
+        args.deliveries,
+        bronze_method=args.bronze,
+        silver_method=args.silver,
+        gold_method=args.gold,
+        batch_rows=args.batch_rows,
+        min_flights=args.min_flights,
+        max_shrink=args.max_shrink,
+        database=_database(args) if args.url else None,
     )
     for attempt in refresh.attempts(args.layers, args.retries, args.retry_wait):
         print(f"{attempt.layer}: {attempt.rows} rows" if attempt.succeeded else f"{attempt.layer}: failed")
@@ -76,10 +86,16 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a layer's table to a SQL database."""
     table = LAYER_TABLES[args.layer]
-    credentials = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
-    target = database.Database(args.url, credentials, max_connections=args.connections)
     schema, _, name = (args.table or table).partition(".")
-    print(f"{database.publish(_warehouse(spark, args).read(table), target, schema, name)} rows published")
+    print(f"{database.publish(_warehouse(spark, args).read(table), _database(args), schema, name)} rows published")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders with table versions that are no longer in use."""
+    warehouse = _warehouse(spark, args)
+    for table in filter(warehouse.exists, ALL_TABLES):
+        for folder in warehouse.superseded_folders(table):
+            print(folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +126,13 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.schema_prefix)
 
 
+def _database(args: argparse.Namespace) -> database.Database:
+    properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
+    if args.driver:
+        properties["driver"] = args.driver
+    return database.Database(args.url, properties, max_connections=args.connections)
+
+
 def _setting(analysis: Callable, text: str) -> tuple[str, object]:
     """Read `name=value` as the type of the analysis' parameter of that name."""
     name, _, value = text.partition("=")
@@ -117,7 +140,7 @@ def _setting(analysis: Callable, text: str) -> tuple[str, object]:
     settable = [key for key, parameter in parameters.items() if parameter.default is not parameter.empty]
     if name not in settable:
         raise SystemExit(f"{analysis.__name__} has no setting {name!r}; it has: {', '.join(settable) or 'none'}")
-    readers = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    readers = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
     return name, readers.get(parameters[name].annotation, str)(value)
 
 
@@ -145,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="rows per file with --bronze batches")
     refresh.add_argument("--retries", type=int, default=0, help="further tries for a layer that fails")
     refresh.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds between tries")
+    refresh.add_argument("--max-shrink", type=float, help="refuse a layer that loses more than this share of its rows")
 
     merge = command("merge", _merge)
     merge.add_argument("--changes", required=True, help="Parquet file or folder with the delivery")
@@ -160,9 +184,14 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish)
     publish.add_argument("layer", choices=LAYER_TABLES)
-    publish.add_argument("--url", required=True, help="JDBC URL")
     publish.add_argument("--table", help="schema.table in the database; the layer's own name by default")
-    publish.add_argument("--connections", type=int, default=8, help="most connections open at once")
+
+    for options in (refresh, publish):
+        options.add_argument("--url", required=options is publish, help="JDBC URL of the database to publish to")
+        options.add_argument("--driver", help="JDBC driver class, such as org.postgresql.Driver")
+        options.add_argument("--connections", type=int, default=8, help="most connections open at once")
+
+    command("superseded", _superseded)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

@@ -10,10 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.schema import FLIGHT_TYPES
+from skyledger.schema import CELL_TYPES
 
 NAN_PATTERN = "[nN][aA][nN]"
 
+# What spreadsheets, statistics packages and C libraries write for a missing value.
+MISSING_MARKERS = (
+    *("NaN", "nan", "-NaN", "-nan"),
+    *("NA", "N/A", "n/a", "<NA>"),
+    *("NULL", "null", "None"),
+    *("#NA", "#N/A", "#N/A N/A"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # `\z` rather than `$`, which would let a trailing line feed pass.
 _DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -41,7 +50,7 @@ def is_real_date(name: str) -> Column:
 def is_bad_number(name: str) -> Column:
     """Whether the cell is neither a valid nor a missing number; never null."""
     cell = F.col(name)
-    return cell.isNotNull() & ~cell.rlike(rf"\A{_READABLE[FLIGHT_TYPES[name]]}\z")
+    return cell.isNotNull() & ~cell.rlike(rf"\A{_READABLE[CELL_TYPES[name]]}\z")
 
 
 def has_no_bad_number(names: Sequence[str]) -> Column:
@@ -51,7 +60,7 @@ def has_no_bad_number(names: Sequence[str]) -> Column:
     inside a cell fails the match, as it should.
     """
     cells = ", ".join(f"coalesce({name}, '')" for name in names)
-    kinds = [FLIGHT_TYPES[name] for name in names]
+    kinds = [CELL_TYPES[name] for name in names]
     pattern = "".join(f"(?>{_USUAL[kind]};|;|{_READABLE[kind]};)" for kind in kinds)
     return F.expr(f"concat_ws(';', {cells}, '')").rlike(rf"\A{pattern}\z")
 
@@ -67,7 +76,7 @@ def typed(name: str, data_type: str) -> Column:
 
 
 def typed_or_null(name: str) -> Column:
-    """A date or number cell in its silver type, null if it is missing or bad."""
-    data_type = FLIGHT_TYPES[name]
+    """A date or number cell in its own type, null if it is missing or bad."""
+    data_type = CELL_TYPES[name]
     readable = is_real_date(name) if data_type == "date" else ~is_bad_number(name)
     return F.when(readable, typed(name, data_type)).alias(name)

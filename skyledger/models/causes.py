@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import minute_of_day
 from skyledger.functions.outcomes import arrived_late, main_cause, was_hit
 from skyledger.models import CUTOFF
+from skyledger.operators.joins import null_safe_join
 from skyledger.schema import CAUSES, FLIGHT_KEY
 from skyledger.sources.scratch import materialize
 
@@ -37,7 +38,9 @@ def delay_cause_imputation(flights: DataFrame, cutoff: date = CUTOFF) -> DataFra
         predicted = unlabelled.withColumn("prediction", F.lit(0))
     else:
         assembler = VectorAssembler(inputCols=list(grades), outputCol="features")
-        tree = DecisionTreeClassifier(weightCol="count", maxDepth=7, minWeightFractionPerNode=0.004, maxBins=512, seed=0)
+        tree = DecisionTreeClassifier(
+            weightCol="count", maxDepth=7, minWeightFractionPerNode=0.004, maxBins=512, seed=0
+        )
         predicted = tree.fit(assembler.transform(examples)).transform(assembler.transform(unlabelled))
     predicted_cause = causes[F.col("prediction").cast("int")].alias("predicted_cause")
     return predicted.select(*FLIGHT_KEY, "arr_delay", "recorded_cause", predicted_cause)
@@ -77,13 +80,13 @@ def _late_flights_in_context(flights: DataFrame) -> DataFrame:
         F.count("*").alias("day_flights"), F.count_if("hit").alias("day_hit_flights")
     )
     service_day = ["fl_date", "airline_code", "fl_number"]
-    inbound = narrow.groupBy(*service_day, F.col("dest").alias("origin")).agg(
-        F.min("arrival").alias("inbound_arrival"), F.min("crs_dep_time").alias("inbound_departure")
+    inbound = (
+        narrow.dropna(subset=service_day)
+        .groupBy(*service_day, F.col("dest").alias("origin"))
+        .agg(F.min("arrival").alias("inbound_arrival"), F.min("crs_dep_time").alias("inbound_departure"))
     )
+    late = null_safe_join(narrow.where(arrived_late()), inbound, [*service_day, "origin"], "left")
     came_before = F.col("inbound_departure") < F.col("crs_dep_time")
-    return (
-        narrow.where(arrived_late())
-        .join(inbound, [*service_day, "origin"], "left")
-        .join(airport_days, ["origin", "fl_date"])
-        .withColumn("inbound_arrival", F.when(came_before, F.col("inbound_arrival")))
+    return null_safe_join(late, airport_days, ["origin", "fl_date"]).withColumn(
+        "inbound_arrival", F.when(came_before, F.col("inbound_arrival"))
     )

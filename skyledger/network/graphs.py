@@ -8,6 +8,7 @@ from skyledger.functions.clock import flight_month
 from skyledger.functions.outcomes import arrived_late, was_hit
 from skyledger.operators.components import label_components
 from skyledger.operators.effects import additive_effects
+from skyledger.operators.joins import null_safe_join
 from skyledger.operators.pagerank import pagerank
 from skyledger.operators.shortest_paths import cheapest_paths
 from skyledger.plans.gold import MIN_FLIGHTS
@@ -57,8 +58,9 @@ def airline_airport_effects(flights: DataFrame, penalty: float = 100) -> DataFra
     All four are fitted together, so an airline is not blamed for its airports or the other way
     round. `penalty` pulls each effect toward 0 with the weight of that many flights.
     """
+    month = F.col("fl_date").cast("string").substr(1, len("yyyy-mm"))
     levels = flights.dropna(subset=["airline_code", "arr_delay"]).select(
-        F.col("airline_code").alias("airline"), *ROUTE, F.col("fl_date").cast("string").substr(1, 7).alias("month"), "arr_delay"
+        F.col("airline_code").alias("airline"), *ROUTE, month.alias("month"), "arr_delay"
     )
     effects = additive_effects(levels, ["airline", *ROUTE, "month"], "arr_delay", penalty)
     return effects.withColumnsRenamed({"level": "factor_level", "rows": "flights", "mean": "avg_arr_delay"})
@@ -92,7 +94,7 @@ def disruption_clusters(flights: DataFrame, min_hit_flights: int = 2) -> DataFra
         F.count("*").alias("event_days"),
         F.count_distinct("origin").alias("event_airports"),
     )
-    return members.join(events, "component").select(
+    return null_safe_join(members, events, ["component"]).select(
         "origin",
         date,
         count,

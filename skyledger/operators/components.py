@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import null_safe_join
 from skyledger.sources.scratch import materialize
 
 CHUNK_EDGES = 1_000_000
@@ -38,7 +39,7 @@ def label_components(nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUN
     labels = nodes.withColumn("component", F.col("node"))
     for merge in merges:
         labels = (
-            labels.join(merge.withColumnRenamed("node", "component"), "component", "left")
+            null_safe_join(labels, merge.withColumnRenamed("node", "component"), ["component"], "left")
             .withColumn("component", F.coalesce("merged_into", "component"))
             .drop("merged_into")
         )

@@ -10,7 +10,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """An equi-join in which null matches null, with each key column once in the result.
 
     No side is hinted: Spark broadcasts one whose measured size allows it, and otherwise splits the
-    partitions of a hot key.
+    partitions of a hot key. That also works for rows and their own aggregate, where a plain join
+    would reuse the aggregate's partitions and leave a hot key in one task.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

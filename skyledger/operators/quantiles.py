@@ -52,5 +52,11 @@ def trimmed_mean(one_in: int) -> Column:
     return F.try_divide(F.sum(F.col("value") * kept), F.sum(kept))
 
 
+def least_of_top(one_in: int) -> Column:
+    """Aggregate over a histogram: the least of the greatest `total / one_in` values, rounded up."""
+    top = floor_divide(F.col("total") + (one_in - 1), one_in)
+    return _value_at(F.col("total") - top)
+
+
 def _value_at(position: Column) -> Column:
     return F.max(F.when(F.col("start") <= position, F.col("value")))

@@ -4,13 +4,19 @@ Every change is a whole record of one flight. The versions of a flight are order
 carrier issued them and then by their id; the order in which they arrive never matters.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import utc_date
+from skyledger.operators.joins import null_safe_join
 from skyledger.operators.sequences import Sequences
 from skyledger.plans.cleaning import typed_flights
+from skyledger.plans.gold import MIN_FLIGHTS, route_stats
 from skyledger.plans.tables import FLIGHT_HISTORY
 from skyledger.schema import CHANGE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.warehouse import Warehouse
 
 CHANGE_ORDER = ("issued_at", "change_id")
@@ -33,6 +39,21 @@ def latest_changes(usable: DataFrame) -> DataFrame:
     return latest.select(*FLIGHT_KEY, "latest.*")
 
 
+def flights_as_of(bulk: DataFrame, changes: DataFrame, day: date | None = None) -> DataFrame:
+    """The clean flights of the `bulk` load with the changes received by the end of the UTC `day`, all by default."""
+    known = changes.where(utc_date("received_at") <= day) if day else changes
+    latest = materialize(latest_changes(usable_changes(known)))
+    untouched = null_safe_join(bulk, latest.select(*FLIGHT_KEY), FLIGHT_KEY, "anti")
+    return untouched.unionByName(latest.where(~F.col("withdrawn")).select(*FLIGHT_COLUMNS))
+
+
+def gold_as_of(
+    bulk: DataFrame, changes: DataFrame, day: date | None = None, min_flights: int = MIN_FLIGHTS
+) -> DataFrame:
+    """The gold table as it stood at the end of `day`, to reproduce a figure that was quoted then."""
+    return route_stats(flights_as_of(bulk, changes, day), min_flights)
+
+
 def version_history(changes: DataFrame) -> DataFrame:
     """Each flight's versions with the periods in which they were valid.
 
@@ -62,6 +83,7 @@ def version_history(changes: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_history(warehouse: Warehouse, changes: DataFrame) -> int:
     """Replace `silver.flight_history` with the `version_history` of the feed; return its row count."""
     return warehouse.replace(FLIGHT_HISTORY, version_history(changes))

@@ -1,11 +1,14 @@
-"""Layer jobs run over a dataset folder. Each builds its table in a temporary warehouse and returns it."""
+"""Layer jobs run over a dataset folder. Those that store a table do so in a temporary warehouse and return it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import tables
-from skyledger.plans.changes import load_history
+from skyledger.plans import changes, tables
+from skyledger.plans.cleaning import read_clean_flights
 from skyledger.plans.gold import MIN_FLIGHTS, load_gold
 from skyledger.plans.incremental import load_monthly_silver, merge_changes, refresh_stale_routes
+from skyledger.plans.repairs import load_silver_with_repairs
 from skyledger.plans.silver import load_silver, load_silver_strictly, quarantine_rejects
 from skyledger.sources.dataset import read_table, table_path
 from skyledger.sources.warehouse import Warehouse
@@ -40,6 +43,13 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.REJECTED_ROWS)
 
 
+def repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused records that a repairing load wins back for silver, and what it corrected in them."""
+    warehouse = warehouse_over(spark, data_dir)
+    load_silver_with_repairs(warehouse, warehouse.read(tables.BRONZE))
+    return warehouse.read(tables.REPAIRED_ROWS)
+
+
 def strict_silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of a strict load, which replaces silver only if every date and number converts."""
     warehouse = warehouse_over(spark, data_dir)
@@ -50,7 +60,7 @@ def strict_silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table: each reported flight's versions and when they were valid."""
     warehouse = Warehouse.temporary(spark)
-    load_history(warehouse, read_table(spark, data_dir, "flight_changes"))
+    changes.load_history(warehouse, read_table(spark, data_dir, "flight_changes"))
     return warehouse.read(tables.FLIGHT_HISTORY)
 
 
@@ -62,3 +72,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_changes(warehouse, read_table(spark, data_dir, "flight_changes"), delivery_no=1)
     refresh_stale_routes(warehouse)
     return warehouse.read(tables.GOLD)
+
+
+def gold_as_of(spark: SparkSession, data_dir: str, day: date = date(2023, 10, 31)) -> DataFrame:
+    """The gold table as it stood at the end of `day`, before the later changes of the feed arrived."""
+    return changes.gold_as_of(read_clean_flights(spark, data_dir), read_table(spark, data_dir, "flight_changes"), day)

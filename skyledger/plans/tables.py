@@ -6,6 +6,7 @@ MALFORMED_RECORDS = "bronze.malformed_records"
 
 SILVER = "silver.flights"
 REJECTED_ROWS = "silver.rejected_rows"
+REPAIRED_ROWS = "silver.repaired_rows"
 CONVERSION_CHECK = "silver.conversion_check"
 MERGED_CHANGES = "silver.merged_changes"
 UNUSABLE_CHANGES = "silver.unusable_changes"
@@ -23,3 +24,11 @@ FEED_HEALTH = "gold.feed_health"
 
 # The main table of each layer, in the order in which the layers are built.
 LAYER_TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+
+ALL_TABLES = (
+    *(BRONZE, DELIVERED_FILES, MALFORMED_RECORDS),
+    *(SILVER, REJECTED_ROWS, REPAIRED_ROWS, CONVERSION_CHECK, MERGED_CHANGES, UNUSABLE_CHANGES),
+    *(FLIGHT_HISTORY, REPORTED_FLIGHTS, CANCELLATION_SLOTS),
+    *(GOLD, STALE_ROUTE_GROUPS, SERVICE_SKETCHES, AIRLINE_DAYS, AIRPORT_DELAY_WINDOWS, CANCELLATION_BURSTS),
+    FEED_HEALTH,
+)

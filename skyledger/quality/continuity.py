@@ -64,13 +64,13 @@ def monthly_delay_drift(flights: DataFrame, min_flights: int = 30, threshold: fl
     )
 
 
-def monthly_restatement(flights: DataFrame, changes: DataFrame) -> DataFrame:
+def monthly_restatement(bulk: DataFrame, changes: DataFrame) -> DataFrame:
     """For each airline and month that the feed touches, its figures at the month's close and now.
 
-    `flights` are the clean flights of the bulk load. A month closes at midnight UTC after its last
+    `bulk` holds the clean flights of the bulk load. A month closes at midnight UTC after its last
     day, and the closing figures know only the changes received before then.
     """
-    month_keys = ["airline_code", "flight_month"]
+    month_keys, states = ["airline_code", "flight_month"], ["closing", "final"]
     in_time = utc_date("received_at") <= F.last_day("fl_date")
     state = F.struct(change_order().alias("order"), "withdrawn", "arr_delay")
     changed = materialize(
@@ -85,17 +85,17 @@ def monthly_restatement(flights: DataFrame, changes: DataFrame) -> DataFrame:
     touched_months = materialize(changed.groupBy(*month_keys).agg(F.sum("after_close").alias("changes_after_close")))
 
     # A bulk row stands in a state as long as no change to its flight is known in that state.
-    bulk = null_safe_join(flights.select(*FLIGHT_KEY, flight_month(), "arr_delay"), touched_months, month_keys, "semi")
-    standing = null_safe_join(bulk, changed.select(*FLIGHT_KEY, "closing", "final"), FLIGHT_KEY, "left").select(
-        *month_keys, *[F.when(F.isnull(name), F.struct("arr_delay")).alias(name) for name in ("closing", "final")]
+    loaded = null_safe_join(bulk.select(*FLIGHT_KEY, flight_month(), "arr_delay"), touched_months, month_keys, "semi")
+    standing = null_safe_join(loaded, changed.select(*FLIGHT_KEY, *states), FLIGHT_KEY, "left").select(
+        *month_keys, *[F.when(F.isnull(name), F.struct("arr_delay")).alias(name) for name in states]
     )
     replacing = changed.select(
         *month_keys,
-        *[F.when(~F.col(f"{name}.withdrawn"), F.struct(f"{name}.arr_delay")).alias(name) for name in ("closing", "final")],
+        *[F.when(~F.col(f"{name}.withdrawn"), F.struct(f"{name}.arr_delay")).alias(name) for name in states],
     )
 
     def in_both_states(figure: str, aggregate: str) -> list[Column]:
-        return [F.expr(aggregate.format(flight=name)).alias(f"{name}_{figure}") for name in ("closing", "final")]
+        return [F.expr(aggregate.format(flight=name)).alias(f"{name}_{figure}") for name in states]
 
     return (
         standing.unionByName(replacing)

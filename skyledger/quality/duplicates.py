@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import cells
 from skyledger.plans.cleaning import has_required_fields, typed_flights
+from skyledger.quality.plausibility import broken_rules
 from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_TYPES, RAW_COLUMNS
+from skyledger.sources.scratch import materialize
 
 
 def duplicate_flight_audit(records: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def duplicate_flight_audit(records: DataFrame) -> DataFrame:
     """
     key_hash = F.xxhash64(*[cells.typed(name, FLIGHT_TYPES[name]) for name in FLIGHT_KEY])
     keyed = records.where(has_required_fields()).withColumn("key_hash", key_hash)
-    repeated = keyed.groupBy("key_hash").count().where(F.col("count") > 1)
+    repeated = materialize(keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
     raw_versions = keyed.join(repeated, "key_hash", "semi").groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
     typed_versions = (
         typed_flights(raw_versions, keep=["copies"])
@@ -43,3 +45,28 @@ def duplicate_flight_audit(records: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+
+
+def resolved_flights(flights: DataFrame) -> DataFrame:
+    """One row per flight: the most credible of its conflicting versions, and how many `versions` it had.
+
+    That is the version with the fewest `broken_rules`, then the most complete one, then the least
+    by its values, so that reruns agree. A row without an airline code or a flight number cannot be
+    told from other flights on its route, and always stays.
+    """
+    details = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
+    broken = sum(rule.eqNullSafe(True).cast("int") for rule in broken_rules().values())
+    gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in details))
+    anonymous = F.when(F.isnull("airline_code") | F.isnull("fl_number"), F.struct(*details))
+    return (
+        flights.groupBy(*FLIGHT_KEY, anonymous)
+        .agg(
+            F.min(F.struct(broken.alias("broken_rules"), gaps, *details)).alias("best"),
+            F.count("*").alias("versions"),
+        )
+        .select(
+            *[name if name in FLIGHT_KEY else f"best.{name}" for name in FLIGHT_COLUMNS],
+            "versions",
+            "best.broken_rules",
+        )
+    )

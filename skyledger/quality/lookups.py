@@ -1,9 +1,10 @@
-"""Codes and names in the flights, held against the carrier and airport lists."""
+"""Codes and names in the flights, held against the carrier and airport lists and against their own past."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import percent
+from skyledger.functions.clock import flight_month
 from skyledger.functions.outcomes import was_cancelled
 from skyledger.functions.text import tidy_code
 from skyledger.plans.gold import MIN_FLIGHTS
@@ -19,12 +20,8 @@ _NAMED_CODES = {
 
 def lookup_mismatches(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Codes that are not listed, and names that differ from the listed ones, with when they were in use."""
-    mentions = [
-        F.struct(F.lit(field).alias("field"), F.col(code).alias("code"), F.col(name).alias("seen_name"))
-        for field, (code, name) in _NAMED_CODES.items()
-    ]
     seen = (
-        flights.select("fl_date", F.inline(F.array(*mentions)))
+        flights.select("fl_date", _mentions())
         .groupBy("field", "code", "seen_name")
         .agg(F.count("*").alias("flights"), F.min("fl_date").alias("first_date"), F.max("fl_date").alias("last_date"))
     )
@@ -71,3 +68,50 @@ def conformed_route_stats(
     for end in ROUTE:
         routes = routes.join(airports.selectExpr(f"airport_code AS {end}", f"city AS {end}_city"), end, "left")
     return routes.select(*AIRLINE_ROUTE, "airline", "origin_city", "dest_city", *figures)
+
+
+def name_history(flights: DataFrame, min_mentions: int = 3) -> DataFrame:
+    """The names that each airline and airport code went by, one row per period, as a dimension table.
+
+    A month goes to the name that most of its flights use, provided they are at least `min_mentions`.
+    A stray spelling therefore opens no period, and only adds to `other_mentions`.
+    """
+    code = ["kind", "code"]
+    mentions, name = F.col("mentions"), F.col("seen_name")
+    kind = F.when(F.col("field") == "airline", "airline").otherwise("airport")
+    months = (
+        flights.select(flight_month(), _mentions())
+        .dropna(subset=["code", "seen_name"])
+        .groupBy(kind.alias("kind"), "code", "flight_month", name)
+        .agg(F.count("*").alias("mentions"))
+        .groupBy(*code, "flight_month")
+        .agg(
+            F.min_by(name, F.struct(-mentions, name)).alias("name"),
+            F.max(mentions).alias("mentions"),
+            (F.sum(mentions) - F.max(mentions)).alias("other_mentions"),
+        )
+        .where(mentions >= min_mentions)
+    )
+    by_month = Window.partitionBy(*code).orderBy("flight_month")
+    return (
+        months.withColumn("renamed", ~F.lag("name").over(by_month).eqNullSafe(F.col("name")))
+        .withColumn("version_no", F.count_if("renamed").over(by_month).cast("int"))
+        .withColumn("latest", F.lead("name").over(by_month).isNull())
+        .groupBy(*code, "version_no", "name")
+        .agg(
+            F.min("flight_month").alias("first_month"),
+            F.max("flight_month").alias("last_month"),
+            F.bool_or("latest").alias("is_current"),
+            F.sum(mentions).alias("mentions"),
+            F.sum("other_mentions").alias("other_mentions"),
+        )
+    )
+
+
+def _mentions() -> Column:
+    """Generator: a flight's three codes, each as `field`, `code` and `seen_name`."""
+    mentions = [
+        F.struct(F.lit(field).alias("field"), F.col(code).alias("code"), F.col(name).alias("seen_name"))
+        for field, (code, name) in _NAMED_CODES.items()
+    ]
+    return F.inline(F.array(*mentions))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import is_valid_clock
 from skyledger.functions.outcomes import was_cancelled
 from skyledger.operators import quantiles
+from skyledger.operators.joins import null_safe_join
 from skyledger.schema import CANCELLATION_REASONS, CAUSE_COLUMNS, FLIGHT_KEY, ROUTE
 from skyledger.sources.scratch import materialize
 
@@ -44,14 +45,14 @@ def route_delay_outliers(flights: DataFrame, min_flights: int = 10, max_score: f
     The typical deviation is the median absolute one, at least a minute. Unlike a standard
     deviation, it is not inflated by the very outliers that are looked for.
     """
-    timed = flights.where(F.isnotnull("arr_delay")).select(*FLIGHT_KEY, "arr_delay")
+    timed = materialize(flights.where(F.isnotnull("arr_delay")).select(*FLIGHT_KEY, "arr_delay"))
     delays = quantiles.histogram(timed, ROUTE, F.col("arr_delay")).where(F.col("total") >= min_flights)
     medians = delays.groupBy(*ROUTE).agg(quantiles.quantile(0.5).alias("route_median"))
 
     centred = [*ROUTE, "route_median"]
     deviation = F.abs(F.col("value") - F.col("route_median"))
     routes = (
-        quantiles.histogram(delays.join(medians, list(ROUTE)), centred, deviation, weight="copies")
+        quantiles.histogram(null_safe_join(delays, medians, ROUTE), centred, deviation, weight="copies")
         .groupBy(*centred)
         .agg(F.sum("copies").alias("route_flights"), quantiles.quantile(0.5).alias("route_mad"))
     )

@@ -20,15 +20,16 @@ def missing_value_profile(records: DataFrame) -> DataFrame:
 
     `NaN` is how exports mark a measure that a cancelled flight does not have, and one of them would
     spoil any average. `nan_on_cancelled` shows how many of the markers that explains.
+
+    Records are counted by their pattern of gaps, and only these few patterns are split into columns.
     """
-    kinds = F.array(*map(_gap_kind, RAW_COLUMNS))
+    on_cancelled = (cells.typed_or_null("cancelled") == 1).alias("on_cancelled")
     tally = (
-        records.select((cells.typed_or_null("cancelled") == 1).alias("on_cancelled"), kinds.alias("kinds"))
-        .select("on_cancelled", F.posexplode_outer("kinds").alias("place", "kind"))
-        .groupBy("place", "kind", "on_cancelled")
+        records.groupBy(on_cancelled, *[_gap_kind(name).alias(name) for name in RAW_COLUMNS])
         .agg(F.count("*").alias("cells"))
+        .select("on_cancelled", "cells", F.posexplode(F.array(*RAW_COLUMNS)).alias("place", "kind"))
     )
-    every_column = records.sparkSession.range(len(RAW_COLUMNS), numPartitions=1).selectExpr("id AS place", "0L AS cells")
+    every_column = records.sparkSession.range(len(RAW_COLUMNS)).selectExpr("id AS place", "0L AS cells")
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("cells")).otherwise(0))
@@ -90,11 +91,10 @@ def delay_cause_coverage(flights: DataFrame) -> DataFrame:
 
 def route_sample_size_bands(flights: DataFrame) -> DataFrame:
     """One row per band of route size, showing how much more the mean delays of small routes scatter."""
-    band = F.coalesce(*[F.when(F.col("size") >= least, name) for name, least in reversed(SIZE_BANDS.items())])
     groups = (
         flights.groupBy(*ROUTE_GROUP)
         .agg(F.count("*").alias("size"), F.avg("arr_delay").alias("mean_delay"))
-        .select(band.alias("size_band"), "size", "mean_delay")
+        .select(size_band("size"), "size", "mean_delay")
     )
     every_band = flights.sparkSession.tvf.explode(F.lit(list(SIZE_BANDS))).toDF("size_band")
     return (
@@ -111,6 +111,12 @@ def route_sample_size_bands(flights: DataFrame) -> DataFrame:
     )
 
 
+def size_band(flights: str) -> Column:
+    """The name of the band that a route with this many flights is in."""
+    bands = [F.when(F.col(flights) >= least, name) for name, least in reversed(SIZE_BANDS.items())]
+    return F.coalesce(*bands).alias("size_band")
+
+
 def _gap_kind(name: str) -> Column:
     """The cell's place in `_GAP_KINDS`, null for a value. The cheap tests spare most cells the pattern."""
     return F.expr(

@@ -96,3 +96,21 @@ def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header, malformed records and repeated delivery of each CSV file."""
     return files.csv_file_audit(read_table(spark, data_dir, "flight_csv_lines"))
+
+
+def gold_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold routes that the change feed adds, removes or alters."""
+    return reconciliation.gold_change_log(
+        read_clean_flights(spark, data_dir),
+        read_table(spark, data_dir, "flight_changes"),
+    )
+
+
+def resolved_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per flight, with conflicts between its versions decided."""
+    return duplicates.resolved_flights(read_clean_flights(spark, data_dir))
+
+
+def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that airlines and airports went by over time."""
+    return lookups.name_history(read_clean_flights(spark, data_dir))

@@ -1,9 +1,10 @@
-"""Comparing the layers with each other."""
+"""Comparing the layers with each other, and gold with other states of itself."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import null_safe_join
+from skyledger.plans.changes import gold_as_of
 from skyledger.plans.cleaning import clean_flights, passes_checks, typed_columns
 from skyledger.plans.gold import MIN_FLIGHTS, raw_route_stats, route_stats
 from skyledger.schema import FLIGHT_COLUMNS, RAW_COLUMNS, ROUTE_GROUP
@@ -54,20 +55,28 @@ def layer_reconciliation(records: DataFrame, min_flights: int = MIN_FLIGHTS) ->
 
 def gold_variant_diff(records: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """The route groups on which gold from silver and gold straight from the records disagree."""
+    from_silver = route_stats(clean_flights(records), min_flights)
+    return _differences(silver=from_silver, raw=raw_route_stats(records, min_flights))
 
-    def side(name: str, stats: DataFrame) -> DataFrame:
-        figures = F.struct(*[F.col(column).alias(figure) for figure, column in _COMPARED.items()])
-        return stats.select(*ROUTE_GROUP, figures.alias(name))
 
-    from_silver = side("silver", route_stats(clean_flights(records), min_flights))
-    from_raw = side("raw", raw_route_stats(records, min_flights))
-    status = F.when(F.isnull("raw"), "silver_only").when(F.isnull("silver"), "raw_only").otherwise("differs")
+def gold_change_log(bulk: DataFrame, changes: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """The route groups that the change feed brings into gold, takes out of it, or gives other figures."""
+    after = gold_as_of(bulk, changes, min_flights=min_flights)
+    return _differences(before=route_stats(bulk, min_flights), after=after)
+
+
+def _differences(**sides: DataFrame) -> DataFrame:
+    """The route groups that only one of two named gold tables has, or whose `_COMPARED` figures differ."""
+    first, second = sides
+    figures = F.struct(*[F.col(column).alias(figure) for figure, column in _COMPARED.items()])
+    left, right = (stats.select(*ROUTE_GROUP, figures.alias(name)) for name, stats in sides.items())
+    status = F.when(F.isnull(second), f"{first}_only").when(F.isnull(first), f"{second}_only").otherwise("differs")
     return (
-        null_safe_join(from_silver, from_raw, ROUTE_GROUP, "full")
-        .where(~F.col("silver").eqNullSafe(F.col("raw")))
+        null_safe_join(left, right, ROUTE_GROUP, "full")
+        .where(~F.col(first).eqNullSafe(F.col(second)))
         .select(
             *ROUTE_GROUP,
             status.alias("status"),
-            *[F.col(name)[figure].alias(f"{name}_{figure}") for figure in _COMPARED for name in ("silver", "raw")],
+            *[F.col(name)[figure].alias(f"{name}_{figure}") for figure in _COMPARED for name in sides],
         )
     )

@@ -1,14 +1,24 @@
-"""How airports perform: overall, by time of day, under congestion and in bad spells."""
+"""How airports perform: overall, by time of day, under congestion, on the ground and in bad spells."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions import cells
 from skyledger.functions.arithmetic import floor_divide, percent
-from skyledger.functions.clock import MINUTES_PER_DAY, flight_year, is_valid_clock, local_departure_minute, minute_of_day
+from skyledger.functions.clock import (
+    MINUTES_PER_DAY,
+    flight_year,
+    is_valid_clock,
+    local_departure_minute,
+    minute_of_day,
+)
 from skyledger.functions.outcomes import arrived_late, left_late, was_cancelled, was_diverted, was_hit
+from skyledger.operators import quantiles
 from skyledger.operators.runs import summarize_runs
 from skyledger.operators.time_ranges import with_nearby
-from skyledger.schema import AIRLINE_ROUTE, ROUTE
+from skyledger.plans.cleaning import typed_flights
+from skyledger.plans.gold import MIN_FLIGHTS
+from skyledger.schema import AIRLINE_ROUTE, FLIGHT_COLUMNS, ROUTE
 
 
 def airport_scorecard(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -120,6 +130,40 @@ def departure_congestion(flights: DataFrame, within_minutes: int = 30) -> DataFr
     )
 
 
+def airport_taxi_times(records: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """Per airport and year, how long aircraft taxi `out` and `in`, and how much of that is queueing.
+
+    The tenth percentile stands for taxiing unimpeded, and `avg_queue_minutes` is the mean beyond it.
+    Silver drops the taxi times, so they are read from bronze. Each clean flight counts once, with
+    the shortest time that any of its records gives.
+    """
+    taxi_columns = ["taxi_out", "taxi_in"]
+    keys = ["airport_code", "direction", "flight_year"]
+    movements = (
+        typed_flights(records, keep=taxi_columns)
+        .groupBy(*FLIGHT_COLUMNS)
+        .agg(*[F.min(cells.typed_or_null(name)).alias(name) for name in taxi_columns])
+        .select(
+            flight_year(),
+            F.expr("stack(2, origin, 'out', taxi_out, dest, 'in', taxi_in) AS (airport_code, direction, minutes)"),
+        )
+        .where(F.col("minutes") > 0)
+    )
+    unimpeded = quantiles.quantile(0.1)
+    return (
+        quantiles.histogram(movements, keys, F.col("minutes"))
+        .where(F.col("total") >= min_flights)
+        .groupBy(*keys)
+        .agg(
+            F.sum("copies").alias("flights"),
+            unimpeded.alias("unimpeded_minutes"),
+            quantiles.quantile(0.5).alias("median_minutes"),
+            quantiles.quantile(0.9).alias("p90_minutes"),
+            (quantiles.mean() - unimpeded).alias("avg_queue_minutes"),
+        )
+    )
+
+
 def airport_disruption_spells(flights: DataFrame, baseline_days: int = 28, min_hit_flights: int = 2) -> DataFrame:
     """Runs of days on which an airport's share of cancelled or late departures was twice its recent one."""
     day = F.unix_date("fl_date")

@@ -101,3 +101,13 @@ def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered flights that were mostly late or cancelled for months on end."""
     return services.chronically_late_flights(read_clean_flights(spark, data_dir))
+
+
+def worst_route_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one year's worst routes are the next year's too, by route size."""
+    return rankings.worst_route_persistence(read_clean_flights(spark, data_dir))
+
+
+def airport_taxi_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi times and queueing per airport and year."""
+    return airports.airport_taxi_times(read_table(spark, data_dir, "flights_raw"))

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import exact_sum, percent, rounded_mean, rounded_rate_pct
 from skyledger.functions.clock import flight_year
+from skyledger.operators import quantiles
+from skyledger.operators.joins import null_safe_join
 from skyledger.operators.ranking import rank_by, top
 from skyledger.plans.gold import MIN_FLIGHTS, route_figures
-from skyledger.schema import ROUTE, ROUTE_GROUP
+from skyledger.quality.profiles import size_band
+from skyledger.schema import AIRLINE_ROUTE, ROUTE, ROUTE_GROUP
+from skyledger.sources.scratch import materialize
 
 
 def worst_routes_by_delay(route_stats: DataFrame, k: int = 20) -> DataFrame:
@@ -49,7 +53,11 @@ def worst_airlines(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFr
 
 
 def worst_routes_per_airline_year(flights: DataFrame, k: int = 3) -> DataFrame:
-    """Each airline's `k` routes with the most delay minutes in each year, and their share of its total."""
+    """Each airline's `k` routes with the most delay minutes in each year, and their share of its total.
+
+    The totals are a separate aggregate. That leaves a plain top-k, of which each task passes on
+    only its own best `k` per airline and year.
+    """
     airline_year = ["airline_code", "flight_year"]
     minutes = F.col("delay_minutes")
     routes = (
@@ -57,15 +65,60 @@ def worst_routes_per_airline_year(flights: DataFrame, k: int = 3) -> DataFrame:
         .groupBy("airline_code", flight_year(), *ROUTE)
         .agg(F.count("*").alias("delayed_flights"), exact_sum("arr_delay").cast("double").alias("delay_minutes"))
     )
-    whole_year = Window.partitionBy(*airline_year)
-    worst_first = whole_year.orderBy(minutes.desc(), *ROUTE)
-    total = F.sum(minutes).over(whole_year)
-    return routes.select(
+    totals = routes.groupBy(*airline_year).agg(F.sum(minutes).alias("all_minutes"))
+    worst_first = Window.partitionBy(*airline_year).orderBy(minutes.desc(), *ROUTE)
+    worst = (
+        routes.withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= k)
+        .withColumn("running_minutes", F.sum(minutes).over(worst_first))
+    )
+    return null_safe_join(worst, totals, airline_year).select(
         *airline_year,
-        F.row_number().over(worst_first).alias("place"),
+        "place",
         *ROUTE,
         "delayed_flights",
         minutes,
-        percent(minutes, total).alias("share_pct"),
-        percent(F.sum(minutes).over(worst_first), total).alias("running_share_pct"),
-    ).where(F.col("place") <= k)
+        percent(minutes, F.col("all_minutes")).alias("share_pct"),
+        percent(F.col("running_minutes"), F.col("all_minutes")).alias("running_share_pct"),
+    )
+
+
+def worst_route_persistence(flights: DataFrame, one_in: int = 10, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """Per year and route size, how many of the worst airline routes are still among the worst a year later.
+
+    This shows from what size on a place in a ranking is more than bad luck. Routes need `min_flights`
+    timed flights in both years; the worst are the top one in `one_in` by average arrival delay, with
+    ties. `carry_over` is the slope of next year's average on this year's: 0 for noise, 1 for a lasting trait.
+    """
+    cohort = ["flight_year", "size_band"]
+    delay, next_delay = F.col("delay"), F.col("next_delay")
+    next_year = Window.partitionBy(*AIRLINE_ROUTE).orderBy("flight_year").rangeBetween(1, 1)
+    routes = materialize(
+        flights.where(F.isnotnull("arr_delay"))
+        .groupBy(*AIRLINE_ROUTE, flight_year())
+        .agg(F.count("*").alias("flights"), rounded_mean("arr_delay").alias("delay"))
+        .where(F.col("flights") >= min_flights)
+        .select("flight_year", size_band("flights"), delay, F.max(delay).over(next_year).alias("next_delay"))
+        .where(next_delay.isNotNull())
+    )
+    years = ["delay", "next_delay"]
+    fences = (
+        quantiles.histogram(routes.unpivot(cohort, years, "year", "average"), [*cohort, "year"], F.col("average"))
+        .groupBy(*cohort, "year")
+        .agg(quantiles.least_of_top(one_in).alias("fence"))
+        .groupBy(*cohort)
+        .agg(*[F.max(F.when(F.col("year") == year, F.col("fence"))).alias(f"{year}_fence") for year in years])
+    )
+    worst = delay >= F.col("delay_fence")
+    return (
+        null_safe_join(routes, fences, cohort)
+        .groupBy(*cohort)
+        .agg(
+            F.count("*").alias("routes"),
+            F.count_if(worst).alias("worst_routes"),
+            F.count_if(worst & (next_delay >= F.col("next_delay_fence"))).alias("still_worst"),
+            F.avg(F.when(worst, delay)).alias("worst_avg_delay"),
+            F.avg(F.when(worst, next_delay)).alias("worst_next_avg_delay"),
+            F.when(F.min(delay) < F.max(delay), F.regr_slope(next_delay, delay)).alias("carry_over"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.arithmetic import percent, rounded_mean
 from skyledger.functions.outcomes import was_cancelled
 from skyledger.operators import quantiles
+from skyledger.operators.joins import null_safe_join
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.schema import AIRLINE_ROUTE, CAUSE_COLUMNS, CAUSES, ROUTE_GROUP
 
@@ -77,24 +78,24 @@ def small_sample_adjusted_routes(flights: DataFrame, prior_flights: int = RELIAB
     A route with a handful of flights then looks like its airline, and a busy one like itself, so
     that none has to be dropped for being small.
     """
-    airline = Window.partitionBy("airline_code")
-
-    def adjusted(amount: str, count: str) -> Column:
-        airline_mean = F.try_divide(F.sum(amount).over(airline), F.sum(count).over(airline))
-        return F.try_divide(F.coalesce(amount, F.lit(0)) + prior_flights * airline_mean, F.col(count) + prior_flights)
+    routes = flights.groupBy(*AIRLINE_ROUTE).agg(*_tallies())
+    airlines = routes.groupBy("airline_code").agg(
+        F.try_divide(F.sum("minutes"), F.sum("timed_flights")).alias("airline_delay"),
+        (F.sum("cancelled_flights") / F.sum("flights")).alias("airline_cancelled"),
+    )
 
-    return (
-        flights.groupBy(*AIRLINE_ROUTE)
-        .agg(*_tallies())
-        .select(
-            *AIRLINE_ROUTE,
-            "flights",
-            "timed_flights",
-            "cancelled_flights",
-            F.try_divide("minutes", "timed_flights").alias("avg_arr_delay"),
-            adjusted("minutes", "timed_flights").alias("adjusted_delay"),
-            (100 * adjusted("cancelled_flights", "flights")).alias("adjusted_cancelled_pct"),
-        )
+    def adjusted(amount: str, count: str, airline_mean: str) -> Column:
+        with_prior = F.coalesce(amount, F.lit(0)) + prior_flights * F.col(airline_mean)
+        return F.try_divide(with_prior, F.col(count) + prior_flights)
+
+    return null_safe_join(routes, airlines, ["airline_code"]).select(
+        *AIRLINE_ROUTE,
+        "flights",
+        "timed_flights",
+        "cancelled_flights",
+        F.try_divide("minutes", "timed_flights").alias("avg_arr_delay"),
+        adjusted("minutes", "timed_flights", "airline_delay").alias("adjusted_delay"),
+        (100 * adjusted("cancelled_flights", "flights", "airline_cancelled")).alias("adjusted_cancelled_pct"),
     )
 
 

@@ -78,6 +78,10 @@ FLIGHT_TYPES = {
     "diverted": "double",
 }
 FLIGHT_COLUMNS = tuple(FLIGHT_TYPES)
+
+# Every delivered field that is ever read as a value, including the taxi times that silver drops.
+CELL_TYPES = {**FLIGHT_TYPES, "taxi_out": "double", "taxi_in": "double"}
+
 NUMBER_COLUMNS = tuple(name for name in RAW_COLUMNS if FLIGHT_TYPES.get(name) in ("int", "double"))
 
 REQUIRED_COLUMNS = ("fl_date", "airline", "origin", "dest")

@@ -100,23 +100,21 @@ def _file_name() -> Column:
 def _first_lines(lines: DataFrame) -> DataFrame:
     """Each file's first line as `header`, and how often its first split repeats it.
 
-    Only lines that name the date column are counted one by one. No other line can be an accepted
-    header, so all the rest collapse into one row per file before the shuffle.
+    A line that holds a zero and does not name the date column is a record, and could never be an
+    accepted header. Such lines collapse into one row per file before the shuffle, and a file that
+    begins with one has the empty header.
     """
-    line = F.col("line")
+    line = F.col("line_text")
+    names_date = line.contains("_") & line.rlike("(?i)fl_date")
+    candidate = F.when(names_date | ~line.contains("0"), csv_text.without_line_end(line))
     return (
         lines.where(F.col("split_start") == 0)
-        .select(
-            "file_path",
-            csv_text.without_line_end(F.col("line_text")).alias("line"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        .withColumn("candidate", F.when(line.rlike("(?i)fl_date"), line))
+        .select("file_path", candidate.alias("candidate"), F.monotonically_increasing_id().alias("row"))
         .groupBy("file_path", "candidate")
-        .agg(F.min_by(line, "row").alias("line"), F.min("row").alias("row"), F.count("candidate").alias("copies"))
+        .agg(F.min("row").alias("row"), F.count("candidate").alias("copies"))
         .groupBy("file_path")
         .agg(
-            F.min_by(line, "row").alias("header"),
+            F.coalesce(F.min_by("candidate", "row"), F.lit("")).alias("header"),
             F.greatest(F.min_by("copies", "row") - 1, F.lit(0)).cast("int").alias("first_split_repeats"),
         )
     )

@@ -19,6 +19,12 @@ class NewFolder:
         file_system.delete(path, True)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in `folder`; none if it does not exist."""
+    file_system, path = resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """`path` made absolute. The catalog and the file writer would resolve a relative one differently."""
     file_system, hadoop_path = resolve(spark, path)
@@ -27,5 +33,5 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop `FileSystem` and `Path` objects for `path`."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -3,15 +3,37 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.folders import NewFolder
 
+_made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("made_in_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving every scratch folder that was made inside; outside a scope they stay.
+
+    DataFrames are lazy, so a result that rests on such a folder must be stored before then.
+    """
+    folders = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return NewFolder(spark, _scratch_root(spark), purpose).path
+    folder = NewFolder(spark, _scratch_root(spark), purpose)
+    if (folders := _made_in_scope.get()) is not None:
+        folders.append(folder)
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,20 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Spark also sees its true size, and
     broadcasts it in a later join only if it is small enough.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, "step"))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed on leaving, so a long-running job piles up none."""
-    folder = NewFolder(rows.sparkSession, _scratch_root(rows.sparkSession), "step")
-    try:
-        yield _copy(rows, folder.path)
-    finally:
-        folder.discard()
-
-
-def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

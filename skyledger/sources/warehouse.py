@@ -2,13 +2,14 @@
 
 Overwriting a Parquet table deletes its files before the new ones exist, so a failed job loses the
 table. Here every write goes to a new folder, and only when it has succeeded is the table, or the
-partition, pointed at that folder. Superseded folders stay, so that running readers can finish.
-A table has one writer at a time.
+partition, pointed at that folder. The folder it replaces stays, so that running readers can finish
+and `attach` can bring it back. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -16,12 +17,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.folders import NewFolder, qualified_path
+from skyledger.sources.folders import qualified_path
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.versions import OwnVersions, superseded_versions
+
+KEEP_REPLACED_HOURS = 6
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*\.[A-Za-z_]\w*", re.ASCII)
 
 
+class LoadRefused(Exception):
+    """A load ran to its end, but its result is not fit to publish. Trying again would not help."""
+
+
 @dataclass(frozen=True)
 class Staged:
     """Files that are completely written for a table, but not yet visible through it.
@@ -51,12 +59,19 @@ class Warehouse:
 
     `schema_prefix` keeps several environments apart in one catalog: with `test_`, the table
     `gold.airline_route_stats` is registered as `test_gold.airline_route_stats`.
+
+    Versions that this object has both written and replaced are removed `keep_replaced_hours` later.
+    Those of other runs are never removed; `superseded_folders` lists them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema_prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema_prefix: str = "", keep_replaced_hours: float = KEEP_REPLACED_HOURS
+    ) -> None:
         self.spark = spark
         self.schema_prefix = schema_prefix
         self.root = qualified_path(spark, root)
+        self._versions = OwnVersions(spark, keep_replaced_hours * 3600)
+        self._min_rows: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -105,7 +120,7 @@ class Warehouse:
         The row count and the named aggregates in `metrics` are taken during the write, without a
         second scan. `partition_by` names a date or integer column without nulls.
         """
-        folder = NewFolder(self.spark, self._table_folder(table), "version")
+        folder = self._versions.new_folder(self._table_folder(table))
         observed = [F.count("*").alias("row_count"), *metrics]
         if partition_by:
             observed.append(F.collect_set(partition_by).cast("array<string>").alias("partitions"))
@@ -122,8 +137,23 @@ class Warehouse:
         partitions = {value: f"{folder.path}/{partition_by}={value}" for value in measured.get("partitions", ())}
         return Staged(table, folder.path, rows.schema, partition_by, partitions, measured)
 
+    @contextmanager
+    def expecting(self, table: str, min_rows: int) -> Iterator[None]:
+        """Inside, `publish` raises `LoadRefused` rather than leave `table` with fewer than `min_rows` rows."""
+        self._min_rows[table] = min_rows
+        try:
+            yield
+        finally:
+            del self._min_rows[table]
+
     def publish(self, *writes: Staged) -> None:
         """Make each write the whole content of its table, creating schema and table if absent."""
+        for staged in writes:
+            if (min_rows := self._min_rows.get(staged.table)) and staged.row_count < min_rows:
+                raise LoadRefused(
+                    f"{staged.table} is unchanged: expected at least {min_rows} rows, "
+                    f"but {staged.location} holds {staged.row_count}"
+                )
         for staged in writes:
             name = self.catalog_name(staged.table)
             if not self.exists(staged.table):
@@ -132,6 +162,7 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(staged.location)}")
             else:
                 self._redefine(name, staged)
+            self._versions.switched_table(staged.table, staged.location, staged.partitions)
 
     def publish_partitions(self, staged: Staged, replacing: Collection[str] = ()) -> None:
         """Switch the written partitions over and leave all others, and their files, as they are.
@@ -139,15 +170,22 @@ class Warehouse:
         Partitions listed in `replacing` that received no rows are dropped. Each partition switches
         in one step; a run that stops between two of them is completed by running it again.
         """
-        name = self.catalog_name(staged.table)
         if not self.exists(staged.table):
-            self._create(name, staged)
+            self.publish(staged)
             return
+        name, emptied = self.catalog_name(staged.table), set(replacing) - set(staged.partitions)
         self._add_partitions(name, staged)
         for value, folder in staged.partitions.items():
             self.spark.sql(f"ALTER TABLE {name} {_partition(staged, value)} SET LOCATION {_literal(folder)}")
-        for value in set(replacing) - set(staged.partitions):
+        for value in emptied:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(staged, value)}")
+        self._versions.switched_partitions(staged.table, staged.location, staged.partitions, emptied)
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """The folders with earlier versions of `table`, oldest first, for a retention job to remove."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name(table)}").collect()
+        location = [row.data_type for row in described if row.col_name == "Location"]
+        return superseded_versions(self.spark, self._table_folder(table), [*location, *self.read(table).inputFiles()])
 
     def partition_column(self, table: str) -> str | None:
         """The column by which `table` is partitioned, if any."""

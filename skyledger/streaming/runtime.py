@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skyledger.schema import CHANGE_SCHEMA, RAW_SCHEMA
 from skyledger.sources import deliveries
-from skyledger.sources.scratch import materialized
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.updates import upsert
 from skyledger.sources.warehouse import Warehouse
 
@@ -58,8 +58,7 @@ def upserting(warehouse: Warehouse, table: str, keys: Sequence[str], partition_b
     """A writer that stores the groups which a streaming aggregate has changed."""
 
     def write(batch: DataFrame, _: int) -> None:
-        with materialized(batch) as changed:
-            upsert(warehouse, table, changed, keys, partition_by=partition_by)
+        upsert(warehouse, table, materialize(batch), keys, partition_by=partition_by)
 
     return write
 
@@ -68,15 +67,20 @@ def start(warehouse: Warehouse, table: str, stream: DataFrame, write: BatchWrite
     """Start or resume the job that maintains `table`.
 
     It looks for new input at the interval `every`, such as "1 minute". Without one, it works
-    through what has arrived and stops.
+    through what has arrived and stops. The scratch copies of a batch are removed when it is done.
     """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _default_settings(stream.sparkSession, _STATE_SETTINGS):
         return (
             stream.writeStream.queryName(warehouse.catalog_name(table))
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{warehouse.catalog_name(table)}")
             .outputMode("update")
-            .foreachBatch(write)
+            .foreachBatch(write_batch)
             .trigger(**trigger)
             .start()
         )

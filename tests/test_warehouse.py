@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.sources.scratch import materialized, scratch_folder
+from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from skyledger.sources.updates import append_batch, upsert
 from tests.builders import rows_of
 from tests.faults import FAULT, failing
@@ -76,11 +76,18 @@ def test_a_repeated_batch_replaces_its_own_rows(spark, warehouse):
     assert rows_of(warehouse.read(TABLE), "batch_id", "id") == [(0, 0), (0, 1), (1, 0)]
 
 
-def test_a_scoped_copy_is_removed(spark):
-    with materialized(spark.range(3)) as copy:
-        folder = Path(copy.inputFiles()[0].removeprefix("file://")).parent
-        assert copy.count() == 3 and folder.exists()
-    assert not folder.exists()
+def test_a_scope_removes_its_own_copies_and_no_others(spark):
+    def folder_of(copy) -> Path:
+        return Path(copy.inputFiles()[0].removeprefix("file://")).parent
+
+    unscoped = materialize(spark.range(1))
+    with scratch_scope():
+        outer = materialize(spark.range(2))
+        with pytest.raises(ZeroDivisionError), scratch_scope():
+            inner = materialize(spark.range(3))
+            print(inner.count() / 0)
+        assert outer.count() == 2 and not folder_of(inner).exists()
+    assert unscoped.count() == 1 and not folder_of(outer).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -13,9 +13,11 @@ from skyledger.catalog import ANALYSES, Inputs
 from skyledger.plans import incremental
 from skyledger.plans.bronze import BATCH_ROWS
 from skyledger.plans.gold import MIN_FLIGHTS
+from skyledger.plans.monthly_gold import refresh_stale_routes
 from skyledger.plans.refresh import METHODS, RETRY_WAIT_SECONDS, Refresh
 from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES
 from skyledger.schema import CHANGE_SCHEMA
+from skyledger.session import session_builder
 from skyledger.sources import database
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, analysis in ANALYSES.items():
             print(f"{name:<33}{inspect.getdoc(analysis).splitlines()[0]}")
         return
-    spark = spark or SparkSession.builder.appName(f"skyledger {args.command}").enableHiveSupport().getOrCreate()
+    spark = spark or session_builder(f"skyledger {args.command}").enableHiveSupport().getOrCreate()
     with scratch_scope():
         args.run(spark, args)
 
@@ -71,7 +73,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of changes into silver and bring gold up to date."""
     warehouse = _warehouse(spark, args)
     flights = incremental.merge_changes(warehouse, spark.read.schema(CHANGE_SCHEMA).parquet(args.changes), args.number)
-    groups = incremental.refresh_stale_routes(warehouse, args.min_flights)
+    groups = refresh_stale_routes(warehouse, args.min_flights)
     print(f"{flights} flights changed, {groups} route groups recomputed")
 
 
@@ -79,7 +81,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add late files to a range of months in silver and bring gold up to date."""
     warehouse = _warehouse(spark, args)
     months = incremental.backfill_months(warehouse, args.deliveries, args.first_month, args.last_month)
-    groups = incremental.refresh_stale_routes(warehouse, args.min_flights)
+    groups = refresh_stale_routes(warehouse, args.min_flights)
     print(f"{len(months)} months rewritten, {groups} route groups recomputed")
 
 

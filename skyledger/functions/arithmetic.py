@@ -16,14 +16,24 @@ def exact_sum(name: str) -> Column:
     return F.expr(f"coalesce({whole} + {fractional}, {whole}, {fractional})")
 
 
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """An `exact_sum` over a count to two places, halves away from zero."""
+    return F.round(F.try_divide(total, count), 2).cast("double")
+
+
+def rounded_percent(total: Column, count: Column) -> Column:
+    """Like `rounded_ratio`, per hundred."""
+    return (F.round(F.try_divide(total, count), 4) * 100).cast("double")
+
+
 def rounded_mean(name: str) -> Column:
-    """Aggregate: the exact mean of a measure to two places, halves away from zero."""
-    return F.round(F.try_divide(exact_sum(name), F.count(name)), 2).cast("double")
+    """Aggregate: the exact mean of a measure to two places."""
+    return rounded_ratio(exact_sum(name), F.count(name))
 
 
 def rounded_rate_pct(flag: str) -> Column:
     """Aggregate: the sum of a flag per hundred rows to two places. Rows without the flag count too."""
-    return (F.round(F.try_divide(exact_sum(flag), F.count("*")), 4) * 100).cast("double")
+    return rounded_percent(exact_sum(flag), F.count("*"))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -49,8 +49,7 @@ def is_real_date(name: str) -> Column:
 
 def is_bad_number(name: str) -> Column:
     """Whether the cell is neither a valid nor a missing number; never null."""
-    cell = F.col(name)
-    return cell.isNotNull() & ~cell.rlike(rf"\A{_READABLE[CELL_TYPES[name]]}\z")
+    return F.expr(rf"{name} IS NOT NULL AND {name} NOT RLIKE r'\A{_READABLE[CELL_TYPES[name]]}\z'")
 
 
 def has_no_bad_number(names: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import cells
-from skyledger.schema import CAUSE_COLUMNS, FLIGHT_TYPES, NUMBER_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS
+from skyledger.schema import CAUSE_COLUMNS, FLIGHT_TYPES, NUMBER_COLUMNS, REQUIRED_COLUMNS
 from skyledger.sources.dataset import read_table
 
 # The narrower silver layout that is built straight from files: 32-bit measures, air time before
@@ -58,11 +58,6 @@ def clean_flights(records: DataFrame) -> DataFrame:
     return typed_flights(records).distinct()
 
 
-def compact_flights(records: DataFrame) -> DataFrame:
-    """Flights in the compact layout. Only records that are equal in all their raw text merge."""
-    return typed_flights(records.select(*RAW_COLUMNS).distinct(), types=COMPACT_TYPES)
-
-
 def rejected_records(records: DataFrame, types: Mapping[str, str] = FLIGHT_TYPES) -> DataFrame:
     """The records that fail the checks, unchanged, with the first broken `reject_rule` and its `reject_column`."""
     faults = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import cells
-from skyledger.functions.arithmetic import exact_sum, rounded_mean, rounded_rate_pct
+from skyledger.functions.arithmetic import exact_sum, rounded_percent, rounded_ratio
 from skyledger.plans.bronze import read_deliveries
 from skyledger.plans.cleaning import has_required_fields
 from skyledger.plans.tables import GOLD, SILVER
@@ -28,6 +28,7 @@ AVERAGES = {
     "avg_nas_delay": "delay_due_nas",
     "avg_late_aircraft_delay": "delay_due_late_aircraft",
 }
+_SUMMED = (*AVERAGES.values(), "cancelled", "diverted")
 
 
 @dataclass(frozen=True)
@@ -37,26 +38,50 @@ class GoldLoad:
     rows: int
 
 
-def route_figures(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
-    """The gold columns for every route group with at least `min_flights` flights, batch or stream."""
-    return (
-        flights.groupBy(*ROUTE_GROUP)
-        .agg(
-            F.count("*").alias("total_flights"),
-            *[rounded_mean(measure).alias(name) for name, measure in AVERAGES.items()],
-            exact_sum("cancelled").cast("double").alias("total_cancelled"),
-            rounded_rate_pct("cancelled").alias("cancellation_rate_pct"),
-            exact_sum("diverted").cast("double").alias("total_diverted"),
-            F.min("fl_date").alias("first_flight_date"),
-            F.max("fl_date").alias("last_flight_date"),
-        )
-        .where(F.col("total_flights") >= min_flights)
+def route_tallies(flights: DataFrame, *also_by: str) -> DataFrame:
+    """Per route group, batch or stream, the exact counts, sums and dates from which its gold row follows."""
+    return flights.groupBy(*ROUTE_GROUP, *also_by).agg(
+        F.count("*").alias("total_flights"),
+        *[exact_sum(name).alias(f"{name}_sum") for name in _SUMMED],
+        *[F.count(name).alias(f"{name}_count") for name in AVERAGES.values()],
+        F.min("fl_date").alias("first_flight_date"),
+        F.max("fl_date").alias("last_flight_date"),
     )
 
 
+def added_up(tallies: DataFrame) -> DataFrame:
+    """One tally per route group, from `route_tallies` over parts of its flights."""
+    amounts = ["total_flights", *[name for name in tallies.columns if name.endswith(("_sum", "_count"))]]
+    return tallies.groupBy(*ROUTE_GROUP).agg(
+        *[F.sum(name).alias(name) for name in amounts],
+        F.min("first_flight_date").alias("first_flight_date"),
+        F.max("last_flight_date").alias("last_flight_date"),
+    )
+
+
+def figures_from(tallies: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """The gold columns for every tallied route group with at least `min_flights` flights."""
+    flights = F.col("total_flights")
+    return tallies.where(flights >= min_flights).select(
+        *ROUTE_GROUP,
+        flights,
+        *[rounded_ratio(F.col(f"{of}_sum"), F.col(f"{of}_count")).alias(name) for name, of in AVERAGES.items()],
+        F.col("cancelled_sum").cast("double").alias("total_cancelled"),
+        rounded_percent(F.col("cancelled_sum"), flights).alias("cancellation_rate_pct"),
+        F.col("diverted_sum").cast("double").alias("total_diverted"),
+        "first_flight_date",
+        "last_flight_date",
+    )
+
+
+def stats_from(tallies: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """The rows of the gold table: the route groups that are large enough and have some arrival delay."""
+    return figures_from(tallies.where(F.col("arr_delay_count") > 0), min_flights)
+
+
 def route_stats(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
-    """The rows of the gold table: route groups that are large enough and have some arrival delay."""
-    return route_figures(flights, min_flights).where(F.col("avg_arr_delay_min").isNotNull())
+    """The rows of the gold table for these flights."""
+    return stats_from(route_tallies(flights), min_flights)
 
 
 def raw_route_stats(records: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
@@ -65,26 +90,27 @@ def raw_route_stats(records: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataF
     Every record with the required fields counts, repeats included, and a date or number that cannot
     be read is merely null. Groups need no arrival delay, and diversions are not reported.
     """
-    converted = ["fl_date", *AVERAGES.values(), "cancelled", "diverted"]
+    converted = ["fl_date", *_SUMMED]
     flights = records.where(has_required_fields()).select(*ROUTE_GROUP, *map(cells.typed_or_null, converted))
-    figures = route_figures(flights, min_flights)
+    figures = figures_from(route_tallies(flights), min_flights)
     return figures.withColumn("total_cancelled", F.round("total_cancelled")).drop("total_diverted")
 
 
 def load_gold(warehouse: Warehouse, min_flights: int = MIN_FLIGHTS) -> GoldLoad:
     """Replace gold with the route statistics of the stored silver table."""
-    return _store(warehouse, route_stats(warehouse.read(SILVER), min_flights))
+    return store_gold(warehouse, route_stats(warehouse.read(SILVER), min_flights))
 
 
 def load_gold_from_files(warehouse: Warehouse, folder: str, min_flights: int = MIN_FLIGHTS) -> GoldLoad:
     """Replace gold with the `raw_route_stats` of the CSV files in `folder`."""
     records, files = read_deliveries(warehouse, folder)
-    load = _store(warehouse, raw_route_stats(records, min_flights))
+    load = store_gold(warehouse, raw_route_stats(records, min_flights))
     warehouse.publish(files)
     return load
 
 
-def _store(warehouse: Warehouse, stats: DataFrame) -> GoldLoad:
+def store_gold(warehouse: Warehouse, stats: DataFrame) -> GoldLoad:
+    """Replace gold with `stats`."""
     load = GoldLoad(warehouse.replace(GOLD, stats))
     logger.info("%s: %s", GOLD, load)
     return load

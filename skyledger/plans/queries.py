@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans import changes, tables
 from skyledger.plans.cleaning import read_clean_flights
 from skyledger.plans.gold import MIN_FLIGHTS, load_gold
-from skyledger.plans.incremental import load_monthly_silver, merge_changes, refresh_stale_routes
+from skyledger.plans.incremental import load_monthly_silver, merge_changes
+from skyledger.plans.monthly_gold import load_monthly_gold, refresh_stale_routes
 from skyledger.plans.repairs import load_silver_with_repairs
 from skyledger.plans.silver import load_silver, load_silver_strictly, quarantine_rejects
 from skyledger.sources.dataset import read_table, table_path
@@ -68,7 +69,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after the change feed is merged into silver and the touched routes are recomputed."""
     warehouse = warehouse_over(spark, data_dir)
     load_monthly_silver(warehouse, warehouse.read(tables.BRONZE))
-    load_gold(warehouse)
+    load_monthly_gold(warehouse)
     merge_changes(warehouse, read_table(spark, data_dir, "flight_changes"), delivery_no=1)
     refresh_stale_routes(warehouse)
     return warehouse.read(tables.GOLD)

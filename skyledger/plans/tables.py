@@ -15,13 +15,17 @@ REPORTED_FLIGHTS = "silver.reported_flights"
 CANCELLATION_SLOTS = "silver.cancellation_slots"
 
 GOLD = "gold.airline_route_stats"
-STALE_ROUTE_GROUPS = "gold.stale_route_groups"
+ROUTE_MONTHS = "gold.route_months"
+STALE_ROUTE_MONTHS = "gold.stale_route_months"
 SERVICE_SKETCHES = "gold.service_sketches"
 AIRLINE_DAYS = "gold.airline_days"
 AIRPORT_DELAY_WINDOWS = "gold.airport_delay_windows"
 CANCELLATION_BURSTS = "gold.cancellation_bursts"
 FEED_HEALTH = "gold.feed_health"
 
+# The partition column of the tables that are stored by month.
+MONTH = "flight_month"
+
 # The main table of each layer, in the order in which the layers are built.
 LAYER_TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
@@ -29,6 +33,6 @@ ALL_TABLES = (
     *(BRONZE, DELIVERED_FILES, MALFORMED_RECORDS),
     *(SILVER, REJECTED_ROWS, REPAIRED_ROWS, CONVERSION_CHECK, MERGED_CHANGES, UNUSABLE_CHANGES),
     *(FLIGHT_HISTORY, REPORTED_FLIGHTS, CANCELLATION_SLOTS),
-    *(GOLD, STALE_ROUTE_GROUPS, SERVICE_SKETCHES, AIRLINE_DAYS, AIRPORT_DELAY_WINDOWS, CANCELLATION_BURSTS),
-    FEED_HEALTH,
+    *(GOLD, ROUTE_MONTHS, STALE_ROUTE_MONTHS, SERVICE_SKETCHES),
+    *(AIRLINE_DAYS, AIRPORT_DELAY_WINDOWS, CANCELLATION_BURSTS, FEED_HEALTH),
 )

@@ -20,14 +20,12 @@ def missing_value_profile(records: DataFrame) -> DataFrame:
 
     `NaN` is how exports mark a measure that a cancelled flight does not have, and one of them would
     spoil any average. `nan_on_cancelled` shows how many of the markers that explains.
-
-    Records are counted by their pattern of gaps, and only these few patterns are split into columns.
     """
-    on_cancelled = (cells.typed_or_null("cancelled") == 1).alias("on_cancelled")
+    flag_beside_nan = F.when(F.col("cell") == "NaN", F.col("cancelled")).alias("cancelled")
     tally = (
-        records.groupBy(on_cancelled, *[_gap_kind(name).alias(name) for name in RAW_COLUMNS])
+        records.select("cancelled", F.posexplode(F.array(*RAW_COLUMNS)).alias("place", "cell"))
+        .groupBy("place", _gap_kind("cell").alias("kind"), flag_beside_nan)
         .agg(F.count("*").alias("cells"))
-        .select("on_cancelled", "cells", F.posexplode(F.array(*RAW_COLUMNS)).alias("place", "kind"))
     )
     every_column = records.sparkSession.range(len(RAW_COLUMNS)).selectExpr("id AS place", "0L AS cells")
 
@@ -42,7 +40,7 @@ def missing_value_profile(records: DataFrame) -> DataFrame:
             F.sum("cells").alias("total_rows"),
             *[cells_where(kind == number).alias(name) for number, name in enumerate(_GAP_KINDS)],
             cells_where(kind.isNull()).alias("value_cells"),
-            cells_where((kind == _GAP_KINDS.index("nan_cells")) & F.col("on_cancelled")).alias("nan_on_cancelled"),
+            cells_where(cells.typed_or_null("cancelled") == 1).alias("nan_on_cancelled"),
         )
     )
 

@@ -8,7 +8,7 @@ from skyledger.functions.clock import flight_year
 from skyledger.operators import quantiles
 from skyledger.operators.joins import null_safe_join
 from skyledger.operators.ranking import rank_by, top
-from skyledger.plans.gold import MIN_FLIGHTS, route_figures
+from skyledger.plans.gold import MIN_FLIGHTS, figures_from, route_tallies
 from skyledger.quality.profiles import size_band
 from skyledger.schema import AIRLINE_ROUTE, ROUTE, ROUTE_GROUP
 from skyledger.sources.scratch import materialize
@@ -26,7 +26,7 @@ def worst_routes_by_cancellation(flights: DataFrame, k: int = 20, min_flights: i
     This starts from the flights, because gold lacks the worst cases: routes on which nothing arrived.
     """
     figures = (
-        route_figures(flights, min_flights)
+        figures_from(route_tallies(flights), min_flights)
         .where(F.isnotnull("total_cancelled"))
         .select(*ROUTE_GROUP, "total_flights", "total_cancelled", "cancellation_rate_pct")
     )

@@ -13,6 +13,12 @@ class NewFolder:
         self._spark = spark
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
+    def subfolder(self, name: str) -> str:
+        """The path of a folder inside this one, which is created if nothing was written to it."""
+        file_system, path = resolve(self._spark, f"{self.path}/{name}")
+        file_system.mkdirs(path)
+        return f"{self.path}/{name}"
+
     def discard(self) -> None:
         """Remove the folder with whatever was written to it."""
         file_system, path = resolve(self._spark, self.path)

@@ -1,4 +1,4 @@
-"""Changing part of a warehouse table. Doing either update a second time changes nothing."""
+"""Changing part of a warehouse table. Doing any update a second time changes nothing."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -40,11 +40,11 @@ def upsert(
     with an affected key are read and rewritten.
     """
     affected = rows if affected is None else affected
-    partitions = partition_values(affected, partition_by) if partition_by else []
+    partitions = _partition_values(affected, partition_by) if partition_by else []
     if warehouse.exists(table):
         stored = warehouse.read(table)
         if partition_by:
-            stored = within_partitions(stored, partition_by, partitions)
+            stored = _within_partitions(stored, partition_by, partitions)
         rows = null_safe_join(stored, affected.select(*keys), keys, "anti").unionByName(rows)
     if partition_by:
         staged = warehouse.stage(table, in_even_files(rows, partition_by), partition_by)
@@ -53,17 +53,26 @@ def upsert(
         warehouse.replace(table, in_even_files(rows))
 
 
+def clear(warehouse: Warehouse, table: str) -> None:
+    """Leave `table` without rows, if it exists."""
+    if warehouse.exists(table):
+        warehouse.replace(table, warehouse.read(table).limit(0), warehouse.partition_column(table))
+
+
 def in_even_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Regroup rows for writing: small partitions share a task, and a large one is split over many."""
     return rows.hint("rebalance", *partition_by)
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str]:
-    """The distinct values of a partition column as text, such as the months that a batch touches."""
+def partitions_of(stored: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+    """The partitions of a table that `rows` fall in, such as the months of a batch; the others are not even listed."""
+    return _within_partitions(stored, column, _partition_values(rows, column))
+
+
+def _partition_values(rows: DataFrame, column: str) -> list[str]:
     return [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
-def within_partitions(stored: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """The given partitions of a table; the others are not even listed."""
+def _within_partitions(stored: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     data_type = stored.schema[column].dataType
     return stored.where(F.col(column).isin([F.lit(value).cast(data_type) for value in values]))

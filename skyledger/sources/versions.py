@@ -38,12 +38,12 @@ class OwnVersions:
 
     def switched_table(self, table: str, location: str, partitions: Iterable[str]) -> None:
         """Note that all of `table` now lies in `location`."""
-        self._switch(table, dict.fromkeys([None, *partitions], location))
+        self._switch(table, dict.fromkeys([None, *partitions], _version_around(location)))
 
     def switched_partitions(self, table: str, location: str, written: Iterable[str], dropped: Collection[str]) -> None:
         """Note that the `written` partitions of `table` now lie in `location`, and the `dropped` ones nowhere."""
         kept = {value: path for value, path in self._shown[table].items() if value not in dropped}
-        self._switch(table, kept | dict.fromkeys(written, location))
+        self._switch(table, kept | dict.fromkeys(written, _version_around(location)))
 
     def _switch(self, table: str, shown: dict[str | None, str]) -> None:
         with self._lock:
@@ -67,3 +67,9 @@ def superseded_versions(spark: SparkSession, table_folder: str, paths_in_use: It
     newest = max(in_use, default="")
     versions = sorted(filter(_VERSION_NAME.fullmatch, child_names(spark, table_folder)))
     return [f"{table_folder}/{name}" for name in versions if name < newest and name not in in_use]
+
+
+def _version_around(location: str) -> str:
+    """The version folder that `location` lies in, or `location` itself for attached data."""
+    version = re.match(f".*{_VERSION_NAME.pattern}", location)
+    return version[0] if version else location

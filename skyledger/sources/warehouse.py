@@ -2,8 +2,8 @@
 
 Overwriting a Parquet table deletes its files before the new ones exist, so a failed job loses the
 table. Here every write goes to a new folder, and only when it has succeeded is the table, or the
-partition, pointed at that folder. The folder it replaces stays, so that running readers can finish
-and `attach` can bring it back. A table has one writer at a time.
+partition, pointed at that folder. The folder it replaces stays, so that running readers can finish.
+A table has one writer at a time.
 """
 
 import re
@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.folders import qualified_path
+from skyledger.sources.folders import NewFolder, qualified_path
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.versions import OwnVersions, superseded_versions
 
 KEEP_REPLACED_HOURS = 6
 
+_KEPT = "kept"
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*\.[A-Za-z_]\w*", re.ASCII)
 
 
@@ -34,7 +35,8 @@ class LoadRefused(Exception):
 class Staged:
     """Files that are completely written for a table, but not yet visible through it.
 
-    `partitions` maps each value of the partition column, as text, to its folder.
+    `partitions` maps each value of the partition column, as text, to its folder. `aside` holds what
+    the same write put apart, and is never part of the table.
     """
 
     table: str
@@ -43,6 +45,7 @@ class Staged:
     partition_by: str | None = None
     partitions: Mapping[str, str] = field(default_factory=dict)
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    aside: "Staged | None" = None
 
     @property
     def row_count(self) -> int:
@@ -114,28 +117,30 @@ class Warehouse:
         partition_by: str | None = None,
         rows_per_file: int | None = None,
         metrics: Sequence[Column] = (),
+        aside: str | None = None,
     ) -> Staged:
         """Write `rows` to a new folder. A write that fails leaves nothing behind.
 
         The row count and the named aggregates in `metrics` are taken during the write, without a
-        second scan. `partition_by` names a date or integer column without nulls.
+        second scan. `partition_by` names a date or integer column without nulls. `aside` names a
+        column that the table does not get: rows with a value in it go to `Staged.aside` instead.
         """
         folder = self._versions.new_folder(self._table_folder(table))
-        observed = [F.count("*").alias("row_count"), *metrics]
+        kept = F.isnull(aside) if aside else F.lit(True)
+        levels, metrics = [], [F.count_if(kept).alias("row_count"), *metrics]
         if partition_by:
-            observed.append(F.collect_set(partition_by).cast("array<string>").alias("partitions"))
-        observation = Observation()
-        writer = rows.observe(observation, *observed).write
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        try:
-            writer.parquet(folder.path, partitionBy=partition_by)
-        except Exception:
-            folder.discard()
-            raise
-        measured = observation.get
-        partitions = {value: f"{folder.path}/{partition_by}={value}" for value in measured.get("partitions", ())}
-        return Staged(table, folder.path, rows.schema, partition_by, partitions, measured)
+            levels.append(partition_by)
+            metrics.append(F.collect_set(F.when(kept, F.col(partition_by))).cast("array<string>").alias("partitions"))
+
+        if aside:
+            measured = _write(rows.withColumn(_KEPT, kept), folder, [_KEPT, *levels], metrics, rows_per_file)
+            apart = Staged(table, folder.subfolder(f"{_KEPT}=false"), rows.select(aside).schema)
+            staged = Staged(table, folder.subfolder(f"{_KEPT}=true"), rows.drop(aside).schema, aside=apart)
+        else:
+            measured = _write(rows, folder, levels, metrics, rows_per_file)
+            staged = Staged(table, folder.path, rows.schema)
+        partitions = {value: f"{staged.location}/{partition_by}={value}" for value in measured.get("partitions", ())}
+        return replace(staged, partition_by=partition_by, partitions=partitions, metrics=measured)
 
     @contextmanager
     def expecting(self, table: str, min_rows: int) -> Iterator[None]:
@@ -224,6 +229,22 @@ class Warehouse:
         return f"{self.root}/{self.catalog_name(table).replace('.', '/')}"
 
 
+def _write(
+    rows: DataFrame, folder: NewFolder, levels: Sequence[str], metrics: Sequence[Column], rows_per_file: int | None
+) -> dict[str, Any]:
+    """Write `rows` with one subfolder per column in `levels` and return the `metrics`; a failure removes `folder`."""
+    observation = Observation()
+    writer = rows.observe(observation, *metrics).write.partitionBy(*levels)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    try:
+        writer.parquet(folder.path)
+    except Exception:
+        folder.discard()
+        raise
+    return observation.get
+
+
 def _partition(staged: Staged, value: str) -> str:
     return f"PARTITION ({staged.partition_by} = {_literal(value)})"
 

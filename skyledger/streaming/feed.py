@@ -13,7 +13,7 @@ from skyledger.plans.changes import CHANGE_ORDER, latest_changes, usable_changes
 from skyledger.plans.cleaning import passes_checks
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources.scratch import materialize
-from skyledger.sources.updates import partition_values, upsert, within_partitions
+from skyledger.sources.updates import partitions_of, upsert
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runtime import first_seen, start, upserting
 
@@ -28,13 +28,13 @@ def stream_airline_days(warehouse: Warehouse, changes: DataFrame, every: str | N
     that a batch touches are recomputed from there, which takes back whatever a corrected or
     withdrawn flight had contributed. A day that loses its last flight is deleted.
     """
-    day, month = ["airline_code", "fl_date"], "flight_month"
+    day, month = ["airline_code", "fl_date"], tables.MONTH
     needed = usable_changes(changes).select(*FLIGHT_KEY, *CHANGE_ORDER, "withdrawn", "arr_delay", "cancelled")
 
     def write(batch: DataFrame, _: int) -> None:
         changed = materialize(batch)
         upsert(warehouse, tables.REPORTED_FLIGHTS, changed, FLIGHT_KEY, partition_by=month)
-        stored = within_partitions(warehouse.read(tables.REPORTED_FLIGHTS), month, partition_values(changed, month))
+        stored = partitions_of(warehouse.read(tables.REPORTED_FLIGHTS), month, changed)
         touched = changed.select(*day, month).distinct()
         figures = (
             stored.where(~F.col("withdrawn"))

@@ -7,17 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger.session import session_builder
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_dataset
 from tests.builders import write_dataset
 
+# Thousands of tiny jobs never repay the time that the JVM's optimising compiler spends on them.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone far from UTC, on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("skyledger tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

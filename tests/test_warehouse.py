@@ -36,6 +36,14 @@ def test_columns_and_partitioning_can_change_between_versions(spark, warehouse):
     assert (warehouse.partition_column(TABLE), rows_of(warehouse.read(TABLE))) == (None, [("y", 0)])
 
 
+@pytest.mark.parametrize(("ids", "kept", "apart"), [((0, 3), [0], [1, 2]), ((1, 2), [], [1]), ((0, 0), [], [])])
+def test_rows_set_aside_are_no_part_of_the_table(spark, warehouse, ids, kept, apart):
+    staged = warehouse.stage(TABLE, spark.range(*ids).selectExpr("id", "nullif(id, 0) AS other"), aside="other")
+    warehouse.publish(staged)
+    assert (staged.row_count, rows_of(warehouse.read(TABLE))) == (len(kept), list(zip(kept)))
+    assert rows_of(warehouse.read_staged(staged.aside)) == list(zip(apart))
+
+
 def test_attached_files_are_never_touched(spark, warehouse, tmp_path):
     source = str(tmp_path / "someone else's data")
     spark.range(5).write.parquet(source)

@@ -10,10 +10,20 @@ from skyledger.estimates import samples, sketches
 from skyledger.models import causes, punctuality, route_types
 from skyledger.network import connections, graphs, rotations, timetable
 from skyledger.plans import changes, cleaning, gold, repairs, tables
-from skyledger.quality import continuity, duplicates, files, lookups, plausibility, profiles, reconciliation, triage
+from skyledger.quality import (
+    continuity,
+    duplicates,
+    files,
+    lookups,
+    plausibility,
+    profiles,
+    reconciliation,
+    recovery,
+    triage,
+)
 from skyledger.reports import airlines, airports, rankings, routes, services
 from skyledger.sources.dataset import read_table
-from skyledger.sources.deliveries import read_ordered_lines
+from skyledger.sources.deliveries import read_ordered_lines, read_records
 from skyledger.sources.warehouse import Warehouse
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
@@ -29,6 +39,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         routes.route_rolling_delay,
         routes.small_sample_adjusted_routes,
         airlines.airline_monthly_trend,
+        airlines.delay_change_attribution,
         airlines.delay_cause_shares,
         airlines.cancellation_reasons,
         airlines.airline_vs_route_peers,
@@ -46,7 +57,9 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         profiles.measure_profile,
         profiles.delay_cause_coverage,
         profiles.route_sample_size_bands,
+        recovery.recovered_route_delays,
         files.csv_file_audit,
+        files.delivery_contributions,
         duplicates.duplicate_flight_audit,
         duplicates.resolved_flights,
         reconciliation.layer_reconciliation,
@@ -62,6 +75,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         continuity.monthly_delay_drift,
         continuity.monthly_restatement,
         timetable.flight_utc_times,
+        timetable.inferred_utc_offsets,
         connections.through_flight_knock_on,
         connections.cancelled_flight_next_departure,
         connections.missed_connections,
@@ -133,6 +147,12 @@ class Inputs:
         """The lines of the delivered files."""
         return read_ordered_lines(self.spark, self.deliveries) if self.deliveries else self._dataset("flight_csv_lines")
 
+    def delivered(self) -> DataFrame:
+        """The records of the delivered files, each with its `file_name`."""
+        if self.deliveries is None:
+            raise ValueError("this analysis reads the delivered files, so it needs their folder")
+        return read_records(self.spark, self.deliveries)
+
     def changes(self) -> DataFrame:
         """The change feed."""
         return self._dataset("flight_changes")

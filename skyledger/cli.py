@@ -14,8 +14,8 @@ from skyledger.plans import incremental
 from skyledger.plans.bronze import BATCH_ROWS
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.plans.monthly_gold import refresh_stale_routes
-from skyledger.plans.refresh import METHODS, RETRY_WAIT_SECONDS, Refresh
-from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES
+from skyledger.plans.refresh import METHODS, RETRY_WAIT_SECONDS, Refresh, layer_sizes
+from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES, MONTH
 from skyledger.schema import CHANGE_SCHEMA
 from skyledger.session import session_builder
 from skyledger.sources import database
@@ -80,9 +80,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add late files to a range of months in silver and bring gold up to date."""
     warehouse = _warehouse(spark, args)
-    months = incremental.backfill_months(warehouse, args.deliveries, args.first_month, args.last_month)
+    months = incremental.backfill_with_report(warehouse, args.deliveries, args.first_month, args.last_month)
     groups = refresh_stale_routes(warehouse, args.min_flights)
-    print(f"{len(months)} months rewritten, {groups} route groups recomputed")
+    for month, before, after in sorted(months.where("rewritten").select(MONTH, "rows_before", "rows_after").collect()):
+        print(f"{month:%Y-%m}: from {before} to {after} rows")
+    print(f"{groups} route groups recomputed")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +94,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{database.publish(_warehouse(spark, args).read(table), _database(args), schema, name)} rows published")
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how much each layer holds."""
+    for layer, size in layer_sizes(_warehouse(spark, args)).items():
+        print(f"{layer}: {size.rows} rows for {size.flights} flights")
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders with table versions that are no longer in use."""
     warehouse = _warehouse(spark, args)
@@ -193,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--driver", help="JDBC driver class, such as org.postgresql.Driver")
         options.add_argument("--connections", type=int, default=8, help="most connections open at once")
 
+    command("status", _status)
     command("superseded", _superseded)
 
     stream = command("stream", _stream)
@@ -204,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, needs_warehouse=False)
     report.add_argument("name", choices=ANALYSES, metavar="name", help="see `list`")
     report.add_argument("--data", help="dataset folder")
-    report.add_argument("--deliveries", help="folder of CSV files, for csv_file_audit")
+    report.add_argument("--deliveries", help="folder of CSV files, for the analyses of files")
     report.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
     report.add_argument("--output", help="new folder for the whole result, as Parquet")
     report.add_argument("--show", type=int, default=20, help="rows to print without --output")

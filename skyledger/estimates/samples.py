@@ -38,5 +38,6 @@ def bootstrap_route_intervals(
             F.collect_list("arr_delay").alias("delays"),
         )
         .withColumn("bounds", bootstrap_mean_interval(F.col("delays"), confidence, resamples, seed))
-        .selectExpr(*ROUTE_GROUP, "flights", "avg_arr_delay", "bounds.low AS interval_low", "bounds.high AS interval_high")
+        .withColumns({"interval_low": F.col("bounds.low"), "interval_high": F.col("bounds.high")})
+        .drop("delays", "bounds")
     )

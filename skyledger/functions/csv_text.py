@@ -15,8 +15,10 @@ from skyledger.schema import RAW_COLUMNS, text_schema
 MALFORMED = "malformed_line"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_QUOTED = '"(?:[^"]++|"")*+"?'
+
 # One field together with the comma before it.
-_FIELD = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
+_FIELD = f",((?:{_QUOTED})?+[^,]*+)"
 
 
 def without_line_end(line: Column) -> Column:
@@ -36,7 +38,8 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in the line."""
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
+    unquoted = F.regexp_replace(F.concat(F.lit(","), line), f",{_QUOTED}", ",")
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
 
 
 def header_names(line: Column) -> Column:

@@ -51,7 +51,8 @@ def _standardised(route_stats: DataFrame) -> DataFrame:
     """
     routes = materialize(route_stats.select(*ROUTE_GROUP, *FEATURES).fillna(0, FEATURES))
     exact = [F.col(name).cast("decimal(14, 2)") for name in FEATURES]
-    count, *moments = routes.agg(F.count("*"), *[F.struct(F.sum(value), F.sum(value * value)) for value in exact]).first()
+    sums = [F.struct(F.sum(value), F.sum(value * value)) for value in exact]
+    count, *moments = routes.agg(F.count("*"), *sums).first()
 
     scaled = []
     for name, (total, squares) in zip(FEATURES, moments):

@@ -12,6 +12,11 @@ def flight_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.flight_utc_times(read_clean_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
 
 
+def inferred_utc_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's UTC offset as the timetable implies it."""
+    return timetable.inferred_utc_offsets(read_clean_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
 def through_flight_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a late leg delays the next leg of the same flight."""
     return connections.through_flight_knock_on(read_clean_flights(spark, data_dir))

@@ -62,7 +62,8 @@ def _timed_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return (
         with_utc_minutes(flights.where(flown), airports)
         .where(F.isnotnull("scheduled_departure"))
-        .withColumns({f"actual_{end}": F.coalesce(f"actual_{end}", f"scheduled_{end}") for end in ("departure", "arrival")})
+        .withColumn("actual_departure", F.coalesce("actual_departure", "scheduled_departure"))
+        .withColumn("actual_arrival", F.coalesce("actual_arrival", "scheduled_arrival"))
         .select(
             F.unhex(F.concat(*halves)).alias("node"),
             *FLIGHT_KEY,
@@ -127,7 +128,8 @@ def _describe(legs: DataFrame, links: DataFrame) -> DataFrame:
     def trail(name: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"struct('{name}' AS trail, {end} AS id) AS {end}" for end in ("node", "parent")])
 
-    roots = trace_to_roots(trail("rotation", links).unionByName(trail("delay", links.where("inherits AND inbound_late"))))
+    passing_on = links.where("inherits AND inbound_late")
+    roots = trace_to_roots(trail("rotation", links).unionByName(trail("delay", passing_on)))
 
     def traced(name: str) -> DataFrame:
         found = roots.where(F.col("node.trail") == name)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import local_departure_minute
-from skyledger.schema import FLIGHT_KEY
+from skyledger.functions.clock import MINUTES_PER_DAY, local_departure_minute, minute_of_day
+from skyledger.schema import FLIGHT_KEY, ROUTE
 
 INSTANTS = ("scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival")
 
@@ -32,5 +32,45 @@ def flight_utc_times(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return with_utc_minutes(flights, airports).select(*FLIGHT_KEY, *instants)
 
 
+def inferred_utc_offsets(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each airport's UTC offset as the timetable implies it, to check the airport list and fill its gaps.
+
+    A flight's two clocks and its duration give the time difference between its airports. Every
+    flight to or from an airport with a listed offset thus votes for an offset at its other end.
+    Clocks do not show the day, so an offset beyond twelve hours appears shifted by a whole day.
+    """
+    shift = minute_of_day("crs_arr_time") - minute_of_day("crs_dep_time") - F.round("crs_elapsed_time").cast("long")
+    half_day = MINUTES_PER_DAY // 2
+    listed, inferred, count = F.col("utc_offset_min"), F.col("inferred_offset_min"), F.col("flights")
+    implied = half_day - F.pmod(half_day - listed - F.col("ahead"), F.lit(MINUTES_PER_DAY))
+    votes = (
+        flights.where((F.col("origin") != F.col("dest")) & (F.col("crs_elapsed_time") > 0) & shift.isNotNull())
+        .groupBy(*ROUTE, shift.alias("shift"))
+        .agg(F.count("*").alias("flights"))
+        .selectExpr("stack(2, dest, origin, shift, origin, dest, -shift) AS (airport_code, other, ahead)", "flights")
+        .join(airports.where(listed.isNotNull()).select(F.col("airport_code").alias("other"), listed), "other")
+        .groupBy("airport_code", implied.cast("int").alias("offset"))
+        .agg(F.sum(count).alias("flights"))
+    )
+    finding = F.when(listed.isNull(), "filled").when((listed - inferred) % MINUTES_PER_DAY == 0, "confirmed")
+    return (
+        votes.groupBy("airport_code")
+        .agg(
+            F.min_by("offset", F.struct(-count, "offset")).alias("inferred_offset_min"),
+            F.sum(count).alias("flights"),
+            F.max(count).alias("agreeing_flights"),
+        )
+        .join(airports, "airport_code", "left")
+        .select(
+            "airport_code",
+            listed.alias("listed_offset_min"),
+            inferred,
+            count,
+            "agreeing_flights",
+            finding.otherwise("contradicted").alias("finding"),
+        )
+    )
+
+
 def _later_by(instant: str, minutes: str) -> Column:
     return F.col(instant) + F.round(minutes).cast("long")

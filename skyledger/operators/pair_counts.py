@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,17 +17,13 @@ def count_lesser_in_range(rows: DataFrame, keys: Sequence[str], span: int) -> Da
     the values are left to compare, which a running sum does. The work is the number of rows times
     the logarithm of `span`, however many pairs there are.
     """
-    levels = range(span.bit_length())
-    point_blocks = [_block(level, f"shiftright(position, {level})") for level in levels]
-    probe_blocks = [block for level in levels for block in _range_ends(level, span)]
-    blocks = F.expr(f"if(is_probe, array({', '.join(probe_blocks)}), array({', '.join(point_blocks)}))")
-
     probes_first = Window.partitionBy(*keys, "level", "block").orderBy("value", F.desc("is_probe"))
     lesser_points = F.sum(F.when(~F.col("is_probe"), F.col("weight")).otherwise(0)).over(
         probes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.select(*keys, "is_probe", "value", "weight", F.inline(blocks))
+        rows.withColumn("level", F.explode(F.lit(list(range(span.bit_length())))))
+        .withColumn("block", F.explode(_blocks(span)))
         .where(F.col("block").isNotNull())
         .withColumn("pairs", F.when(F.col("is_probe"), F.col("weight") * lesser_points).otherwise(0))
         .groupBy(*keys)
@@ -35,15 +31,13 @@ def count_lesser_in_range(rows: DataFrame, keys: Sequence[str], span: int) -> Da
     )
 
 
-def _block(level: int, number: str) -> str:
-    return f"named_struct('level', {level}, 'block', {number})"
-
+def _blocks(span: int) -> Column:
+    """The blocks of length 2 ** `level` that a row is sent to, with nulls in between.
 
-def _range_ends(level: int, span: int) -> list[str]:
-    """The first and last block of a level inside the range, unless a longer block covers them."""
-    first = f"shiftright(position + {2**level - 1}, {level})"
-    end = f"shiftright(position + {span}, {level})"
-    return [
-        f"CASE WHEN {first} < {end} AND {first} & 1 = 1 THEN {_block(level, first)} END",
-        f"CASE WHEN {first} < {end} AND {end} & 1 = 1 THEN {_block(level, f'{end} - 1')} END",
-    ]
+    For a probe these are the first and last block inside its range, unless a longer block covers them.
+    """
+    own = F.expr("shiftright(position, level)")
+    first = F.expr("shiftright(position + shiftleft(1L, level) - 1, level)")
+    end = F.expr(f"shiftright(position + {span}, level)")
+    range_ends = F.array(F.when(first % 2 != 0, first), F.when(end % 2 != 0, end - 1))
+    return F.when(~F.col("is_probe"), F.array(own)).when(first < end, range_ends)

@@ -58,20 +58,27 @@ def clean_flights(records: DataFrame) -> DataFrame:
     return typed_flights(records).distinct()
 
 
-def rejected_records(records: DataFrame, types: Mapping[str, str] = FLIGHT_TYPES) -> DataFrame:
-    """The records that fail the checks, unchanged, with the first broken `reject_rule` and its `reject_column`."""
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that fail the checks, unchanged, each with the reason."""
+    return with_reject_reason(records.where(~passes_checks()))
+
+
+def with_reject_reason(refused: DataFrame, types: Mapping[str, str] = FLIGHT_TYPES) -> DataFrame:
+    """Add to records that fail the checks the first broken `reject_rule` and its `reject_column`."""
     faults = [
         *((F.isnull(name), f"null_{name}", name) for name in REQUIRED_COLUMNS),
         (~cells.has_date_shape("fl_date"), "date_shape", "fl_date"),
         (~cells.is_real_date("fl_date"), "date_invalid", "fl_date"),
         *((cells.is_bad_number(name), "bad_number", name) for name in _numbers(types)),
     ]
-    reasons = [
-        F.when(broken, F.expr(f"struct('{rule}' AS reject_rule, '{name}' AS reject_column)"))
-        for broken, rule, name in faults
-    ]
-    rejected = records.where(~passes_checks(types)).withColumn("_reason", F.coalesce(*reasons))
-    return rejected.select(*records.columns, "_reason.*")
+    tests, rules, columns = zip(*faults)
+    first_fault = F.coalesce(*[F.when(broken, place) for place, broken in enumerate(tests)])
+    fault = F.col("_fault")
+    return (
+        refused.withColumn("_fault", first_fault)
+        .withColumns({"reject_rule": F.lit(list(rules))[fault], "reject_column": F.lit(list(columns))[fault]})
+        .drop("_fault")
+    )
 
 
 def read_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:

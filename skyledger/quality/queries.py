@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.cleaning import read_clean_flights
-from skyledger.quality import continuity, duplicates, files, lookups, plausibility, profiles, reconciliation, triage
+from skyledger.quality import (
+    continuity,
+    duplicates,
+    files,
+    lookups,
+    plausibility,
+    profiles,
+    reconciliation,
+    recovery,
+    triage,
+)
 from skyledger.sources.dataset import read_table
 
 
@@ -22,6 +32,11 @@ def delay_cause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.delay_cause_coverage(read_clean_flights(spark, data_dir))
 
 
+def recovered_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route averages once unreported arrival delays are worked out from the other fields."""
+    return recovery.recovered_route_delays(read_clean_flights(spark, data_dir))
+
+
 def route_sample_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many routes are small, and how much their averages scatter."""
     return profiles.route_sample_size_bands(read_clean_flights(spark, data_dir))

@@ -57,7 +57,8 @@ def route_anomaly_triage(
     def side_of_fence(average: Column) -> Column:
         return F.when(average > upper + margin, 1).when(average < lower - margin, -1)
 
-    extreme = materialize(routes.select(*ROUTE_GROUP, side_of_fence(F.col("average")).alias("side")).dropna(subset="side"))
+    sides = routes.select(*ROUTE_GROUP, side_of_fence(F.col("average")).alias("side"))
+    extreme = materialize(sides.dropna(subset="side"))
     months = (
         _with_periods(null_safe_join(days, extreme, ROUTE_GROUP), typical, event_days)
         .groupBy(*ROUTE_GROUP, "side", flight_month())

@@ -8,7 +8,7 @@ from skyledger.functions.clock import flight_month, flight_year, month_number
 from skyledger.functions.outcomes import LATE_MINUTES, arrived_late, left_late, main_cause, was_cancelled
 from skyledger.operators import quantiles
 from skyledger.operators.ranking import rank_by
-from skyledger.schema import CANCELLATION_REASONS, CAUSE_COLUMNS, CAUSES, ROUTE
+from skyledger.schema import AIRLINE_ROUTE, CANCELLATION_REASONS, CAUSE_COLUMNS, CAUSES, ROUTE
 from skyledger.sources.scratch import materialize
 
 _MARKET = [*ROUTE, "flight_year"]
@@ -35,6 +35,49 @@ def airline_monthly_trend(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_change_attribution(flights: DataFrame) -> DataFrame:
+    """Why each airline's average arrival delay changed against the year before, as three effects that add up.
+
+    `same_routes_effect` is from doing better or worse on routes that it flew before, `route_mix_effect`
+    from shifting flights among those routes or giving some up, and `new_routes_effect` from the others.
+    """
+    count, minutes = F.col("flights"), F.col("minutes")
+    route_before, airline_before = F.col("route_before"), F.col("previous_avg_delay")
+
+    def mean_a_year_before(*keys: str) -> Column:
+        return F.max(minutes / count).over(Window.partitionBy(*keys).orderBy("flight_year").rangeBetween(-1, -1))
+
+    def total(amount: Column, new_routes: bool) -> Column:
+        return F.sum(F.when(route_before.isNull() == new_routes, amount).otherwise(0))
+
+    return (
+        flights.dropna(subset=["airline_code", "arr_delay"])
+        .groupBy(*AIRLINE_ROUTE, flight_year())
+        .agg(F.count("*").alias("flights"), F.sum("arr_delay").alias("minutes"))
+        .withColumn("route_before", mean_a_year_before(*AIRLINE_ROUTE))
+        .groupBy("airline_code", "flight_year")
+        .agg(
+            F.sum(count).alias("flights"),
+            F.sum(minutes).alias("minutes"),
+            total(count * route_before, new_routes=False).alias("expected_minutes"),
+            total(count, new_routes=True).alias("new_flights"),
+            total(minutes, new_routes=True).alias("new_minutes"),
+        )
+        .withColumn("previous_avg_delay", mean_a_year_before("airline_code"))
+        .where(airline_before.isNotNull())
+        .selectExpr(
+            "airline_code",
+            "flight_year",
+            "flights",
+            "previous_avg_delay",
+            "minutes / flights AS avg_arr_delay",
+            "(minutes - new_minutes - expected_minutes) / flights AS same_routes_effect",
+            "(expected_minutes - (flights - new_flights) * previous_avg_delay) / flights AS route_mix_effect",
+            "(new_minutes - new_flights * previous_avg_delay) / flights AS new_routes_effect",
+        )
+    )
+
+
 def delay_cause_shares(flights: DataFrame) -> DataFrame:
     """Each airline's yearly delay minutes split over all five causes, including security, which gold omits."""
     per_cause = [

@@ -53,6 +53,11 @@ def airline_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.airline_monthly_trend(read_clean_flights(spark, data_dir))
 
 
+def delay_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an airline's average delay changed through its performance or through its routes."""
+    return airlines.delay_change_attribution(read_clean_flights(spark, data_dir))
+
+
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's yearly delay minutes by cause."""
     return airlines.delay_cause_shares(read_clean_flights(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from skyledger.functions import csv_text
 from skyledger.functions.csv_text import MALFORMED
 from skyledger.schema import RAW_COLUMNS, REQUIRED_COLUMNS
+from skyledger.sources.scratch import materialize
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -33,6 +34,12 @@ def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The `records_by_name` of the files in `folder`, to look at them without loading them."""
+    lines = read_lines(spark.read, folder)
+    return records_by_name(lines, materialize(check_headers(lines, by_name=True)))
+
+
 def check_headers(lines: DataFrame, by_name: bool = False) -> DataFrame:
     """One row per file: its header, how that departs from the declared one, and whether it is `accepted`.
 
@@ -40,7 +47,7 @@ def check_headers(lines: DataFrame, by_name: bool = False) -> DataFrame:
     required columns and no flight column twice.
     """
     names = F.col("header_names")
-    declared = F.split(F.lit(",".join(RAW_COLUMNS)), ",")
+    declared = _declared_names()
     known = F.filter(names, lambda name: F.array_contains(declared, name))
     usable_by_name = (F.size(known) == F.size(F.array_distinct(known))) & (
         F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)) == 0
@@ -73,24 +80,40 @@ def records_by_position(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def records_by_name(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Like `records_by_position`, but each file's own header says where its columns are."""
+    """Like `records_by_position`, but each file's own header says where its columns are.
+
+    One parser serves all layouts. The lines of narrower files get empty fields in front, so that a
+    sound record always has the width that the parser expects.
+    """
     widest = headers.where("accepted").agg(F.max(F.size("header_names"))).first()[0] or 1
     fields = [f"field_{place}" for place in range(widest)]
-    places = ", ".join(f"cast(array_position(header_names, '{name}') - 1 AS int)" for name in RAW_COLUMNS)
-    layouts = headers.withColumns({"places": F.expr(f"array({places})"), "width": F.size("header_names")})
+    shortfall = widest - F.size("header_names")
+
+    def place_of(name: Column) -> Column:
+        position = F.array_position("header_names", name).cast("int")
+        return F.when(position > 0, shortfall + position - 1)
+
+    layouts = headers.withColumns(
+        {"padding": F.repeat(F.lit(","), shortfall), "places": F.transform(_declared_names(), place_of)}
+    )
     line = F.col("line")
     return (
-        _record_lines(lines, layouts, "file_name", "places", "width")
-        .select("*", csv_text.parse_fields(line, fields))
-        .withColumn("fields", F.array(*fields))
+        _record_lines(lines, layouts, "file_name", "padding", "places")
+        .select("*", csv_text.parse_fields(F.concat("padding", line), fields))
+        .withColumn("fields", F.explode(F.array(F.array(*fields))))
+        .withColumn("cells", F.transform("places", lambda place: F.get("fields", place)))
         .select(
             "file_name",
-            *[F.expr(f"get(fields, places[{index}]) AS {name}") for index, name in enumerate(RAW_COLUMNS)],
-            F.when(csv_text.field_count(line) != F.col("width"), line).alias(MALFORMED),
+            *[F.expr(f"get(cells, {index}) AS {name}") for index, name in enumerate(RAW_COLUMNS)],
+            F.when(F.isnotnull(MALFORMED), line).alias(MALFORMED),
         )
     )
 
 
+def _declared_names() -> Column:
+    return F.split(F.lit(",".join(RAW_COLUMNS)), ",")
+
+
 def _file_name() -> Column:
     """The last part of `file_path`, which Spark gives as a URI."""
     escaped = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))

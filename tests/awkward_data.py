@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from skyledger.functions.csv_text import BYTE_ORDER_MARK
-from skyledger.schema import CAUSE_COLUMNS, NUMBER_COLUMNS, RAW_COLUMNS
+from skyledger.schema import CAUSE_COLUMNS, NUMBER_COLUMNS, RAW_COLUMNS, ROUTE_GROUP
 from tests.builders import HEADER, change, csv_line, record, write_dataset
 
 OFFSETS = {"AAA": -300, "BBB": -480, "CCC": 330, "DDD": 0, "EEE": None}
@@ -26,7 +26,7 @@ _ODD_TEXTS = [
     *(None, "", " ", "NaN", "NA", "aaa", " AAA", "ex ", 'say "hi", twice', "back\\slash", "it's", "a\rb"),
     *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{AIRPLANE DEPARTURE}", "x" * 5000),
 ]
-_TEXT_COLUMNS = ["airline", "airline_code", "origin", "origin_city", "dest", "dest_city", "cancellation_code", "taxi_in"]
+_TEXT_COLUMNS = [*ROUTE_GROUP, "cancellation_code", "taxi_in"]
 
 
 def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
@@ -34,7 +34,7 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     records = _with_copies(rng, [_record(rng) for _ in range(3500)])
     airports = [
-        {"airport_code": code, "airport_name": code, "city": f"{code}, ST" if offset else None, "utc_offset_min": offset}
+        dict(airport_code=code, airport_name=code, city=f"{code}, ST" if offset else None, utc_offset_min=offset)
         for code, offset in OFFSETS.items()
     ]
     return write_dataset(
@@ -112,7 +112,8 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     def drifted(*columns: str) -> list[str]:
         return [",".join(columns), *body(20, columns), "2022-12-24,short"]
 
-    broken = ["", "   ", "\t", "2022-12-24,short", '2022-12-24,"cut, off', '2022-12-24,"', HEADER, HEADER, "12 rows exported"]
+    cut_off = ["2022-12-24,short", '2022-12-24,"cut, off', '2022-12-24,"']
+    broken = ["", "   ", "\t", *cut_off, HEADER, HEADER, "12 rows exported"]
     plain = [HEADER, *body(40)]
     files = {
         "main.csv": [HEADER, *body(600), *broken, *[f"{line},surplus" for line in body(5)], HEADER.lower()],

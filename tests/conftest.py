@@ -18,10 +18,10 @@ SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task, in a time zone far from UTC, on which no result may depend."""
     session = (
         session_builder("skyledger tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")

@@ -1,6 +1,7 @@
 """Making writes fail on purpose."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +24,14 @@ def fail_writes(monkeypatch: pytest.MonkeyPatch, warehouse: Warehouse, table: st
         return stage(name, faults.pop()(rows) if name == table and faults else rows, *args, **kwargs)
 
     monkeypatch.setattr(warehouse, "stage", faulty_stage)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, from tasks whose first attempt is lost after it has passed all of them on."""
+
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError(FAULT)
+
+    return rows.mapInArrow(lose_first_attempt, rows.schema)

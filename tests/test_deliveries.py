@@ -1,6 +1,7 @@
 """Landing CSV files in bronze. The broken lines are made up for these tests."""
 
 import gzip
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,9 +11,9 @@ import pytest
 from skyledger.functions.csv_text import BYTE_ORDER_MARK
 from skyledger.plans.bronze import BronzeLoad, load_bronze, load_bronze_by_header, load_bronze_in_batches
 from skyledger.plans.tables import BRONZE, DELIVERED_FILES, MALFORMED_RECORDS
-from skyledger.quality.files import csv_file_audit
+from skyledger.quality.files import csv_file_audit, delivery_contributions
 from skyledger.schema import RAW_COLUMNS
-from skyledger.sources.deliveries import read_ordered_lines
+from skyledger.sources.deliveries import read_ordered_lines, read_records
 from tests.builders import HEADER, csv_line, record, records_frame, rows_of, write_delivery, write_lines
 
 
@@ -68,7 +69,8 @@ def test_compressed_files_are_read(warehouse, inbox):
 
 
 def test_the_batch_load_nulls_exact_markers_and_bounds_its_batches(warehouse, inbox):
-    write_delivery(inbox / "flights.csv", [record(airline=text) for text in ["NaN", "#N/A N/A", "None", "NAN", " NaN "]])
+    texts = ["NaN", "#N/A N/A", "None", "NAN", " NaN "]
+    write_delivery(inbox / "flights.csv", [record(airline=text) for text in texts])
     load_bronze_in_batches(warehouse, str(inbox), batch_rows=2)
     bronze = warehouse.read(BRONZE)
     assert rows_of(bronze, "airline") == [(None,), (None,), (None,), (" NaN ",), ("NAN",)]
@@ -86,3 +88,30 @@ def test_drifted_layouts_are_matched_by_name(warehouse, inbox):
     report = warehouse.read(DELIVERED_FILES).where("accepted").first()
     assert report.unknown_columns == ["gate"]
     assert set(report.missing_columns) == set(RAW_COLUMNS) - {"fl_date", "airline", "origin", "dest"}
+
+
+def test_a_record_is_held_against_the_width_of_its_own_header(warehouse, inbox):
+    malformed = ["short,b,c", 'cut,b,"c,d', "long,b,c,d,e"]
+    write_lines(inbox / "narrow.csv", ["fl_date,airline,origin,dest", '"a",b,c,d', *malformed])
+    write_delivery(inbox / "wide.csv", [record()])
+    load_bronze_by_header(warehouse, str(inbox))
+    assert rows_of(warehouse.read(MALFORMED_RECORDS)) == [("narrow.csv", line) for line in sorted(malformed)]
+    assert rows_of(warehouse.read(BRONZE), "fl_date", "origin", "dest") == [
+        ("2022-03-01", "AAA", "BBB"),
+        ("a", "c", "d"),
+        ("cut", "c,d", None),
+        ("long", "c", "d"),
+        ("short", "c", None),
+    ]
+
+
+def test_a_flight_is_new_in_the_first_file_that_holds_it(spark, inbox):
+    known, late = record(), record(fl_date="2021-12-24")
+    write_delivery(inbox / "1.csv", [known, known, record(distance="far")])
+    write_delivery(inbox / "2.csv", [record(distance="300"), late])
+    write_lines(inbox / "3.csv", [csv_line(reversed(late)), csv_line(reversed(late.values()))])
+    assert rows_of(delivery_contributions(read_records(spark, str(inbox))).drop("last_date")) == [
+        ("1.csv", 3, 1, 1, 1, date(2022, 3, 1)),
+        ("2.csv", 2, 0, 1, 1, date(2021, 12, 24)),
+        ("3.csv", 1, 0, 1, 0, None),
+    ]

@@ -62,7 +62,8 @@ def test_sketches_hold_up_beyond_their_size(spark):
 
 def test_the_sample_has_exact_strata_and_resembles_them(spark, data_dir):
     strata = grouped(rows_defined_by("silver_load", data_dir), lambda f: (f.airline_code, f.fl_date.year))
-    drawn = grouped(queries.stratified_flight_sample(spark, data_dir).collect(), lambda f: (f.airline_code, f.flight_year))
+    sample = queries.stratified_flight_sample(spark, data_dir).collect()
+    drawn = grouped(sample, lambda f: (f.airline_code, f.flight_year))
     assert drawn.keys() == strata.keys()
     for key, flights in strata.items():
         quota = math.ceil(len(flights) / 10)

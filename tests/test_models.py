@@ -89,7 +89,9 @@ def test_predictions_depend_neither_on_outcomes_nor_on_partitioning(spark, awkwa
     model, predicted, outcomes = MODELS[name]
     flights = read_clean_flights(spark, awkward_dir)
     later = F.col("fl_date") >= CUTOFF
-    altered = flights.withColumns({column: F.when(later, 1 - F.col(column)).otherwise(F.col(column)) for column in outcomes})
+    altered = flights.withColumns(
+        {column: F.when(later, 1 - F.col(column)).otherwise(F.col(column)) for column in outcomes}
+    )
     original = rows_of(model(flights), *FLIGHT_KEY, *predicted)
     assert original == rows_of(model(altered.repartition(5)), *FLIGHT_KEY, *predicted)
     assert original and all(None not in row[len(FLIGHT_KEY) :] for row in original)
@@ -115,7 +117,8 @@ def test_a_saved_scorecard_predicts_the_same(spark, awkward_dir, tmp_path):
 
 
 def test_route_clusters_are_compact_and_settled(spark, sample_dir):
-    gold = {tuple(getattr(row, name) for name in ROUTE_GROUP): row for row in rows_defined_by("gold_route_stats", sample_dir)}
+    gold_rows = rows_defined_by("gold_route_stats", sample_dir)
+    gold = {tuple(getattr(row, name) for name in ROUTE_GROUP): row for row in gold_rows}
     result = rows_of(queries.route_delay_clusters(spark, sample_dir))
     assert Counter(row[:6] for row in result) == Counter(gold.keys())
 

@@ -33,7 +33,8 @@ def skewed_key(rng: random.Random) -> str | None:
 def test_sequences_equal_plain_windows(spark, rng, monkeypatch, hot_key_rows):
     monkeypatch.setattr("skyledger.operators.sequences.HOT_KEY_ROWS", hot_key_rows)
     rows = [(skewed_key(rng), step, rng.choice([None, 1, 2]), rng.randrange(-3, 9)) for step in range(400)]
-    sequences = Sequences.of(spark.createDataFrame(rows, "key string, step int, value int, weight int"), ["key"], ["step"])
+    frame = spark.createDataFrame(rows, "key string, step int, value int, weight int")
+    sequences = Sequences.of(frame, ["key"], ["step"])
     assert sequences.has_hot_keys == (hot_key_rows == 10)
     result = (
         sequences.where(~F.col("step").between(100, 300))
@@ -83,7 +84,7 @@ def test_the_next_candidate_is_found_across_block_boundaries(spark, rng):
         columns=["name"],
     )
     expected = [
-        (key, time, min((offer[1:] for offer in offers if offer[0] == key and time < offer[1] <= time + 3), default=None))
+        (key, time, min((offer[1:] for offer in offers if offer[0] == key and 0 < offer[1] - time <= 3), default=None))
         for key, time in asking
     ]
     assert Counter(map(tuple, result.collect())) == Counter(expected)
@@ -91,7 +92,8 @@ def test_the_next_candidate_is_found_across_block_boundaries(spark, rng):
 
 def test_components_are_merged_across_chunks(spark, rng):
     order = rng.sample(range(300), 300)
-    edges = [*zip(order[:150], order[1:150]), *[(order[150], leaf) for leaf in order[150:250]], (order[260], order[261])]
+    chain, star = zip(order[:150], order[1:150]), [(order[150], leaf) for leaf in order[150:250]]
+    edges = [*chain, *star, (order[260], order[261])]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
     try:
         labels = label_components(
@@ -104,7 +106,9 @@ def test_components_are_merged_across_chunks(spark, rng):
 
 def test_pagerank_is_the_same_in_a_task_and_with_joins(spark, rng):
     graphs = {
-        graph: {(f"n{rng.randrange(size)}", f"n{rng.randrange(size)}"): float(rng.randrange(3)) for _ in range(2 * size)}
+        graph: {
+            (f"n{rng.randrange(size)}", f"n{rng.randrange(size)}"): float(rng.randrange(3)) for _ in range(2 * size)
+        }
         for graph, size in enumerate([1, 4, 20])
     }
     edges = [(graph, *ends, weight) for graph, weights in graphs.items() for ends, weight in weights.items()]

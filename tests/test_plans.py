@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from skyledger.plans.bronze import read_deliveries, without_markers
 from skyledger.plans.cleaning import clean_flights, rejected_records
 from skyledger.plans.gold import raw_route_stats, route_stats
 from skyledger.plans.sifting import sift, sift_compact
@@ -17,7 +18,7 @@ from skyledger.reports.rankings import worst_routes_by_cancellation, worst_route
 from skyledger.schema import REQUIRED_COLUMNS, ROUTE_GROUP
 from skyledger.sources.dataset import read_table
 from skyledger.sources.scratch import materialize
-from tests.builders import flight, flights_frame
+from tests.builders import flight, flights_frame, record, write_delivery
 
 # The JVM never compiles a longer method, and interprets it for every row instead.
 LONGEST_COMPILED_METHOD = 8000
@@ -47,6 +48,10 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def longest_method(rows: DataFrame) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -64,8 +69,15 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 def test_records_are_read_once_by_compiled_code(records, job):
     result = job(records)
     assert plan_of(result).count("FileScan") == 1 and "Python" not in plan_of(result)
-    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
-    assert max(map(int, method_sizes)) <= LONGEST_COMPILED_METHOD
+    assert longest_method(result) <= LONGEST_COMPILED_METHOD
+
+
+def test_files_are_parsed_by_compiled_code(warehouse, tmp_path):
+    write_delivery(tmp_path / "inbox" / "flights.csv", [record()])
+    by_position, _ = read_deliveries(warehouse, str(tmp_path / "inbox"))
+    by_name, _ = read_deliveries(warehouse, str(tmp_path / "inbox"), by_name=True)
+    jobs = [by_position, by_name, without_markers(by_position), sift_compact(by_position), raw_route_stats(by_position)]
+    assert [size for size in map(longest_method, jobs) if size > LONGEST_COMPILED_METHOD] == []
 
 
 def test_each_layer_shuffles_once_and_aggregates_before_it(records, stored_flights):

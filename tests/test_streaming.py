@@ -95,7 +95,8 @@ def test_a_late_report_bridges_two_bursts(warehouse, deliver):
 
     deliver([change(1, hour=1, cancelled=1), change(2, hour=5, cancelled=1)], feed.stream_cancellation_bursts)
     assert bursts() == [(1, 1, 1), (5, 1, 1)]
-    deliver([change(3, hour=3, cancelled=1, origin="CCC"), change(4, hour=7.001, cancelled=1)], feed.stream_cancellation_bursts)
+    bridge, just_beyond = change(3, hour=3, cancelled=1, origin="CCC"), change(4, hour=7.001, cancelled=1)
+    deliver([bridge, just_beyond], feed.stream_cancellation_bursts)
     assert bursts() == [(1, 3, 2), (pytest.approx(7.001, abs=1e-3), 1, 1)]
 
 

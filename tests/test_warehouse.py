@@ -8,7 +8,7 @@ import pytest
 from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from skyledger.sources.updates import append_batch, upsert
 from tests.builders import rows_of
-from tests.faults import FAULT, failing
+from tests.faults import FAULT, failing, failing_once
 
 TABLE = "silver.numbers"
 
@@ -21,6 +21,11 @@ def test_a_failed_write_leaves_the_old_table_and_no_debris(spark, warehouse, tmp
     assert len(list(tmp_path.glob("warehouse/*/numbers/version-*"))) == 1
 
 
+def test_a_retried_task_doubles_neither_rows_nor_their_count(spark, warehouse):
+    assert warehouse.replace(TABLE, failing_once(spark.range(50_000, numPartitions=2))) == 50_000
+    assert warehouse.read(TABLE).count() == 50_000
+
+
 def test_a_running_reader_keeps_the_version_it_started_with(spark, warehouse):
     warehouse.replace(TABLE, spark.range(3))
     reader = warehouse.read(TABLE)

@@ -7,20 +7,22 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import ANALYSES, Inputs
+from skyledger.estimates.sketches import load_service_sketches
 from skyledger.plans import incremental
 from skyledger.plans.bronze import BATCH_ROWS
+from skyledger.plans.changes import load_history
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.plans.monthly_gold import refresh_stale_routes
 from skyledger.plans.refresh import METHODS, RETRY_WAIT_SECONDS, Refresh, layer_sizes
-from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES, MONTH
+from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES, MONTH, SILVER
 from skyledger.schema import CHANGE_SCHEMA
 from skyledger.session import session_builder
 from skyledger.sources import database
 from skyledger.sources.scratch import scratch_scope
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import LoadRefused, Warehouse
 from skyledger.streaming import feed, layers, runtime
 
 # Each stream with its source and the jobs that read it.
@@ -48,8 +50,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:<33}{inspect.getdoc(analysis).splitlines()[0]}")
         return
     spark = spark or session_builder(f"skyledger {args.command}").enableHiveSupport().getOrCreate()
-    with scratch_scope():
-        args.run(spark, args)
+    try:
+        with scratch_scope():
+            args.run(spark, args)
+    except LoadRefused as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +77,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of changes into silver and bring gold up to date."""
     warehouse = _warehouse(spark, args)
-    flights = incremental.merge_changes(warehouse, spark.read.schema(CHANGE_SCHEMA).parquet(args.changes), args.number)
+    flights = incremental.merge_changes(warehouse, _changes(spark, args), args.number)
     groups = refresh_stale_routes(warehouse, args.min_flights)
     print(f"{flights} flights changed, {groups} route groups recomputed")
 
@@ -87,6 +92,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{groups} route groups recomputed")
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the history of every reported flight from the whole change feed."""
+    print(f"{load_history(_warehouse(spark, args), _changes(spark, args))} versions")
+
+
+def _sketch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild from silver the monthly sketches that approx_distinct_services reads."""
+    warehouse = _warehouse(spark, args)
+    print(f"{load_service_sketches(warehouse, warehouse.read(SILVER))} sketches")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a layer's table to a SQL database."""
     table = LAYER_TABLES[args.layer]
@@ -123,10 +139,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an analysis over a warehouse or a dataset folder."""
+    if args.table and not args.warehouse:
+        raise SystemExit("--table needs --warehouse")
     warehouse = _warehouse(spark, args) if args.warehouse else None
     settings = dict(_setting(ANALYSES[args.name], text) for text in args.settings)
     result = Inputs(spark, warehouse, args.data, args.deliveries).run(args.name, **settings)
-    if args.output:
+    if args.table:
+        print(f"{args.table}: {warehouse.replace(args.table, result)} rows")
+    elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
@@ -136,6 +156,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.schema_prefix)
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(CHANGE_SCHEMA).parquet(args.changes)
+
+
 def _database(args: argparse.Namespace) -> database.Database:
     properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
     if args.driver:
@@ -192,6 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     for options in (refresh, merge, backfill):
         options.add_argument("--min-flights", type=int, default=MIN_FLIGHTS, help="smallest route group in gold")
 
+    history = command("history", _history)
+    history.add_argument("--changes", required=True, help="Parquet folder or glob with all deliveries")
+
+    command("sketch", _sketch)
+
     publish = command("publish", _publish)
     publish.add_argument("layer", choices=LAYER_TABLES)
     publish.add_argument("--table", help="schema.table in the database; the layer's own name by default")
@@ -215,6 +244,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--data", help="dataset folder")
     report.add_argument("--deliveries", help="folder of CSV files, for the analyses of files")
     report.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
-    report.add_argument("--output", help="new folder for the whole result, as Parquet")
-    report.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    target = report.add_mutually_exclusive_group()
+    target.add_argument("--show", type=int, default=20, help="rows to print")
+    target.add_argument("--output", help="new folder for the whole result, as Parquet")
+    target.add_argument("--table", help="warehouse table to replace with the result, such as gold.worst_airlines")
     return parser

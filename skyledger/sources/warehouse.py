@@ -178,6 +178,8 @@ class Warehouse:
         if not self.exists(staged.table):
             self.publish(staged)
             return
+        if self.partition_column(staged.table) != staged.partition_by:
+            raise ValueError(f"{staged.table} is not stored by {staged.partition_by}; another kind of job keeps it")
         name, emptied = self.catalog_name(staged.table), set(replacing) - set(staged.partitions)
         self._add_partitions(name, staged)
         for value, folder in staged.partitions.items():
@@ -212,13 +214,21 @@ class Warehouse:
         self._add_partitions(name, staged)
 
     def _redefine(self, name: str, staged: Staged) -> None:
-        """Swap in a table with other columns or partitions. Dropping an external table keeps its files."""
+        """Swap in a table with other columns or partitions. Dropping an external table keeps its files.
+
+        The catalog cannot do this in one step, so the name is missing for the moment between two renames.
+        """
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, and redefining it would delete its data")
-        successor = f"{name}_{uuid.uuid4().hex}"
+        successor, predecessor = (f"{name}_{role}_{uuid.uuid4().hex}" for role in ("new", "old"))
         self._create(successor, staged)
-        self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {predecessor}")
+        try:
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {predecessor} RENAME TO {name}")
+            raise
+        self.spark.sql(f"DROP TABLE {predecessor}")
 
     def _add_partitions(self, name: str, staged: Staged) -> None:
         clauses = [f"{_partition(staged, value)} LOCATION {_literal(at)}" for value, at in staged.partitions.items()]

@@ -49,6 +49,15 @@ def test_each_file_lands_once(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(tables.MALFORMED_RECORDS)) == [("b.csv", "short", 1)]
 
 
+def test_silver_can_follow_the_bronze_stream(spark, warehouse, tmp_path):
+    landed = f"{warehouse.root}/{warehouse.schema_prefix}bronze/flights/version-*"
+    for number in (1, 2):
+        write_delivery(tmp_path / "inbox" / f"{number}.csv", [record(), record(fl_number=number)])
+        layers.stream_bronze(warehouse, watch_csv_files(spark, str(tmp_path / "inbox"))).awaitTermination()
+        layers.stream_silver(warehouse, watch_records(spark, landed)).awaitTermination()
+    assert rows_of(warehouse.read(tables.SILVER), "batch_id", "fl_number") == [(0, 1), (1, 2)]
+
+
 def test_silver_ignores_repeats_from_before_a_restart(warehouse, deliver):
     jobs = layers.stream_silver, layers.stream_rejects
     deliver([record(), record(), record(fl_number=None), record(dest=None)], *jobs)

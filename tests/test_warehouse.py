@@ -41,6 +41,21 @@ def test_columns_and_partitioning_can_change_between_versions(spark, warehouse):
     assert (warehouse.partition_column(TABLE), rows_of(warehouse.read(TABLE))) == (None, [("y", 0)])
 
 
+def test_a_failed_swap_gives_the_old_table_its_name_back(spark, warehouse, monkeypatch):
+    warehouse.replace(TABLE, spark.range(2))
+    sql = spark.sql
+
+    def without_last_rename(statement: str):
+        if "_new_" in statement and "RENAME" in statement:
+            raise RuntimeError(FAULT)
+        return sql(statement)
+
+    monkeypatch.setattr(spark, "sql", without_last_rename)
+    with pytest.raises(RuntimeError, match=FAULT):
+        warehouse.replace(TABLE, spark.range(1).selectExpr("'x' AS text"))
+    assert rows_of(warehouse.read(TABLE)) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize(("ids", "kept", "apart"), [((0, 3), [0], [1, 2]), ((1, 2), [], [1]), ((0, 0), [], [])])
 def test_rows_set_aside_are_no_part_of_the_table(spark, warehouse, ids, kept, apart):
     staged = warehouse.stage(TABLE, spark.range(*ids).selectExpr("id", "nullif(id, 0) AS other"), aside="other")
@@ -89,6 +104,12 @@ def test_a_repeated_batch_replaces_its_own_rows(spark, warehouse):
     assert rows_of(warehouse.read(TABLE), "batch_id", "id") == [(0, 0), (0, 1), (1, 0)]
 
 
+def test_a_batch_is_not_added_to_a_table_that_was_loaded_whole(spark, warehouse):
+    warehouse.replace(TABLE, spark.range(2))
+    with pytest.raises(ValueError, match="not stored by batch_id"):
+        append_batch(warehouse, TABLE, spark.range(5), 0)
+
+
 def test_a_scope_removes_its_own_copies_and_no_others(spark):
     def folder_of(copy) -> Path:
         return Path(copy.inputFiles()[0].removeprefix("file://")).parent

@@ -9,6 +9,7 @@ from skyledger.operators.sampling import bootstrap_mean_interval, stratified_sam
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.reports.routes import RELIABLE_FLIGHTS
 from skyledger.schema import FLIGHT_COLUMNS, ROUTE_GROUP
+from skyledger.sources.scratch import materialize
 
 
 def stratified_flight_sample(flights: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -27,15 +28,17 @@ def bootstrap_route_intervals(
     Delays are far too skewed for a normal approximation at this size, so the interval is found by
     resampling. Routes are counted first, and only those below `RELIABLE_FLIGHTS` gather their delays.
     """
-    timed = flights.where(F.isnotnull("arr_delay")).select(*ROUTE_GROUP, "arr_delay")
-    small = timed.groupBy(*ROUTE_GROUP).count().where(F.col("count").between(MIN_FLIGHTS, RELIABLE_FLIGHTS - 1))
+    copies = F.col("count")
+    delays = materialize(flights.where(F.isnotnull("arr_delay")).groupBy(*ROUTE_GROUP, "arr_delay").count())
+    sizes = delays.groupBy(*ROUTE_GROUP).agg(F.sum(copies).alias("flights"))
+    small = sizes.where(F.col("flights").between(MIN_FLIGHTS, RELIABLE_FLIGHTS - 1))
     return (
-        null_safe_join(timed, small, ROUTE_GROUP, "semi")
+        null_safe_join(delays, small, ROUTE_GROUP, "semi")
         .groupBy(*ROUTE_GROUP)
         .agg(
-            F.count("*").alias("flights"),
-            F.avg("arr_delay").alias("avg_arr_delay"),
-            F.collect_list("arr_delay").alias("delays"),
+            F.sum(copies).alias("flights"),
+            (F.sum(copies * F.col("arr_delay")) / F.sum(copies)).alias("avg_arr_delay"),
+            F.flatten(F.collect_list(F.array_repeat("arr_delay", copies.cast("int")))).alias("delays"),
         )
         .withColumn("bounds", bootstrap_mean_interval(F.col("delays"), confidence, resamples, seed))
         .withColumns({"interval_low": F.col("bounds.low"), "interval_high": F.col("bounds.high")})

@@ -8,12 +8,14 @@ def exact_sum(name: str) -> Column:
     """Aggregate: the decimal sum of a measure, null without values.
 
     Published averages are rounded, and a mean that lies exactly on a half must always round the
-    same way, which a floating-point sum cannot promise. Nearly all values are whole and are added
-    as integers; only the others pay for a conversion to decimal.
+    same way, which a floating-point sum cannot promise. A running decimal total is slow, so the whole
+    parts, the first seven decimals and the next eight are added as three integers.
     """
-    whole = f"sum(CASE WHEN {name} = rint({name}) THEN cast({name} AS bigint) END)"
-    fractional = f"sum(CASE WHEN {name} <> rint({name}) THEN cast({name} AS decimal(25, 15)) END)"
-    return F.expr(f"coalesce({whole} + {fractional}, {whole}, {fractional})")
+    whole = f"cast({name} AS bigint)"
+    fraction = f"cast({name} AS decimal(25, 15)) - {whole}"
+    decimals = f"CASE WHEN {name} = rint({name}) THEN 0 ELSE cast(({fraction}) * {10**15} AS bigint) END"
+    total = f"sum({whole}) + sum({decimals} div {10**8}) * 1e-7BD + sum({decimals} % {10**8}) * 1e-15BD"
+    return F.expr(f"cast({total} AS decimal(36, 15))")
 
 
 def rounded_ratio(total: Column, count: Column) -> Column:

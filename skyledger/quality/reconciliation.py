@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import null_safe_join
-from skyledger.plans.changes import gold_as_of
+from skyledger.plans.changes import latest_changes, usable_changes
 from skyledger.plans.cleaning import clean_flights, passes_checks, typed_columns
-from skyledger.plans.gold import MIN_FLIGHTS, raw_route_stats, route_stats
-from skyledger.schema import FLIGHT_COLUMNS, RAW_COLUMNS, ROUTE_GROUP
+from skyledger.plans.gold import MIN_FLIGHTS, added_up, raw_route_stats, route_stats, route_tallies, stats_from
+from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY, RAW_COLUMNS, ROUTE_GROUP
+from skyledger.sources.scratch import materialize
 
 _COMPARED = {
     "flights": "total_flights",
@@ -60,9 +61,18 @@ def gold_variant_diff(records: DataFrame, min_flights: int = MIN_FLIGHTS) -> Dat
 
 
 def gold_change_log(bulk: DataFrame, changes: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
-    """The route groups that the change feed brings into gold, takes out of it, or gives other figures."""
-    after = gold_as_of(bulk, changes, min_flights=min_flights)
-    return _differences(before=route_stats(bulk, min_flights), after=after)
+    """The route groups that the change feed brings into gold, takes out of it, or gives other figures.
+
+    The `bulk` flights are tallied once, apart for those that the feed replaces, and serve both states.
+    """
+    latest = materialize(latest_changes(usable_changes(changes)))
+    marked = null_safe_join(bulk, latest.select(*FLIGHT_KEY, F.lit(True).alias("replaced")), FLIGHT_KEY, "left")
+    before = materialize(route_tallies(marked, "replaced"))
+    untouched = before.where(F.isnull("replaced")).drop("replaced")
+    after = untouched.unionByName(route_tallies(latest.where(~F.col("withdrawn"))))
+    return _differences(
+        before=stats_from(added_up(before), min_flights), after=stats_from(added_up(after), min_flights)
+    )
 
 
 def _differences(**sides: DataFrame) -> DataFrame:

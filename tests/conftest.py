@@ -47,7 +47,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """A realistic dataset that is large enough to judge models on."""
+    """A realistic dataset that is large enough to measure models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -1,7 +1,8 @@
 """Splitting lines of delivered CSV files.
 
 Fields are separated by commas. A quoted field may hold commas and doubled quotes, and ends with
-its line if it is never closed. Backslashes and spaces are ordinary text.
+its line if it is never closed. A field with text after its closing quote is kept with its quotes,
+up to the next comma. Backslashes and spaces are ordinary text.
 """
 
 from collections.abc import Sequence

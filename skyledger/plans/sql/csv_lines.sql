@@ -5,8 +5,8 @@ WITH placed AS (
     FROM flight_csv_lines
 ), split AS (
     SELECT *, regexp_replace(line, '^\x{FEFF}', '') AS bare_line, trim(line, ' ') = '' AS blank, list_transform(
-        regexp_extract_all(',' || if(place = 1, bare_line, line), ',("(?:[^"]|"")*"?|[^,]*)', 1),
-        lambda field: if(starts_with(field, '"'),
+        regexp_extract_all(',' || if(place = 1, bare_line, line), ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
+        lambda field: if(regexp_full_match(field, '"(?:[^"]|"")*"?'),
                          replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'),
                          field)
     ) AS fields

@@ -46,6 +46,12 @@ def test_malformed_records_are_landed_and_quarantined(warehouse, inbox):
     assert rows_of(warehouse.read(MALFORMED_RECORDS)) == [("a b+c.csv", line) for line in sorted(malformed)]
 
 
+def test_stray_quotes_lose_no_text(warehouse, inbox):
+    write_lines(inbox / "flights.csv", [HEADER, '"closed, then"more,in"side'])
+    load_bronze(warehouse, str(inbox))
+    assert rows_of(warehouse.read(BRONZE), "fl_date", "airline") == [('"closed, then"more', 'in"side')]
+
+
 def test_a_file_is_judged_as_a_whole_however_it_is_split(spark, warehouse, inbox, tiny_splits):
     body = [HEADER if number % 10 == 0 else csv_line(record(fl_number=number).values()) for number in range(100)]
     write_lines(inbox / "good.csv", [HEADER, *body])

@@ -31,10 +31,16 @@ class Sequences:
     has_hot_keys: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Measure the keys of `rows` and slice the hot ones. `order` must be unique within a key."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_key_rows: int | None = None
+    ) -> "Sequences":
+        """Measure the keys of `rows` and slice the hot ones. `order` must be unique within a key.
+
+        Where there are fewer keys than tasks, a `hot_key_rows` of 0 slices them all.
+        """
         rows = materialize(rows)
-        hot_keys = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS)
+        limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+        hot_keys = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
         hot_rows = hot_keys.agg(F.sum("_rows")).first()[0]
         if not hot_rows:
             return cls(rows, tuple(keys), tuple(order), has_hot_keys=False)

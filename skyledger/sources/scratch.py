@@ -4,12 +4,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.folders import NewFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("made_in_scope", default=None)
+_folders_of_copies: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -30,10 +34,7 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    folder = NewFolder(spark, _scratch_root(spark), purpose)
-    if (folders := _made_in_scope.get()) is not None:
-        folders.append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,9 +43,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Spark also sees its true size, and
     broadcasts it in a later join only if it is small enough.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "step")
+    with _shuffle_cleanup(spark):
+        rows.write.parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders_of_copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again."""
+    for copy in copies:
+        _folders_of_copies.pop(copy).discard()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    folder = NewFolder(spark, _scratch_root(spark), purpose)
+    if (folders := _made_in_scope.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """A copy makes the shuffle files behind it useless, yet Spark would keep them until a garbage collection.
+
+    A session that has its own setting for this keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -20,9 +20,9 @@ from skyledger.llm.training import bounded_sample
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of span: `group` of the leftmost matches of `pattern`, if it has `min_chars` characters.
+    """A kind of span: the leftmost matches of `pattern` whose secret has at least `min_chars` characters.
 
-    The group must end where the match ends.
+    The secret is the pattern's `group`, which must end where the match ends.
     """
 
     kind: str
@@ -82,11 +82,12 @@ class RandomnessModel:
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.7) -> DataFrame:
-    """Per input row: `doc_id` and `spans`, an array of `kind`, `start` and `end`.
+    """Per input row: `doc_id` and `spans`, an array of `kind`, `start`, `end` and `secret_start`.
 
-    Offsets count code points from 0, and `end` is exclusive. Spans are ordered by start, then as in
-    `KNOWN_SHAPES`. Every match of a known shape is reported. The model adds, as `markov`, each token with a
-    log-likelihood ratio of at least `min_ratio` per character, unless such a match begins with that token.
+    Offsets count code points from 0, and `end` is exclusive. The span of an assignment begins with its keyword,
+    and `secret_start` is where its value does. Spans are ordered by start, then as in `KNOWN_SHAPES`. Every match
+    of a known shape is reported. The model adds, as `markov`, each token with a log-likelihood ratio of at least
+    `min_ratio` per character, unless the secret of such a match begins with that token.
 
     A null or empty text has no spans. Each row is scanned alone and whole, so null ids and repeated rows
     simply come through, and an empty table gives an empty result.
@@ -96,7 +97,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.7
     random = F.filter(tokens, lambda token: model.log_likelihood_ratio(token["value"]) >= min_ratio)
     spans = F.transform(
         let(F.sort_array(F.concat(*known, random)), _without_known_tokens),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
+        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "secret_start"))),
     )
     return docs.select("doc_id", text_or_empty().alias("text")).select("doc_id", spans.alias("spans"))
 
@@ -152,18 +153,18 @@ def _spans(rule: Rule, order: int) -> Column:
         gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all("text", pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(
-            values,
-            ends,
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"),
+        spans = F.transform(
+            F.arrays_zip(matches, values, ends).cast("array<struct<match: string, value: string, end: long>>"),
+            lambda found: F.struct(
+                (found["end"] - F.length(found["match"])).alias("start"),
                 F.lit(order).alias("order"),
-                end.alias("end"),
+                found["end"].alias("end"),
+                (found["end"] - F.length(found["value"])).alias("secret_start"),
                 F.lit(rule.kind).alias("kind"),
-                value.alias("value"),
+                found["value"].alias("value"),
             ),
         )
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_chars)
+        long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= rule.min_chars)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return let(F.regexp_extract_all("text", pattern, 0), located)
@@ -174,7 +175,7 @@ def _without_known_tokens(spans: Column) -> Column:
 
     def is_new(span: Column, index: Column) -> Column:
         before = F.array(*(F.get(spans, index - back) for back in range(1, len(KNOWN_SHAPES) + 1)))
-        same_start = F.filter(before, lambda known: known["start"] == span["start"])
+        same_start = F.filter(before, lambda known: known["secret_start"] == span["start"])
         covered = F.exists(same_start, lambda known: known["end"] >= span["end"])
         return (span["kind"] != RANDOM_LOOKING.kind) | ~covered
 

@@ -4,8 +4,12 @@ Equal fingerprints are merged first, so a group of copies costs one fingerprint.
 into tiles by the population counts of their four quarters. Two fingerprints differ in at least as many bits
 as those counts differ in sum, so only tiles whose counts lie within the radius are compared. That skips
 every tile pair that the count of all 64 bits would skip, and about 96 % of all pairs instead of 53 %.
+
+The rest still grows with the square of the corpus. So a large corpus is first cut into overlapping slices, such
+that any two near fingerprints share one, and tiles are compared within slices. That changes no result.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice, product, repeat
 
@@ -23,6 +27,7 @@ from skyledger.sources.scratch import materialize, release
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 50_000
 LINKS_AT_ONCE = 500_000
+SLICE_FINGERPRINTS = 500_000
 
 _QUARTERS = range(4)
 _COUNT_BASE = 64
@@ -57,7 +62,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, til
     rows = materialize(docs.select(row_key(), fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
     null_ids_last = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
     distinct = materialize(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min(null_ids_last).alias("first")))
-    tiles = materialize(_tiles(distinct, tile_size))
+    tiles = materialize(_tiles(_sliced(distinct, radius), tile_size))
     labelled = materialize(label_components(distinct, _links(tiles, radius)))
     firsts = materialize(labelled.groupBy("component").agg(F.min("first")["row_key"].alias("first_row")))
     groups = materialize(labelled.join(firsts, "component").select(F.col("node").alias("fingerprint"), "first_row"))
@@ -96,13 +101,31 @@ def _fingerprint_bytes(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(words) - width + 1, bitorder="little").tobytes()
 
 
-def _tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
-    """Arrays of about `tile_size` fingerprints at most. `counts` holds their four population counts as digits."""
-    counts = sum(
+def _sliced(distinct: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint once for each `slice` that it is in.
+
+    Near fingerprints agree in at least one of `radius` + 1 stretches of their bits, so each stretch deals them
+    into slices by its own bits. Until that saves more comparisons than it repeats, there is a single slice.
+    """
+    slices, stretches = math.ceil(distinct.count() / SLICE_FINGERPRINTS), radius + 1
+    if slices <= stretches:
+        return distinct.select("node", F.lit(0).alias("slice"))
+    masks = [sum(1 << bit for bit in range(first, 64, stretches)) for first in range(stretches)]
+    bits = [F.col("node").bitwiseAND(int(np.uint64(mask).astype(np.int64))) for mask in masks]
+    numbers = [stretch * slices + F.pmod(F.xxhash64(own), F.lit(slices)) for stretch, own in enumerate(bits)]
+    return distinct.select("node", F.explode(F.array(*numbers)).alias("slice"))
+
+
+def _tiles(sliced: DataFrame, tile_size: int) -> DataFrame:
+    """Arrays of about `tile_size` fingerprints at most. The digits of `counts` are their four population counts.
+
+    The number of the slice stands above those digits, out of reach of any radius.
+    """
+    counts = F.col("slice").cast("long") * _COUNT_BASE ** (len(_QUARTERS) + 1) + sum(
         F.bit_count(F.shiftrightunsigned("node", 16 * quarter).bitwiseAND(0xFFFF)) * _COUNT_BASE**quarter
         for quarter in _QUARTERS
     )
-    counted = distinct.select("node", counts.alias("counts"))
+    counted = sliced.select("node", counts.alias("counts"))
     sizes = materialize(counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
     return (
         counted.join(sizes, "counts")

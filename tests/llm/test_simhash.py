@@ -33,21 +33,23 @@ def groups_of(docs, **settings) -> list[tuple]:
     return [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 5])
-def test_tiles_lose_no_link(spark, monkeypatch, radius):
+@pytest.mark.parametrize(("radius", "slice_size"), [(0, 20), (3, 20), (3, 1000), (5, 20)])
+def test_slices_and_tiles_lose_no_link(spark, monkeypatch, radius, slice_size):
     draw, values = random.Random(radius), [0, 2**64 - 1, 2**63]
     for _ in range(600):
         flips = sum(1 << bit for bit in draw.sample(range(64), draw.randrange(8)))
         values.append(draw.choice(values) ^ flips if draw.random() < 0.9 else draw.getrandbits(64))
     monkeypatch.setattr(simhash, "fingerprint", lambda text, _: text.cast("long"))
     monkeypatch.setattr(simhash, "LINKS_AT_ONCE", 20)
+    monkeypatch.setattr(simhash, "SLICE_FINGERPRINTS", slice_size)
     docs = documents(spark, [(n, str(value - 2**64 * (value >> 63))) for n, value in enumerate(values)])
     expected = plain_groups(list(enumerate(values)), radius)
     assert counted(groups_of(docs, radius=radius, tile_size=2)) == counted(expected)
 
 
 def test_tiles_with_distant_population_counts_never_meet(spark):
-    tiles = simhash._tiles(spark.createDataFrame([(0,), (0b111,), (0b1111,), (0b11 << 16,)], "node long"), 10)
+    sliced = [(0, 0), (0b111, 0), (0b1111, 0), (0b11 << 16, 0), (0, 1)]
+    tiles = simhash._tiles(spark.createDataFrame(sliced, "node long, slice int"), 10)
     pairs = simhash._tile_pairs(tiles, 3).where("left != right").select("left.counts", "right.counts")
     assert counted(pairs) == counted([(0, 3), (3, 4), (0, 2 * 64)])
 

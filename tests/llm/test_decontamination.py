@@ -75,13 +75,14 @@ def test_a_loose_match_needs_the_answer(items_in):
 
 
 def test_odd_rows_come_through_clean(results):
-    odd = [(row.doc_id, row.contaminated, row.overlap) for row in results if row.doc_id is None or abs(row.doc_id) > 9000]
+    odd = [(n, contaminated, overlap) for n, contaminated, _, overlap in results if n is None or abs(n) > 9000]
     assert counted(odd) == counted((row[0], False, 0) for row in ODD_ROWS)
 
 
 def test_blocks_of_the_benchmark_give_the_same_matches(spark):
     matches = find_matches(documents(spark, ROWS[:20]), benchmark(spark), block_bytes=30_000)
-    assert counted(matches.select("row_key.doc_id", "item_id", "overlap")) == counted((1000 + n, n, 1) for n in range(20))
+    expected = counted((1000 + n, n, 1) for n in range(20))
+    assert counted(matches.select("row_key.doc_id", "item_id", "overlap")) == expected
 
 
 def test_empty_tables_drop_nothing(spark):

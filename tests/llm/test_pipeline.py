@@ -27,7 +27,7 @@ def folder(spark, tmp_path_factory) -> str:
     documents(spark, CLEAN + SPOILED + PLANTED, clashing=False).write.parquet(f"{path}/documents.parquet")
     labels = labels_frame(spark, [(row[0], int(row in CLEAN)) for row in CLEAN + SPOILED[:10]])
     labels.withColumnRenamed("label", "quality").write.parquet(f"{path}/labels.parquet")
-    spark.range(1).select(F.col("id").alias("item_id"), F.lit(ITEM).alias("text")).write.parquet(f"{path}/benchmark.parquet")
+    spark.range(1).toDF("item_id").withColumn("text", F.lit(ITEM)).write.parquet(f"{path}/benchmark.parquet")
     return path
 
 

@@ -93,11 +93,12 @@ def test_leaders_and_tiles_lose_no_link(spark):
     sets = {node: set(draw.sample(range(13), draw.randrange(7, 11))) for node in range(90)}
     buckets = {node: {node % 2, 2 + node % 5} for node in sets}
     members = spark.createDataFrame([(b, n) for n in sets for b in buckets[n]], "bucket long, node long")
-    shingles = spark.createDataFrame([(n, list(values)) for n, values in sets.items()], "node long, shingles array<long>")
+    shingles = spark.createDataFrame([(n, list(sets[n])) for n in sets], "node long, shingles array<long>")
     links = set(map(tuple, verified_links(members, shingles, 0.8, tile_size=8).collect()))
 
     def alike(left: int, right: int) -> bool:
-        return bool(buckets[left] & buckets[right]) and 5 * len(sets[left] & sets[right]) >= 4 * len(sets[left] | sets[right])
+        similar = 5 * len(sets[left] & sets[right]) >= 4 * len(sets[left] | sets[right])
+        return similar and bool(buckets[left] & buckets[right])
 
     expected = components(list(sets), alike)
     assert components(list(sets), lambda *pair: pair in links) == expected and 5 < len(set(expected.values())) < 80

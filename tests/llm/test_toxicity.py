@@ -64,7 +64,8 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     ranges = {"en": (0.1, 0.9), "de": (0.05, 0.2), None: (0.7, 0.95)}
     rows = [(lang, scores[label], label) for lang, scores in ranges.items() for label in (0, 1) for _ in range(5)]
     rows += [("fr", 0.1, 1), ("fr", 0.0, 0)]
-    scored = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, y int")
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    scored = spark.createDataFrame(numbered, "doc_id long, lang string, score double, y int")
     thresholds = language_thresholds(scored, scored.selectExpr("doc_id", "y AS label"))
     assert dict(thresholds.collect()) == {"en": 0.5, "de": 0.2, None: 0.71}
 
@@ -90,7 +91,8 @@ def test_the_query_is_right_on_labels_that_it_never_saw(spark, sample_dir, tmp_p
     assert np.mean([result[n].predicted == label for n, label in labels if result[n].held_out]) >= 0.92
 
     flipped = [{"doc_id": n, "toxic": label ^ result[n].held_out} for n, label in labels]
-    pq.write_table(pa.Table.from_pylist(flipped, pa.schema({"doc_id": "int64", "toxic": "int32"})), tmp_path / "labels.parquet")
+    schema = pa.schema({"doc_id": "int64", "toxic": "int32"})
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     bare = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     pq.write_table(bare.sort_by("text"), tmp_path / "documents.parquet")
     again = dict(queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score").collect())

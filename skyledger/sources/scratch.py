@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -43,10 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Spark also sees its true size, and
     broadcasts it in a later join only if it is small enough.
     """
-    spark = rows.sparkSession
+    return materialize_job(rows.sparkSession, lambda: rows)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `job`, and then remove every copy that the job made on its way."""
     folder = _new_folder(spark, "step")
-    with _shuffle_cleanup(spark):
-        rows.write.parquet(folder.path)
+    with scratch_scope():
+        rows = job()
+        with _shuffle_cleanup(spark):
+            rows.write.parquet(folder.path)
     copy = spark.read.schema(rows.schema).parquet(folder.path)
     _folders_of_copies[copy] = folder
     return copy

@@ -5,6 +5,8 @@ benchmark. All but the last return the columns they were given. Null ids, null o
 empty tables are treated as each operator's docstring says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from skyledger.llm.line_dedup import dedup_lines
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.queries import quality_ranking, stepped_weights
 from skyledger.llm.simhash import drop_near_duplicates
-from skyledger.sources.scratch import materialize, release
+from skyledger.sources.scratch import materialize_job, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply the `STAGES` to the folder's documents.
+
+    Each result is written as Parquet and read again. Only the last one stays in the scratch folder.
+    """
     docs, stored = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
         release(*stored)
         stored = [docs]
     return docs

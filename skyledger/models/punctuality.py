@@ -14,15 +14,12 @@ from skyledger.operators import quantiles
 from skyledger.schema import FLIGHT_KEY, ROUTE
 from skyledger.sources.scratch import materialize, scratch_folder
 
-# More time than this gained or lost in the air is a diversion or an error, and is capped for training.
-_MAX_EN_ROUTE_MINUTES = 60
-
 
 def train_late_arrival_model(flights: DataFrame) -> Scorecard:
     """Learn the chance of a late arrival from the schedule of flights whose arrival delay is known."""
     stages = [["airline", "month", "weekday", "hour"], ROUTE, ["service"]]
     timed = flights.where(F.isnotnull("arr_delay"))
-    return Scorecard.fit(timed, arrived_late(), stages, prior_flights=180, logistic=True)
+    return Scorecard.fit_chances(timed, arrived_late(), stages, prior_flights=[180, 180, 180])
 
 
 def late_arrival_model(flights: DataFrame, cutoff: date = CUTOFF, model_path: str | None = None) -> DataFrame:
@@ -35,29 +32,35 @@ def late_arrival_model(flights: DataFrame, cutoff: date = CUTOFF, model_path: st
     return scored.select(*FLIGHT_KEY, arrived_late().alias("is_late"), "late_probability")
 
 
-def cancellation_risk_model(flights: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """The risk of cancellation for each flight from `cutoff` on, learned from the ordinary months before it.
+def cancellation_risk_model(
+    flights: DataFrame, cutoff: date = CUTOFF, crisis_factor: float = 3, crisis_cancellations: int = 10
+) -> DataFrame:
+    """The risk of cancellation for each flight from `cutoff` on, learned from all flights before it.
 
-    Cancellations are rare and come in bunches, so a level needs many flights to move the risk.
+    Cancellations are rare and come in bunches, so a level needs many flights to move the risk. A shutdown
+    of air travel must not be learned as the normal weather of its season. So a first factor marks the months
+    with at least `crisis_cancellations`, and over `crisis_factor` times the rate of that month in the other
+    years. Later flights are scored for a month without a crisis.
     """
     earlier, later = _split(flights.where(F.col("cancelled").isin(0, 1)), cutoff, "cancelled")
-    ordinary = earlier.select("*", flight_month()).join(materialize(_crisis_months(earlier)), "flight_month", "anti")
-    model = Scorecard.fit(ordinary, was_cancelled(), [["airline", "month"], ROUTE], prior_flights=1500, logistic=True)
-    scored = model.predict(later, "cancel_probability")
+    crises = materialize(_crisis_months(earlier, crisis_factor, crisis_cancellations))
+    marked = earlier.select("*", flight_month()).join(crises, "flight_month", "left").fillna(False, "crisis")
+    stages = [["crisis"], ["airline", "month"], ROUTE]
+    model = Scorecard.fit_chances(marked, was_cancelled(), stages, prior_flights=[10, 1500, 1500])
+    scored = model.predict(later.withColumn("crisis", F.lit(False)), "cancel_probability")
     return scored.select(*FLIGHT_KEY, was_cancelled().alias("is_cancelled"), "cancel_probability")
 
 
 def arrival_delay_model(flights: DataFrame, cutoff: date = CUTOFF, coverage: float = 0.8) -> DataFrame:
     """Predict the arrival delay of each flight from `cutoff` on at the moment it leaves the gate.
 
-    The model learns the minutes gained or lost on the way. The quantiles of its errors on the
-    training flights centre the prediction on the median and give a range that holds `coverage`.
+    The model learns the median minutes gained or lost on the way. The quantiles of its errors on
+    the training flights centre the prediction and give a range that holds `coverage`.
     """
     timed = flights.dropna(subset=["dep_delay", "arr_delay"])
     earlier, later = _split(timed, cutoff, "dep_delay", "arr_delay", "crs_elapsed_time", "distance")
     lost = F.col("arr_delay") - F.col("dep_delay")
-    capped = F.rint(F.least(F.greatest(lost, F.lit(-_MAX_EN_ROUTE_MINUTES)), F.lit(_MAX_EN_ROUTE_MINUTES)))
-    model = Scorecard.fit(earlier, capped, [["airline", "slack"], ROUTE], prior_flights=50, logistic=False)
+    model = Scorecard.fit_medians(earlier, lost, [["airline", "slack"], ROUTE], prior_flights=50)
 
     fractions = {"predicted_delay": 0.5, "predicted_low": (1 - coverage) / 2, "predicted_high": (1 + coverage) / 2}
     error_in_tenths = F.rint((lost - F.col("expected_loss")) * 10) / 10
@@ -121,11 +124,8 @@ def _split(flights: DataFrame, cutoff: date, *columns: str) -> tuple[DataFrame,
     return narrow.where(F.col("fl_date") < cutoff), narrow.where(F.col("fl_date") >= cutoff)
 
 
-def _crisis_months(flights: DataFrame, factor: float = 3, min_cancelled: int = 10) -> DataFrame:
-    """Months with `factor` times the cancellation rate of the same month in the other years.
-
-    A shutdown of air travel would otherwise be learned as the normal weather of its season.
-    """
+def _crisis_months(flights: DataFrame, factor: float, min_cancelled: int) -> DataFrame:
+    """Months with `factor` times the cancellation rate of the same month in the other years."""
     count, cancelled = F.col("flights"), F.col("cancelled_flights")
     season = Window.partitionBy(F.month("flight_month"))
     usual_rate = F.try_divide(F.sum(cancelled).over(season) - cancelled + 1, F.sum(count).over(season) - count)
@@ -134,5 +134,5 @@ def _crisis_months(flights: DataFrame, factor: float = 3, min_cancelled: int = 1
         .agg(F.count("*").alias("flights"), F.count_if(was_cancelled()).alias("cancelled_flights"))
         .withColumn("usual_rate", usual_rate)
         .where((cancelled >= min_cancelled) & (cancelled / count > factor * F.col("usual_rate")))
-        .select("flight_month")
+        .select("flight_month", F.lit(True).alias("crisis"))
     )

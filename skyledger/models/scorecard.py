@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import quantiles
 from skyledger.operators.joins import null_safe_join
 from skyledger.sources.scratch import materialize
 
 # The factors that a scorecard can use. `slack` is the scheduled time, in steps of five minutes,
-# beyond what the distance takes at a cruising speed of eight miles a minute.
+# beyond what the distance takes at a cruising speed of eight miles a minute. `crisis` is a column that
+# the caller adds.
 FACTORS = {
     "airline": "airline_code",
     "origin": "origin",
@@ -27,6 +29,7 @@ FACTORS = {
     "weekday": "weekday(fl_date)",
     "hour": "crs_dep_time div 100",
     "slack": "floor((crs_elapsed_time - distance / 8) / 5)",
+    "crisis": "crisis",
 }
 
 _FIXED_POINT = 2**16
@@ -45,26 +48,39 @@ class Scorecard:
     points: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(
-        cls, flights: DataFrame, outcome: Column, stages: Sequence[Sequence[str]], prior_flights: int, logistic: bool
+    def fit_chances(
+        cls, flights: DataFrame, outcome: Column, stages: Sequence[Sequence[str]], prior_flights: Sequence[int]
     ) -> "Scorecard":
-        """Learn the mean of a boolean or integer `outcome`.
+        """Learn the chance of a boolean `outcome`.
 
         Each stage explains what the stages before it left over, so factors that overlap, like an
-        airline and its hub, belong in different stages. A level is judged as if it had
+        airline and its hub, belong in different stages. A level is judged as if it had its stage's
         `prior_flights` more flights that went just as expected, which keeps rare levels near 0.
         """
         levels = [_level(name) for stage in stages for name in stage]
         tallies = [F.count("*").alias("flights"), F.sum(outcome.cast("long")).alias("observed")]
         cells = materialize(flights.groupBy(*levels).agg(*tallies))
         count, observed = (total or 0 for total in cells.agg(F.sum("flights"), F.sum("observed")).first())
-        base = math.log((observed + 1) / (count - observed + 1)) if logistic else observed / max(count, 1)
 
-        model = cls(logistic, base, {})
-        for stage in stages if count else ():
-            learned = materialize(model._corrections(cells, stage, prior_flights))
-            points = {name: learned.where(F.col("factor") == name).drop("factor") for name in stage}
-            model = replace(model, points={**model.points, **points})
+        model = cls(True, math.log((observed + 1) / (count - observed + 1)), {})
+        for stage, prior in zip(stages, prior_flights, strict=True) if count else ():
+            model = model._extended(stage, model._odds_corrections(cells, stage, prior))
+        return model
+
+    @classmethod
+    def fit_medians(
+        cls, flights: DataFrame, amount: Column, stages: Sequence[Sequence[str]], prior_flights: int
+    ) -> "Scorecard":
+        """Like `fit_chances`, for the median of an `amount`. Every flight counts, yet no extreme one moves a level."""
+        levels = [_level(name) for stage in stages for name in stage]
+        cells = materialize(flights.groupBy(*levels, amount.alias("amount")).agg(F.count("*").alias("flights")))
+        model = cls(False, quantiles.overall(flights, amount, [0.5])[0] or 0.0, {})
+        for stage in stages:
+            stacked = model._with_prediction(cells).select(_stacked(stage), "flights", "amount", "_prediction")
+            errors = quantiles.histogram(stacked, ["factor", "level"], F.expr("amount - _prediction"), "flights")
+            trust = F.max("total") / (F.max("total") + prior_flights)
+            points = (quantiles.quantile(0.5) * trust).alias("points")
+            model = model._extended(stage, errors.groupBy("factor", "level").agg(points))
         return model
 
     def predict(self, flights: DataFrame, name: str) -> DataFrame:
@@ -91,6 +107,11 @@ class Scorecard:
         points = {name: reader.parquet(f"{path}/points/factor={name}") for name in summary.factors}
         return cls(summary.logistic, summary.base, points)
 
+    def _extended(self, factors: Sequence[str], learned: DataFrame) -> "Scorecard":
+        learned = materialize(learned)
+        points = {name: learned.where(F.col("factor") == name).drop("factor") for name in factors}
+        return replace(self, points={**self.points, **points})
+
     def _with_prediction(self, rows: DataFrame) -> DataFrame:
         score = F.lit(self.base)
         for name, table in self.points.items():
@@ -98,25 +119,27 @@ class Scorecard:
             score += F.coalesce(f"_{name}_points", F.lit(0))
         return rows.withColumn("_prediction", 1 / (1 + F.exp(-score)) if self.logistic else score)
 
-    def _corrections(self, cells: DataFrame, factors: Sequence[str], prior_flights: int) -> DataFrame:
+    def _odds_corrections(self, cells: DataFrame, factors: Sequence[str], prior_flights: int) -> DataFrame:
         """Per factor and level, the points that move the expected outcome to the observed one."""
-        levels = ", ".join(f"'{name}', _{name}" for name in factors)
+        in_cell = F.expr(f"cast(rint(flights * _prediction * {_FIXED_POINT}) AS bigint) AS expected")
         expected = F.sum("expected") / _FIXED_POINT / F.sum("flights")
         observed = (F.sum("observed") + prior_flights * expected) / (F.sum("flights") + prior_flights)
         return (
             self._with_prediction(cells)
-            .selectExpr(
-                f"stack({len(factors)}, {levels}) AS (factor, level)",
-                "flights",
-                "observed",
-                f"cast(rint(flights * _prediction * {_FIXED_POINT}) AS bigint) AS expected",
-            )
+            .select(_stacked(factors), "flights", "observed", in_cell)
             .groupBy("factor", "level")
-            .agg((self._as_score(observed) - self._as_score(expected)).alias("points"))
+            .agg((_log_odds(observed) - _log_odds(expected)).alias("points"))
         )
 
-    def _as_score(self, prediction: Column) -> Column:
-        return F.log(F.try_divide(prediction, 1 - prediction)) if self.logistic else prediction
+
+def _log_odds(chance: Column) -> Column:
+    return F.log(F.try_divide(chance, 1 - chance))
+
+
+def _stacked(factors: Sequence[str]) -> Column:
+    """Generator: a row's `factor` and `level` for each of `factors`."""
+    levels = ", ".join(f"'{name}', _{name}" for name in factors)
+    return F.expr(f"stack({len(factors)}, {levels}) AS (factor, level)")
 
 
 def _level(factor: str) -> Column:

@@ -108,6 +108,24 @@ def test_every_flight_gets_a_prediction(spark, name, history):
     assert all(value in CAUSES or np.isfinite(value) for value in row)
 
 
+def test_a_crisis_month_is_learned_from_but_not_taken_for_its_season(spark):
+    def april(year: int, code: str, cancelled: int) -> list[dict]:
+        usual = flight(fl_date=date(year, 4, 1), airline_code=code)
+        return [usual | {"fl_number": number, "cancelled": float(number < cancelled)} for number in range(5000)]
+
+    history = [*april(2019, "EX", 50), *april(2019, "WY", 50), *april(2020, "EX", 4000), *april(2020, "WY", 1000)]
+    later = [april(2023, code, 0)[0] for code in ("EX", "WY")]
+    scored = punctuality.cancellation_risk_model(flights_frame(spark, history + later))
+    risks = dict(rows_of(scored, "airline_code", "cancel_probability"))
+    assert risks["WY"] < risks["EX"] < 0.08
+
+
+def test_an_extreme_delay_neither_is_cut_nor_misleads(spark):
+    history = [flight(fl_number=n, arr_delay=90.0) for n in range(20)] + [flight(arr_delay=1e9)]
+    scored = punctuality.arrival_delay_model(flights_frame(spark, [*history, flight(fl_date=CUTOFF, dep_delay=5.0)]))
+    assert rows_of(scored, "predicted_delay") == [(95.0,)]
+
+
 def test_a_saved_scorecard_predicts_the_same(spark, awkward_dir, tmp_path):
     flights = read_clean_flights(spark, awkward_dir)
     model = punctuality.train_late_arrival_model(flights)

@@ -8,18 +8,31 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, release
 
+# MLlib holds a digest and a few numbers per level on one machine.
+MAX_LEVELS = 1_000_000
+# The most features for which MLlib solves the normal equations.
+NORMAL_SOLVER_LEVELS = 4096
+MAX_FITS = 6
 
-def additive_effects(rows: DataFrame, factors: Sequence[str], target: str, penalty: float) -> DataFrame:
+
+def additive_effects(
+    rows: DataFrame, factors: Sequence[str], target: str, penalty: float, tolerance: float = 1e-12
+) -> DataFrame:
     """Explain `target` as its overall mean plus one effect for the row's level of each text factor.
 
     The effects minimise the squared errors plus `penalty` times the squared effects. The result has
     one row per `factor` and `level`, with `rows`, their plain `mean`, `overall_mean` and `effect`.
 
     Rows with the same levels are merged into one weighted row, which leaves the solution unchanged.
-    The penalty enters as one more row per level, with that level alone and a target of 0. That is
-    exact, whereas MLlib's own penalty is rescaled by the spread of the target.
+    The penalty enters as one more row per level, with that level alone. That is exact, whereas MLlib's
+    own penalty is rescaled by the spread of the target.
+
+    The solver is the normal equations up to `NORMAL_SOLVER_LEVELS` levels, and L-BFGS above. Either way the
+    effects are held against the conditions for a minimum, and what is left is solved for again, until no
+    effect would move by more than `tolerance` times the largest of the levels' means. If that is not
+    reached, or there are over `MAX_LEVELS` levels, an error is raised.
     """
     cells = materialize(rows.groupBy(*factors).agg(F.count("*").alias("rows"), F.sum(target).alias("total")))
     overall_mean = cells.agg(F.try_divide(F.sum("total"), F.sum("rows"))).first()[0]
@@ -27,29 +40,50 @@ def additive_effects(rows: DataFrame, factors: Sequence[str], target: str, penal
         cells.unpivot(["rows", "total"], list(factors), "factor", "level")
         .groupBy("factor", "level")
         .agg(F.sum("rows").alias("rows"), (F.sum("total") / F.sum("rows")).alias("mean"))
-        .withColumn("overall_mean", F.lit(overall_mean).cast("double"))
+        .withColumns({"overall_mean": F.lit(overall_mean).cast("double"), "effect": F.lit(0.0)})
+        .withColumn("pull", F.col("rows") * (F.col("mean") - F.col("overall_mean")))
     )
-    if overall_mean is None:
-        return levels.withColumn("effect", F.lit(0.0))
+    count, largest_mean = levels.agg(F.count("*"), F.max(F.abs("mean"))).first()
+    if not count:
+        return levels.drop("pull")
+    if count > MAX_LEVELS:
+        raise ValueError(f"{count} levels are too many to fit; clean the factors first")
 
-    single_levels = levels.withColumns({name: F.when(F.col("factor") == name, F.col("level")) for name in factors})
-    encoder = _one_hot_encoder(factors).fit(single_levels)
-    observed = cells.select(
-        *factors, (F.col("total") / F.col("rows") - overall_mean).alias("label"), F.col("rows").alias("weight")
-    )
-    shrinkage = single_levels.select(*factors, F.lit(0.0).alias("label"), F.lit(float(penalty)).alias("weight"))
-    regression = LinearRegression(
-        weightCol="weight", predictionCol="effect", fitIntercept=False, tol=1e-15, maxIter=2000
-    )
-    model = regression.fit(encoder.transform(observed.unionByName(shrinkage)))
-    return model.transform(encoder.transform(single_levels)).select(*levels.columns, "effect")
+    def alone(some_levels: DataFrame) -> DataFrame:
+        return some_levels.withColumns({name: F.when(F.col("factor") == name, F.col("level")) for name in factors})
+
+    encoder = _one_hot_encoder(factors).fit(alone(levels))
+    solver = "normal" if count <= NORMAL_SOLVER_LEVELS else "l-bfgs"
+    regression = LinearRegression(solver=solver, weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=2000)
+    for _ in range(MAX_FITS):
+        observed = cells.select(*factors, F.lit(0.0).alias("label"), F.col("rows").alias("weight"))
+        pulls = alone(levels).select(*factors, F.col("pull") / penalty, F.lit(float(penalty)))
+        model = regression.fit(encoder.transform(observed.union(pulls)))
+        moved = model.transform(encoder.transform(alone(levels))).withColumn("effect", F.expr("effect + prediction"))
+        moved, earlier = materialize(moved.select(levels.columns)), levels
+        levels = materialize(_with_pull(moved, cells, factors, overall_mean, penalty))
+        release(moved, earlier)
+        if levels.where(F.abs("pull") / (F.col("rows") + penalty) > tolerance * max(largest_mean, 1)).isEmpty():
+            return levels.drop("pull")
+    raise ArithmeticError(f"the effects did not converge in {MAX_FITS} fits")
+
+
+def _with_pull(levels: DataFrame, cells: DataFrame, factors: Sequence[str], mean: float, penalty: float) -> DataFrame:
+    """Set each level's `pull`: the sum of its rows' errors less the penalty on its effect. At the minimum all are 0."""
+    errors = cells.withColumn("error", F.col("total") - F.col("rows") * mean)
+    for name in factors:
+        effects = levels.where(F.col("factor") == name).select(F.col("level").alias(name), "effect")
+        errors = errors.join(effects, name).withColumn("error", F.expr("error - rows * effect")).drop("effect")
+    sums = errors.unpivot("error", list(factors), "factor", "level").groupBy("factor", "level").sum("error")
+    pull = F.col("sum(error)") - penalty * F.col("effect")
+    return levels.join(sums, ["factor", "level"]).withColumn("pull", pull).select(levels.columns)
 
 
 def _one_hot_encoder(factors: Sequence[str]) -> Pipeline:
     """One feature per level. Null is indexed last and the encoder drops that slot, so it sets none."""
     labels, indexes, vectors = ([f"_{kind}_{name}" for name in factors] for kind in ("label", "index", "vector"))
-    # MLlib names each feature after its label, and refuses an empty name.
-    labelled = ", ".join(f"concat('=', {name}) AS {label}" for name, label in zip(factors, labels))
+    # MLlib collects the labels, so it gets digests of a fixed length in place of texts of any.
+    labelled = ", ".join(f"md5({name}) AS {label}" for name, label in zip(factors, labels))
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {labelled} FROM __THIS__"),

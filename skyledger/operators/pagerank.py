@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, release
 
 TASK_EDGES = 2_000_000
+STEPS_PER_COPY = 3
 
 
 def pagerank(
@@ -23,19 +24,28 @@ def pagerank(
     score to all nodes evenly.
 
     The graphs are counted first. One with at most `task_edges` edges is iterated inside a task,
-    which saves a shuffle per step; a larger one is iterated with joins.
+    which saves a shuffle per step; a larger one is iterated with joins. Both take the same steps,
+    and stop once the measured change proves the scores within `tolerance` of the fixed point in sum.
     """
-    # Every step shrinks the distance to the fixed point, which is at most 2, by the damping factor.
-    steps = math.ceil(math.log(tolerance / 2, damping))
     large = edges.groupBy("graph").count().where(F.col("count") > task_edges).select("graph")
     if large.isEmpty():
-        return _iterate_in_tasks(edges, damping, steps)
-    small_scores = _iterate_in_tasks(edges.join(large, "graph", "anti"), damping, steps)
-    large_scores = _iterate_with_joins(edges.join(large, "graph", "semi"), damping, steps)
+        return _iterate_in_tasks(edges, damping, tolerance)
+    small_scores = _iterate_in_tasks(edges.join(large, "graph", "anti"), damping, tolerance)
+    large_scores = _iterate_with_joins(edges.join(large, "graph", "semi"), damping, tolerance)
     return small_scores.unionByName(large_scores)
 
 
-def _iterate_in_tasks(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _most_steps(damping: float, tolerance: float) -> int:
+    """Every step shrinks the distance to the fixed point, which is at most 2, by the damping factor at least."""
+    return math.ceil(math.log(tolerance / 2, damping))
+
+
+def _is_settled(change: float, shrinkage: float, tolerance: float) -> bool:
+    """Each further change is at most `shrinkage` times the one before, so their sum is a geometric series."""
+    return change * shrinkage / (1 - shrinkage) <= tolerance
+
+
+def _iterate_in_tasks(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     def solve(graph: pa.Table) -> pa.Table:
         names = pc.unique(pa.chunked_array(graph["src"].chunks + graph["dst"].chunks))
         src, dst = (pc.index_in(graph[end], names).to_numpy() for end in ("src", "dst"))
@@ -43,16 +53,18 @@ def _iterate_in_tasks(edges: DataFrame, damping: float, steps: int) -> DataFrame
         outgoing = np.bincount(src, weight, size)
         share = weight / np.where(outgoing > 0, outgoing, 1)[src]
         score = np.full(size, 1 / size)
-        for _ in range(steps):
+        for _ in range(_most_steps(damping, tolerance)):
             inflow = damping * np.bincount(dst, score[src] * share, size)
-            score = inflow + (1 - inflow.sum()) / size
+            before, score = score, inflow + (1 - inflow.sum()) / size
+            if _is_settled(np.abs(score - before).sum(), damping, tolerance):
+                break
         return pa.table({"graph": pa.repeat(graph["graph"][0], size), "node": names, "score": score})
 
     types = dict(edges.dtypes)
     return edges.groupBy("graph").applyInArrow(solve, f"graph {types['graph']}, node {types['src']}, score double")
 
 
-def _iterate_with_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     node_keys = ["graph", "node"]
     links = edges.where(F.col("weight") > 0).withColumnRenamed("src", "node")
     outgoing = links.groupBy(*node_keys).agg(F.sum("weight").alias("outgoing"))
@@ -64,11 +76,23 @@ def _iterate_with_joins(edges: DataFrame, damping: float, steps: int) -> DataFra
         even_share = inflows.groupBy("graph").agg(((1 - F.sum("inflow")) / F.count("*")).alias("even_share"))
         return inflows.join(even_share, "graph").selectExpr(*node_keys, "inflow + even_share AS score")
 
-    scores = scores_from(no_inflow)
-    for _ in range(steps):
+    def stepped(scores: DataFrame) -> DataFrame:
         flows = links.join(scores, node_keys).select(
             "graph", F.col("dst").alias("node"), (damping * F.col("score") * F.col("share")).alias("inflow")
         )
-        inflows = flows.unionByName(no_inflow).groupBy(*node_keys).agg(F.sum("inflow").alias("inflow"))
-        scores = scores_from(materialize(inflows))
+        return scores_from(flows.unionByName(no_inflow).groupBy(*node_keys).agg(F.sum("inflow").alias("inflow")))
+
+    scores = materialize(scores_from(no_inflow))
+    for _ in range(0, _most_steps(damping, tolerance), STEPS_PER_COPY):
+        before = scores
+        for _ in range(STEPS_PER_COPY):
+            scores = stepped(scores)
+        scores = materialize(scores)
+        moves = scores.join(before.withColumnRenamed("score", "before"), node_keys)
+        per_graph = moves.groupBy("graph").agg(F.expr("sum(abs(score - before)) AS change"))
+        change = per_graph.agg(F.max("change")).first()[0]
+        release(before)
+        if _is_settled(change, damping**STEPS_PER_COPY, tolerance):
+            break
+    release(links, no_inflow)
     return scores

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, release
 
 
 def cheapest_paths(edges: DataFrame, change_cost: int = 0) -> DataFrame:
@@ -14,8 +14,9 @@ def cheapest_paths(edges: DataFrame, change_cost: int = 0) -> DataFrame:
     before improved, by one edge each, until none improves: path length is not limited.
     """
     onward = edges.selectExpr("src AS via", "dst", "cost AS edge_cost")
-    paths = edges.selectExpr("src", "dst", "cost", "1 AS legs", "true AS improved")
+    paths = materialize(edges.selectExpr("src", "dst", "cost", "1 AS legs", "true AS improved"))
     while not paths.where("improved").isEmpty():
+        before = paths
         extended = (
             paths.where("improved")
             .withColumnRenamed("dst", "via")
@@ -32,4 +33,5 @@ def cheapest_paths(edges: DataFrame, change_cost: int = 0) -> DataFrame:
             .agg(F.min(F.struct("cost", "legs", "improved")).alias("best"))
             .select("src", "dst", "best.*")
         )
+        release(before)
     return paths.drop("improved")

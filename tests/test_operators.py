@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.operators import quantiles
 from skyledger.operators.chains import trace_to_roots
 from skyledger.operators.components import label_components
+from skyledger.operators.effects import NORMAL_SOLVER_LEVELS, additive_effects
 from skyledger.operators.pagerank import pagerank
 from skyledger.operators.pair_counts import count_lesser_in_range
 from skyledger.operators.sequences import Sequences
 from skyledger.operators.shortest_paths import cheapest_paths
 from skyledger.operators.time_ranges import join_next
+from skyledger.sources.folders import NewFolder
 from tests import brute_force
 from tests.builders import rows_of
 from tests.comparison import grouped
@@ -25,6 +27,25 @@ def rng() -> random.Random:
     return random.Random(7)
 
 
+@pytest.fixture
+def copies(monkeypatch) -> Counter:
+    """How many scratch folders were `made`, how many are `left`, and the `most` that existed at once."""
+    counts = Counter()
+
+    class CountedFolder(NewFolder):
+        def __init__(self, *arguments: object) -> None:
+            super().__init__(*arguments)
+            counts.update(["made", "left"])
+            counts["most"] = max(counts["most"], counts["left"])
+
+        def discard(self) -> None:
+            super().discard()
+            counts["left"] -= 1
+
+    monkeypatch.setattr("skyledger.sources.scratch.NewFolder", CountedFolder)
+    return counts
+
+
 def skewed_key(rng: random.Random) -> str | None:
     return rng.choice(["hot"] * 12 + [None] * 6 + [f"rare {rng.randrange(9)}"])
 
@@ -104,7 +125,7 @@ def test_components_are_merged_across_chunks(spark, rng):
     assert dict(rows_of(labels, "node", "component")) == brute_force.components(range(300), edges)
 
 
-def test_pagerank_is_the_same_in_a_task_and_with_joins(spark, rng):
+def test_pagerank_is_the_same_in_a_task_and_with_joins(spark, rng, copies):
     graphs = {
         graph: {
             (f"n{rng.randrange(size)}", f"n{rng.randrange(size)}"): float(rng.randrange(3)) for _ in range(2 * size)
@@ -113,20 +134,31 @@ def test_pagerank_is_the_same_in_a_task_and_with_joins(spark, rng):
     }
     edges = [(graph, *ends, weight) for graph, weights in graphs.items() for ends, weight in weights.items()]
     frame = spark.createDataFrame(edges, "graph int, src string, dst string, weight double")
-    scores = pagerank(frame, damping=0.3, tolerance=1e-6, task_edges=10)
+    scores = pagerank(frame, task_edges=10)
     expected = {
         (graph, node): score
         for graph, weights in graphs.items()
-        for node, score in brute_force.pagerank(weights, damping=0.3).items()
+        for node, score in brute_force.pagerank(weights, damping=0.85).items()
     }
-    assert {(row.graph, row.node): row.score for row in scores.collect()} == pytest.approx(expected, abs=1e-6)
+    assert {(row.graph, row.node): row.score for row in scores.collect()} == pytest.approx(expected, abs=1e-12)
+    assert copies["most"] <= 4 and copies["made"] < 30
+
+
+def test_effects_converge_beyond_the_size_of_the_exact_solver(spark, rng):
+    size = NORMAL_SOLVER_LEVELS + 100
+    rows = [(f"a{row % size}", f"b{rng.randrange(6)}", rng.gauss(row % 7, 30)) for row in range(3 * size)]
+    result = additive_effects(spark.createDataFrame(rows, "a string, b string, y double"), ["a", "b"], "y", penalty=100)
+    effects, mean, errors = dict(rows_of(result, "level", "effect")), np.mean([y for *_, y in rows]), Counter()
+    for a, b, y in rows:
+        errors.update(dict.fromkeys([a, b], y - mean - effects[a] - effects[b]))
+    assert effects == pytest.approx({level: error / 100 for level, error in errors.items()}, abs=1e-8)
 
 
-def test_cheapest_paths_may_be_long_and_prefer_fewer_legs(spark):
+def test_cheapest_paths_may_be_long_and_prefer_fewer_legs(spark, copies):
     costs = {**{(node, node + 1): 1 for node in range(9)}, (0, 2): 3, (0, 9): 99, (9, 4): 2}
     edges = spark.createDataFrame([(*ends, cost) for ends, cost in costs.items()], "src int, dst int, cost long")
     paths = {(row.src, row.dst): (row.cost, row.legs) for row in cheapest_paths(edges, change_cost=1).collect()}
-    assert paths[0, 9] == (17, 8)
+    assert paths[0, 9] == (17, 8) and copies["most"] == 2
     assert paths == brute_force.cheapest_paths(costs, change_cost=1)
 
 

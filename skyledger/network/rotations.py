@@ -5,9 +5,10 @@ took over its aircraft. Each arrival feeds at most one departure, and each depar
 one arrival.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import main_cause, was_cancelled, was_diverted
@@ -27,32 +28,63 @@ def aircraft_rotation_inference(
     `rotation_id` is shared by the flights of one aircraft until it rests for more than
     `max_turn_minutes`, and `leg_no` counts them. `link_basis` says how the inbound flight was found:
     by a common `flight_number`, which is strong evidence, or else as the airline's latest arrival
-    that left time for a `turnaround`.
+    that left time for a `turnaround`. Either way it had landed before this flight left.
 
     A flight with `late_aircraft_minutes` is traced back over the legs that reported the same, to
     the `source_` flight whose own delay started it. `source_cause` is that flight's main cause, or
     `unrecorded`; it is `untraced` if the trail ends at a flight whose inbound one is not known.
     """
     legs = materialize(_timed_legs(flights, airports))
-    turn_fits = F.col("turn_minutes").between(min_turn_minutes, max_turn_minutes)
-    arrivals = legs.where(~F.col("diverted"))
+    found: list[DataFrame] = []
+    for rule in _rules(min_turn_minutes, max_turn_minutes):
+        arrivals, departures = legs.where(~F.col("diverted") & rule.arrivals), legs.where(rule.departures)
+        if found:
+            taken = reduce(DataFrame.union, found)
+            arrivals = arrivals.join(taken.selectExpr("parent AS node"), "node", "anti")
+            departures = departures.join(taken, "node", "anti")
+        found.append(materialize(_match(arrivals, departures, rule)))
+    return _describe(legs, reduce(DataFrame.union, found))
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """One way to match `arrivals` and `departures` that agree in `keys`.
+
+    An aircraft is `ready` at one minute and `needed` at another, and a match stands if it `fits`.
+    """
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("fl_number"))
+    basis: str
+    keys: tuple[str, ...]
+    arrivals: Column
+    departures: Column
+    ready: str
+    needed: str
+    fits: Column
 
-    by_number = materialize(
-        _match(numbered(arrivals), numbered(legs), ["airline_code", "fl_number"], "scheduled", 0)
-        .where(F.col("turn_minutes") <= max_turn_minutes)
-        .withColumn("link_basis", F.lit("flight_number"))
-    )
-    free_arrivals = arrivals.join(by_number.selectExpr("parent AS node"), "node", "anti")
-    by_turnaround = (
-        _match(free_arrivals, legs.join(by_number, "node", "anti"), ["airline_code"], "actual", min_turn_minutes)
-        .where(turn_fits & (F.col("inbound_late") | ~F.col("inherits")))
-        .withColumn("link_basis", F.lit("turnaround"))
-    )
-    links = materialize(by_number.unionByName(by_turnaround))
-    return _describe(legs, links)
+
+def _rules(min_turn: int, max_turn: int) -> list[_Rule]:
+    """The rules from the strongest evidence down. Each works on the flights that those before it left over.
+
+    A flight that reports a late aircraft takes only a late arrival. The last rule asks for the turnaround by the
+    timetable and by the clock at once, so an arrival that is unfit for a departure no longer hides one that fits.
+    """
+    numbered, inherits = F.isnotnull("fl_number"), F.col("late_aircraft_minutes") > 0
+    late, any_arrival = F.expr("actual_arrival > scheduled_arrival"), F.lit(True)
+    turn = F.col("turn_minutes")
+
+    def turnaround(arrivals: Column, departures: Column, landed: str, needed: str) -> _Rule:
+        ready = f"{landed} + {min_turn}"
+        return _Rule("turnaround", (), arrivals, departures, ready, needed, turn.between(min_turn, max_turn))
+
+    by_timetable = ("scheduled_arrival", "scheduled_departure")
+    by_clock = ("actual_arrival", "actual_departure")
+    by_both = ("greatest(scheduled_arrival, actual_arrival)", "least(scheduled_departure, actual_departure)")
+    return [
+        _Rule("flight_number", ("fl_number",), numbered, numbered, *by_timetable, turn <= max_turn),
+        turnaround(late, inherits, *by_clock),
+        turnaround(any_arrival, ~inherits, *by_clock),
+        turnaround(any_arrival, ~inherits, *by_both),
+    ]
 
 
 def _timed_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -75,31 +107,34 @@ def _timed_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def _match(arrivals: DataFrame, departures: DataFrame, keys: Sequence[str], clock: str, min_turn: int) -> DataFrame:
+def _match(arrivals: DataFrame, departures: DataFrame, rule: _Rule) -> DataFrame:
     """Give each departure (`node`) the latest arrival (`parent`) at its airport that is ready and still free.
 
     Aircraft on the ground form a stack. Its height is a running sum over the movements, and a
     departure takes the aircraft that last brought the stack to the height it leaves from. Both
     steps are window calculations, so no arrival is ever compared with more than one departure.
     """
+    keys = ["airline_code", *rule.keys]
     stand = [*keys, "airport_code"]
     order = ["minute", "departs", "node"]
     landing = arrivals.selectExpr(
         *keys,
         "dest AS airport_code",
-        f"{clock}_arrival + {min_turn} AS minute",
+        f"{rule.ready} AS minute",
         "false AS departs",
         "node",
         "scheduled_arrival AS scheduled",
+        "actual_arrival AS actual",
         "actual_arrival > scheduled_arrival AS late",
     )
     leaving = departures.selectExpr(
         *keys,
         "origin AS airport_code",
-        f"{clock}_departure AS minute",
+        f"{rule.needed} AS minute",
         "true AS departs",
         "node",
         "scheduled_departure AS scheduled",
+        "actual_departure AS actual",
         "late_aircraft_minutes > 0 AS late",
     )
     departs = F.col("departs")
@@ -110,15 +145,17 @@ def _match(arrivals: DataFrame, departures: DataFrame, keys: Sequence[str], cloc
     )
     return (
         Sequences.of(stacked, [*stand, "height"], order)
-        .with_previous("inbound", ["departs", "node", "scheduled", "late"])
-        .rows.where(departs & ~F.col("inbound.departs"))
+        .with_previous("inbound", ["departs", "node", "scheduled", "actual", "late"])
+        .rows.where(departs & ~F.col("inbound.departs") & (F.col("inbound.actual") < F.col("actual")))
         .selectExpr(
             "node",
             "inbound.node AS parent",
             "scheduled - inbound.scheduled AS turn_minutes",
             "inbound.late AS inbound_late",
             "late AS inherits",
+            f"'{rule.basis}' AS link_basis",
         )
+        .where(rule.fits)
     )
 
 
@@ -144,7 +181,7 @@ def _describe(legs: DataFrame, links: DataFrame) -> DataFrame:
         .join(traced("delay").join(sources, "delay_root"), "node", "left")
         .select(
             *FLIGHT_KEY,
-            F.timestamp_seconds(F.col("scheduled_departure") * 60).alias("scheduled_departure"),
+            *[F.timestamp_seconds(F.col(name) * 60).alias(name) for name in INSTANTS],
             F.hex(F.coalesce("rotation_root", "node")).alias("rotation_id"),
             (F.coalesce("rotation_steps", F.lit(0)) + 1).cast("int").alias("leg_no"),
             "link_basis",

@@ -1,8 +1,11 @@
 """Chaining flights into aircraft rotations and tracing inherited delay."""
 
+from pyspark.sql import functions as F
+
 from skyledger.definitions import sql_definitions
 from skyledger.network import queries
 from skyledger.network.rotations import aircraft_rotation_inference
+from skyledger.network.timetable import INSTANTS
 from tests.builders import airports_frame, flight, flights_frame, rows_of
 from tests.comparison import grouped, run_sql
 
@@ -55,8 +58,21 @@ def test_an_aircraft_is_used_once_and_only_if_it_got_there(spark):
     assert rows_of(result.where("origin = 'C'"), "fl_number", "turn_minutes") == [(None, 120), (7, None)]
 
 
+def test_a_flight_number_does_not_link_an_aircraft_that_is_still_in_the_air(spark):
+    result = infer(spark, [leg(1, "AC", 800, 200), leg(1, "CD", 1000), leg(2, "DC", 830)])
+    assert rows_of(result.where("origin = 'C'"), "link_basis", "turn_minutes") == [("turnaround", 30)]
+
+
+def test_an_unfit_arrival_does_not_use_up_a_departure(spark):
+    too_tight, inheriting = leg(2, "AC", 930, -20), leg(6, "DA", 1100, 30, delay_due_late_aircraft=30.0)
+    legs = [leg(1, "AC", 800), too_tight, leg(3, "CA", 1045), leg(4, "AD", 800, 50), leg(5, "AD", 900), inheriting]
+    result = infer(spark, legs).where("link_basis = 'turnaround'")
+    assert rows_of(result, "fl_number", "turn_minutes") == [(3, 105), (6, 120)]
+
+
 def test_rotations_are_flyable(spark, data_dir):
-    result = queries.aircraft_rotation_inference(spark, data_dir).drop("scheduled_departure").collect()
+    seconds = {name: F.unix_seconds(name) for name in INSTANTS}
+    result = queries.aircraft_rotation_inference(spark, data_dir).withColumns(seconds).collect()
     flown = f"""SELECT 1 FROM ({sql_definitions()["timed_flights"]})
         WHERE scheduled_departure IS NOT NULL AND crs_elapsed_time >= 1
           AND airline_code IS NOT NULL AND cancelled IS DISTINCT FROM 1"""
@@ -66,6 +82,6 @@ def test_rotations_are_flyable(spark, data_dir):
         assert [row.leg_no for row in legs] == list(range(1, len(legs) + 1))
         for inbound, outbound in zip(legs, legs[1:]):
             assert (inbound.airline_code, inbound.dest) == (outbound.airline_code, outbound.origin)
-            assert 0 <= outbound.turn_minutes <= 240
+            assert 0 <= outbound.turn_minutes <= 240 and inbound.actual_arrival < outbound.actual_departure
             if outbound.source_legs_back:
                 assert legs[outbound.leg_no - 1 - outbound.source_legs_back].origin == outbound.source_origin

@@ -9,7 +9,8 @@ def exact_sum(name: str) -> Column:
 
     Published averages are rounded, and a mean that lies exactly on a half must always round the
     same way, which a floating-point sum cannot promise. A running decimal total is slow, so the whole
-    parts, the first seven decimals and the next eight are added as three integers.
+    parts, the first seven decimals and the next eight are added as three integers. The sum is
+    therefore exact to 15 decimals: each value is rounded to that many first.
     """
     whole = f"cast({name} AS bigint)"
     fraction = f"cast({name} AS decimal(25, 15)) - {whole}"

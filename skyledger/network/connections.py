@@ -39,21 +39,26 @@ def through_flight_knock_on(flights: DataFrame) -> DataFrame:
         .withColumn("inbound_delay", F.last("landed", ignorenulls=True).over(earlier)[0])
         .where(F.isnotnull("inbound_delay") & (F.col("legs") > 0))
     )
+    amounts = [F.sum(name).alias(name) for name in ("legs", "late_legs", "outbound_minutes")]
+    per_delay = materialize(paired.groupBy(*_HUB, "inbound_delay").agg(*amounts))
 
     inbound, legs, outbound_minutes = F.col("inbound_delay"), F.col("legs"), F.col("outbound_minutes")
-    pairs, sum_x, sum_y = F.sum(legs), F.sum(legs * inbound), F.sum(outbound_minutes)
-    slope = F.try_divide(
-        pairs * F.sum(inbound * outbound_minutes) - sum_x * sum_y,
-        pairs * F.sum(legs * inbound * inbound) - sum_x * sum_x,
-    )
+    pairs = F.sum(legs)
+    means = {"avg_inbound_delay": F.sum(legs * inbound) / pairs, "avg_outbound_delay": F.sum(outbound_minutes) / pairs}
+    centres = per_delay.groupBy(*_HUB).agg(*(mean.alias(name) for name, mean in means.items()))
+    # Both delays are measured from their means: differences of raw sums of squares would cancel.
+    x, y = inbound - F.col("avg_inbound_delay"), outbound_minutes - legs * F.col("avg_outbound_delay")
     late = inbound >= LATE_MINUTES
-    return paired.groupBy(*_HUB).agg(
-        pairs.alias("pairs"),
-        F.sum(F.when(late, legs).otherwise(0)).alias("late_inbound"),
-        F.sum(F.when(late, F.col("late_legs")).otherwise(0)).alias("passed_on"),
-        (sum_x / pairs).alias("avg_inbound_delay"),
-        (sum_y / pairs).alias("avg_outbound_delay"),
-        F.when(F.min(inbound) < F.max(inbound), slope).alias("slope"),
+    return (
+        per_delay.join(centres, _HUB)
+        .groupBy(*_HUB)
+        .agg(
+            pairs.alias("pairs"),
+            F.sum(F.when(late, legs).otherwise(0)).alias("late_inbound"),
+            F.sum(F.when(late, F.col("late_legs")).otherwise(0)).alias("passed_on"),
+            *(F.first(name).alias(name) for name in means),
+            F.when(F.min(inbound) < F.max(inbound), F.try_divide(F.sum(x * y), F.sum(legs * x * x))).alias("slope"),
+        )
     )
 
 

@@ -33,14 +33,19 @@ def change_order() -> Column:
 
 
 def latest_changes(usable: DataFrame) -> DataFrame:
-    """The last change of each flight, batch or stream. An aggregate, so a busy flight shrinks before the shuffle."""
+    """The last change of each flight. An aggregate, so a busy flight shrinks before the shuffle."""
     details = F.struct(*[name for name in usable.columns if name not in FLIGHT_KEY])
     latest = usable.groupBy(*FLIGHT_KEY).agg(F.max_by(details, change_order()).alias("latest"))
     return latest.select(*FLIGHT_KEY, "latest.*")
 
 
 def flights_as_of(bulk: DataFrame, changes: DataFrame, day: date | None = None) -> DataFrame:
-    """The clean flights of the `bulk` load with the changes received by the end of the UTC `day`, all by default."""
+    """The clean flights of the `bulk` load with the changes received by the end of the UTC `day`, all by default.
+
+    The bulk load does not say when its records came, so a day before its end is refused.
+    """
+    if day and (end := _end_of_bulk_load(bulk, changes)) and day < end:
+        raise ValueError(f"nothing is known of {day}: the bulk load holds flights up to {end}")
     known = changes.where(utc_date("received_at") <= day) if day else changes
     latest = materialize(latest_changes(usable_changes(known)))
     untouched = null_safe_join(bulk, latest.select(*FLIGHT_KEY), FLIGHT_KEY, "anti")
@@ -87,3 +92,9 @@ def version_history(changes: DataFrame) -> DataFrame:
 def load_history(warehouse: Warehouse, changes: DataFrame) -> int:
     """Replace `silver.flight_history` with the `version_history` of the feed; return its row count."""
     return warehouse.replace(FLIGHT_HISTORY, version_history(changes))
+
+
+def _end_of_bulk_load(bulk: DataFrame, changes: DataFrame) -> date | None:
+    """The last flight date. One after the feed began is a mistake in a record, so then the feed's first day."""
+    ends = bulk.agg(F.max("fl_date").alias("day")).union(changes.agg(F.min(utc_date("received_at"))))
+    return ends.agg(F.min("day")).first()[0]

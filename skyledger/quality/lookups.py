@@ -9,6 +9,7 @@ from skyledger.functions.outcomes import was_cancelled
 from skyledger.functions.text import tidy_code
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.schema import AIRLINE_ROUTE, ROUTE, ROUTE_GROUP
+from skyledger.sources.scratch import materialize
 
 # Each checked field with the columns that hold its code and its name.
 _NAMED_CODES = {
@@ -73,26 +74,37 @@ def conformed_route_stats(
 def name_history(flights: DataFrame, min_mentions: int = 3) -> DataFrame:
     """The names that each airline and airport code went by, one row per period, as a dimension table.
 
-    A month goes to the name that most of its flights use, provided they are at least `min_mentions`.
-    A stray spelling therefore opens no period, and only adds to `other_mentions`.
+    A period opens in a month in which a new name leads with at least `min_mentions`, so a stray spelling opens
+    none. Every other month belongs to the period before it, or to the first; a code without any such month goes
+    by its commonest name. Each mention of a name counts, in `mentions` if it is the period's and else in
+    `other_mentions`.
     """
     code = ["kind", "code"]
-    mentions, name = F.col("mentions"), F.col("seen_name")
+    mentions, seen_name = F.col("mentions"), F.col("seen_name")
     kind = F.when(F.col("field") == "airline", "airline").otherwise("airport")
-    months = (
+    seen = materialize(
         flights.select(flight_month(), _mentions())
         .dropna(subset=["code", "seen_name"])
-        .groupBy(kind.alias("kind"), "code", "flight_month", name)
+        .groupBy(kind.alias("kind"), "code", "flight_month", seen_name)
         .agg(F.count("*").alias("mentions"))
-        .groupBy(*code, "flight_month")
-        .agg(
-            F.min_by(name, F.struct(-mentions, name)).alias("name"),
-            F.max(mentions).alias("mentions"),
-            (F.sum(mentions) - F.max(mentions)).alias("other_mentions"),
-        )
-        .where(mentions >= min_mentions)
     )
+    leader = F.min_by(seen_name, F.struct(-mentions, seen_name))
+    overall = seen.groupBy(*code, seen_name).agg(F.sum(mentions).alias("mentions"))
     by_month = Window.partitionBy(*code).orderBy("flight_month")
+    all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    established = [F.last("leader", ignorenulls=True).over(by_month), F.first("leader", True).over(all_months)]
+    named_months = (
+        seen.groupBy(*code, "flight_month")
+        .agg(F.when(F.max(mentions) >= min_mentions, leader).alias("leader"))
+        .join(overall.groupBy(*code).agg(leader.alias("commonest")), code)
+        .select(*code, "flight_month", F.coalesce(*established, "commonest").alias("name"))
+    )
+    own = F.sum(F.when(seen_name == F.col("name"), mentions).otherwise(0))
+    months = (
+        seen.join(named_months, [*code, "flight_month"])
+        .groupBy(*code, "flight_month", "name")
+        .agg(own.alias("mentions"), (F.sum(mentions) - own).alias("other_mentions"))
+    )
     return (
         months.withColumn("renamed", ~F.lag("name").over(by_month).eqNullSafe(F.col("name")))
         .withColumn("version_no", F.count_if("renamed").over(by_month).cast("int"))

@@ -4,13 +4,29 @@ WITH flights AS (
     SELECT 'airline' AS kind, airline_code AS code, airline AS name, flight_month FROM flights
     UNION ALL SELECT 'airport', origin, origin_city, flight_month FROM flights
     UNION ALL SELECT 'airport', dest, dest_city, flight_month FROM flights
-), months AS (
-    SELECT kind, code, name, flight_month, count(*) AS mentions, sum(count(*)) OVER month - count(*) AS others
+), seen AS (
+    SELECT kind, code, name, flight_month, count(*) AS mentions
     FROM mentioned
     WHERE code IS NOT NULL AND name IS NOT NULL
-    GROUP BY kind, code, name, flight_month
-    WINDOW month AS (PARTITION BY kind, code, flight_month)
-    QUALIFY row_number() OVER (month ORDER BY count(*) DESC, name) = 1 AND count(*) >= 3
+    GROUP BY ALL
+), leaders AS (
+    FROM seen
+    QUALIFY row_number() OVER (PARTITION BY kind, code, flight_month ORDER BY mentions DESC, name) = 1 AND mentions >= 3
+), named AS (
+    SELECT *, coalesce(
+        (SELECT arg_max(name, flight_month) FROM leaders
+         WHERE kind = s.kind AND code = s.code AND flight_month <= s.flight_month),
+        (SELECT arg_min(name, flight_month) FROM leaders WHERE kind = s.kind AND code = s.code),
+        (SELECT name FROM seen WHERE kind = s.kind AND code = s.code
+         GROUP BY name ORDER BY sum(mentions) DESC, name LIMIT 1)
+    ) AS period_name
+    FROM seen s
+), months AS (
+    SELECT kind, code, period_name AS name, flight_month,
+           sum(if(named.name = period_name, mentions, 0)) AS mentions,
+           sum(if(named.name = period_name, 0, mentions)) AS others
+    FROM named
+    GROUP BY kind, code, period_name, flight_month
 ), periods AS (
     SELECT kind, code, name, min(flight_month) AS first_month, max(flight_month) AS last_month,
            sum(mentions)::BIGINT AS mentions, sum(others)::BIGINT AS other_mentions

@@ -53,20 +53,20 @@ def resolved_flights(flights: DataFrame) -> DataFrame:
     That is the version with the fewest `broken_rules`, then the most complete one, then the least
     by its values, so that reruns agree. A row without an airline code or a flight number cannot be
     told from other flights on its route, and always stays.
+
+    Few flights have several versions. Their keys are found first, and only their rows are sorted.
     """
     details = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
-    broken = sum(rule.eqNullSafe(True).cast("int") for rule in broken_rules().values())
+    broken = sum(rule.eqNullSafe(True).cast("int") for rule in broken_rules().values()).alias("broken_rules")
     gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in details))
-    anonymous = F.when(F.isnull("airline_code") | F.isnull("fl_number"), F.struct(*details))
-    return (
-        flights.groupBy(*FLIGHT_KEY, anonymous)
-        .agg(
-            F.min(F.struct(broken.alias("broken_rules"), gaps, *details)).alias("best"),
-            F.count("*").alias("versions"),
-        )
-        .select(
-            *[name if name in FLIGHT_KEY else f"best.{name}" for name in FLIGHT_COLUMNS],
-            "versions",
-            "best.broken_rules",
-        )
+    key_hash = F.when(F.isnotnull("airline_code") & F.isnotnull("fl_number"), F.xxhash64(*FLIGHT_KEY))
+    keyed = materialize(flights.select(*FLIGHT_COLUMNS, key_hash.alias("key_hash")))
+    repeated = materialize(keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
+    resolved = (
+        keyed.join(repeated, "key_hash", "semi")
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.min(F.struct(broken, gaps, *details)).alias("best"), F.count("*").alias("versions"))
+        .select(*FLIGHT_KEY, *[f"best.{name}" for name in details], "versions", "best.broken_rules")
     )
+    single = keyed.join(repeated, "key_hash", "anti")
+    return single.select(*FLIGHT_COLUMNS, F.lit(1).cast("long").alias("versions"), broken).unionByName(resolved)

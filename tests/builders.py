@@ -48,6 +48,11 @@ def flight(**fields: object) -> dict:
     return {**dict.fromkeys(FLIGHT_TYPES), **_ORDINARY_FLIGHT, **fields}
 
 
+def delayed(*minutes: float | None, **fields: object) -> list[dict]:
+    """One `flight` for each arrival delay."""
+    return [flight(arr_delay=delay, **fields) for delay in minutes]
+
+
 def record(**fields: object) -> dict:
     """Like `flight`, as a bronze record of text."""
     values = {**dict.fromkeys(RAW_COLUMNS), **_ORDINARY_FLIGHT, **fields}

@@ -1,7 +1,7 @@
-"""Holding a Spark result against the SQL that states it."""
+"""Holding a Spark result against the SQL that states it, or against rows worked out by hand."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from functools import cache
 from types import SimpleNamespace
@@ -42,6 +42,16 @@ def grouped(rows: Iterable, key: Callable) -> dict[Hashable, list]:
     return dict(groups)
 
 
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows in any order, with floating-point values compared to nine decimals."""
+
+    def rounded(rows: Iterable[tuple]) -> Counter:
+        return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
+
+    actual = rounded(result.collect())
+    assert actual == rounded(expected), f"got {list(actual.elements())}"
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, types and rows in any order; floating-point values may differ in their last digits."""
     actual, expected = _comparable(result.toArrow()), _comparable(run_sql(sql, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.estimates import samples, sketches
 from skyledger.models import causes, punctuality, route_types
 from skyledger.network import connections, graphs, rotations, timetable
-from skyledger.plans import changes, cleaning, gold, repairs, tables
+from skyledger.plans import appends, changes, cleaning, gold, repairs, tables
 from skyledger.quality import (
     continuity,
     duplicates,
@@ -126,7 +126,7 @@ class Inputs:
     def flights(self) -> DataFrame:
         """The clean flights, without the bookkeeping columns that a stored table may have."""
         if self.warehouse:
-            return self.warehouse.read(tables.SILVER).drop("change_id", "flight_month", "batch_id")
+            return self.warehouse.read(tables.SILVER).drop("change_id", tables.MONTH, appends.LOAD_NO, appends.PART)
         return self.bulk()
 
     def bulk(self) -> DataFrame:

@@ -8,16 +8,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.catalog import ANALYSES, Inputs
 from skyledger.estimates.sketches import load_service_sketches
-from skyledger.plans import incremental
+from skyledger.plans import appends, incremental
 from skyledger.plans.bronze import BATCH_ROWS
 from skyledger.plans.changes import load_history
 from skyledger.plans.gold import MIN_FLIGHTS
 from skyledger.plans.monthly_gold import refresh_stale_routes
+from skyledger.plans.recall import recall_files
 from skyledger.plans.refresh import METHODS, RETRY_WAIT_SECONDS, Refresh, layer_sizes
-from skyledger.plans.tables import ALL_TABLES, LAYER_TABLES, MONTH, SILVER
+from skyledger.plans.tables import ALL_TABLES, BACKFILL_REJECTS, LAYER_TABLES, MONTH, SILVER
 from skyledger.schema import CHANGE_SCHEMA
 from skyledger.session import session_builder
 from skyledger.sources import database
@@ -25,15 +27,16 @@ from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import LoadRefused, Warehouse
 from skyledger.streaming import feed, layers, runtime
 
-# Each stream with its source and the jobs that read it.
+# Each stream with its source and the job that reads it.
 STREAMS = {
-    "bronze": (runtime.watch_csv_files, [layers.stream_bronze]),
-    "silver": (runtime.watch_records, [layers.stream_silver, layers.stream_rejects]),
-    "gold": (runtime.watch_records, [layers.stream_gold]),
-    "airline-days": (runtime.watch_changes, [feed.stream_airline_days]),
-    "airport-windows": (runtime.watch_changes, [feed.stream_airport_windows]),
-    "cancellation-bursts": (runtime.watch_changes, [feed.stream_cancellation_bursts]),
-    "feed-health": (runtime.watch_changes, [feed.stream_feed_health]),
+    "all": (runtime.watch_csv_files, layers.stream_all_layers),
+    "bronze": (runtime.watch_csv_files, layers.stream_bronze),
+    "silver": (runtime.watch_records, layers.stream_silver),
+    "gold": (runtime.watch_records, layers.stream_gold),
+    "airline-days": (runtime.watch_changes, feed.stream_airline_days),
+    "airport-windows": (runtime.watch_changes, feed.stream_airport_windows),
+    "cancellation-bursts": (runtime.watch_changes, feed.stream_cancellation_bursts),
+    "feed-health": (runtime.watch_changes, feed.stream_feed_health),
 }
 
 # The JDBC properties that are taken from the environment, to keep them out of process lists and logs.
@@ -90,6 +93,20 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     for month, before, after in sorted(months.where("rewritten").select(MONTH, "rows_before", "rows_after").collect()):
         print(f"{month:%Y-%m}: from {before} to {after} rows")
     print(f"{groups} route groups recomputed")
+    if rejected := warehouse.read(BACKFILL_REJECTS).count():
+        print(f"{BACKFILL_REJECTS} holds {rejected} refused records")
+
+
+def _recall(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take delivered files back out of bronze, silver and gold."""
+    warehouse = _warehouse(spark, args)
+    flights = recall_files(warehouse, spark.range(1).select(F.explode(F.lit(args.files)).alias("file_name")))
+    print(f"{flights} flights recalled, {refresh_stale_routes(warehouse, args.min_flights)} route groups recomputed")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that a stream has left in silver."""
+    print(f"{len(appends.compact_silver(_warehouse(spark, args), args.rows_per_file))} months rewritten")
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,15 +143,12 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that appear in a folder."""
-    watch, jobs = STREAMS[args.job]
-    warehouse = _warehouse(spark, args)
-    running = [job(warehouse, watch(spark, args.source, args.files_per_batch), args.every) for job in jobs]
+    watch, job = STREAMS[args.job]
+    query = job(_warehouse(spark, args), watch(spark, args.source, args.files_per_batch), args.every)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +178,7 @@ def _database(args: argparse.Namespace) -> database.Database:
     properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
     if args.driver:
         properties["driver"] = args.driver
-    return database.Database(args.url, properties, max_connections=args.connections)
+    return database.Database(args.url, properties, max_connections=args.connections, in_place=args.in_place)
 
 
 def _setting(analysis: Callable, text: str) -> tuple[str, object]:
@@ -213,7 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last_month", type=_month, help="yyyy-mm, included")
     backfill.add_argument("--deliveries", required=True, help="folder of CSV files")
 
-    for options in (refresh, merge, backfill):
+    recall = command("recall", _recall)
+    recall.add_argument("files", nargs="+", help="the files' names, without their folder")
+
+    compact = command("compact", _compact)
+    compact.add_argument("--rows-per-file", type=int, default=appends.ROWS_PER_FILE, help="most rows in one file")
+
+    for options in (refresh, merge, backfill, recall):
         options.add_argument("--min-flights", type=int, default=MIN_FLIGHTS, help="smallest route group in gold")
 
     history = command("history", _history)
@@ -229,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--url", required=options is publish, help="JDBC URL of the database to publish to")
         options.add_argument("--driver", help="JDBC driver class, such as org.postgresql.Driver")
         options.add_argument("--connections", type=int, default=8, help="most connections open at once")
+        options.add_argument("--in-place", action="store_true", help="truncate and insert, without a staging table")
 
     command("status", _status)
     command("superseded", _superseded)

@@ -12,7 +12,7 @@ from skyledger.plans.bronze import read_deliveries
 from skyledger.plans.cleaning import has_required_fields
 from skyledger.plans.tables import GOLD, SILVER
 from skyledger.schema import ROUTE_GROUP
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Staged, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class GoldLoad:
 
 
 def route_tallies(flights: DataFrame, *also_by: str) -> DataFrame:
-    """Per route group, batch or stream, the exact counts, sums and dates from which its gold row follows."""
+    """Per route group, the exact counts, sums and dates from which its gold row follows."""
     return flights.groupBy(*ROUTE_GROUP, *also_by).agg(
         F.count("*").alias("total_flights"),
         *[exact_sum(name).alias(f"{name}_sum") for name in _SUMMED],
@@ -104,13 +104,13 @@ def load_gold(warehouse: Warehouse, min_flights: int = MIN_FLIGHTS) -> GoldLoad:
 def load_gold_from_files(warehouse: Warehouse, folder: str, min_flights: int = MIN_FLIGHTS) -> GoldLoad:
     """Replace gold with the `raw_route_stats` of the CSV files in `folder`."""
     records, files = read_deliveries(warehouse, folder)
-    load = store_gold(warehouse, raw_route_stats(records, min_flights))
-    warehouse.publish(files)
-    return load
+    return store_gold(warehouse, raw_route_stats(records, min_flights), files)
 
 
-def store_gold(warehouse: Warehouse, stats: DataFrame) -> GoldLoad:
-    """Replace gold with `stats`."""
-    load = GoldLoad(warehouse.replace(GOLD, stats))
+def store_gold(warehouse: Warehouse, stats: DataFrame, *along_with: Staged) -> GoldLoad:
+    """Replace gold with `stats`, and publish any other writes together with it."""
+    staged = warehouse.stage(GOLD, stats)
+    warehouse.publish(staged, *along_with)
+    load = GoldLoad(staged.row_count)
     logger.info("%s: %s", GOLD, load)
     return load

@@ -8,14 +8,17 @@ SILVER = "silver.flights"
 REJECTED_ROWS = "silver.rejected_rows"
 REPAIRED_ROWS = "silver.repaired_rows"
 CONVERSION_CHECK = "silver.conversion_check"
+BACKFILL_REJECTS = "silver.backfill_rejects"
 MERGED_CHANGES = "silver.merged_changes"
 UNUSABLE_CHANGES = "silver.unusable_changes"
 FLIGHT_HISTORY = "silver.flight_history"
 REPORTED_FLIGHTS = "silver.reported_flights"
-CANCELLATION_SLOTS = "silver.cancellation_slots"
+CANCELLATION_REPORTS = "silver.cancellation_reports"
+DAILY_BURSTS = "silver.daily_bursts"
 
 GOLD = "gold.airline_route_stats"
 ROUTE_MONTHS = "gold.route_months"
+ROUTE_TALLIES = "gold.route_tallies"
 STALE_ROUTE_MONTHS = "gold.stale_route_months"
 SERVICE_SKETCHES = "gold.service_sketches"
 AIRLINE_DAYS = "gold.airline_days"
@@ -31,8 +34,8 @@ LAYER_TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
 ALL_TABLES = (
     *(BRONZE, DELIVERED_FILES, MALFORMED_RECORDS),
-    *(SILVER, REJECTED_ROWS, REPAIRED_ROWS, CONVERSION_CHECK, MERGED_CHANGES, UNUSABLE_CHANGES),
-    *(FLIGHT_HISTORY, REPORTED_FLIGHTS, CANCELLATION_SLOTS),
-    *(GOLD, ROUTE_MONTHS, STALE_ROUTE_MONTHS, SERVICE_SKETCHES),
+    *(SILVER, REJECTED_ROWS, REPAIRED_ROWS, CONVERSION_CHECK, BACKFILL_REJECTS, MERGED_CHANGES, UNUSABLE_CHANGES),
+    *(FLIGHT_HISTORY, REPORTED_FLIGHTS, CANCELLATION_REPORTS, DAILY_BURSTS),
+    *(GOLD, ROUTE_MONTHS, ROUTE_TALLIES, STALE_ROUTE_MONTHS, SERVICE_SKETCHES),
     *(AIRLINE_DAYS, AIRPORT_DELAY_WINDOWS, CANCELLATION_BURSTS, FEED_HEALTH),
 )

@@ -54,6 +54,18 @@ def layer_reconciliation(records: DataFrame, min_flights: int = MIN_FLIGHTS) ->
     )
 
 
+def route_accounts(bronze: DataFrame, rejected: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per route group of bronze, what the stored tables hold of it. A lost or doubled batch shows here."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*ROUTE_GROUP).agg(F.count("*").alias(name))
+
+    accounts, figures = counted(bronze, "bronze_rows"), gold.select(*ROUTE_GROUP, *_COMPARED.values())
+    for more in (counted(rejected, "rejected_rows"), counted(silver, "silver_rows"), figures):
+        accounts = null_safe_join(accounts, more, ROUTE_GROUP, "left")
+    return accounts.fillna(0, ["rejected_rows", "silver_rows"])
+
+
 def gold_variant_diff(records: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """The route groups on which gold from silver and gold straight from the records disagree."""
     from_silver = route_stats(clean_flights(records), min_flights)

@@ -1,162 +1,214 @@
 """Delivered CSV files, read so that every file is judged by its own header.
 
-Spark's CSV source can only ignore headers or fail the whole job on a wrong one. Here the files are
-read as lines instead: one pass finds each file's header, a second parses the records of the files
-that were accepted. Large files are split across tasks in both, and the same code serves a folder
-and a micro-batch of a stream.
+Spark's CSV source can only ignore headers or fail the whole job on a wrong one. Here the files are listed,
+and the executors fetch just the first line of each. The accepted files are then scanned once, as lines, and
+parsed where they are read: no line is shuffled or joined, and a refused file is not read any further. Large
+files are split across tasks, and the same code serves a folder and a micro-batch of a stream.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.functions import csv_text
 from skyledger.functions.csv_text import MALFORMED
 from skyledger.schema import RAW_COLUMNS, REQUIRED_COLUMNS
-from skyledger.sources.scratch import materialize
+from skyledger.sources.folders import resolve
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_MAX_PARTITIONS = "spark.sql.files.maxPartitionNum"
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of the files in `folder`: `file_path`, `split_start` (a byte offset) and `line_text`."""
-    return (
-        reader.option("lineSep", "\n")
-        .text(folder)
-        .selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text")
-    )
+# `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
+_ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in `folder` with `file_name` and a `line_no` that sorts them."""
-    return read_lines(spark.read, folder).select(
-        _file_name(),
-        F.struct("split_start", F.monotonically_increasing_id().alias("row")).alias("line_no"),
-        "line_text",
-    )
+@dataclass(frozen=True)
+class DeliveredFile:
+    """A file as a listing shows it. Spark reads no `hidden` file: uploads in progress go by such names."""
+
+    uri: str
+    size: int
+    hidden: bool = False
+
+    @property
+    def name(self) -> str:
+        """The file's name without its folder."""
+        return _plain_path(self.uri).rpartition("/")[2]
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The verdict on each of some `files`, and the `records` of those that are accepted.
+
+    A verdict gives the file's `header`, how that departs from the declared one, and if the file is not
+    `accepted`, the `refusal`: `hidden`, `empty` or `header`. A record has its `file_name`, the declared text
+    columns, and in `MALFORMED` its line if that has too few or too many fields.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
+def list_files(spark: SparkSession, folder: str) -> list[DeliveredFile]:
+    """Every file in or below `folder`, which may be a glob, including the empty and the hidden ones."""
+    file_system, pattern = resolve(spark, folder)
+
+    def walk(status: Any, hidden: bool) -> Iterator[DeliveredFile]:
+        path = status.getPath()
+        if status.isDirectory():
+            for child in file_system.listStatus(path):
+                yield from walk(child, hidden or _is_hidden(child.getPath().getName()))
+        else:
+            yield DeliveredFile(path.toUri().toString(), status.getLen(), hidden)
+
+    matches = file_system.globStatus(pattern)
+    if not matches:
+        raise FileNotFoundError(f"nothing matches {folder}")
+    return [file for top in matches for file in walk(top, top.isFile() and _is_hidden(top.getPath().getName()))]
+
+
+def open_files(spark: SparkSession, files: Sequence[DeliveredFile], by_name: bool = False) -> Delivery:
+    """Judge `files` by their headers.
+
+    A header is accepted if it is the declared one. With `by_name` it is enough that it holds the required
+    columns and no flight column twice, and it then says where the file's columns are.
+    """
+    reader = _LineReader(spark)
+    verdicts = _verdicts(spark, files, reader.first_lines(_readable(files)), by_name)
+    layouts = defaultdict(list)
+    for uri, size, names in verdicts.where("accepted").select("file_path", "file_bytes", "header_names").collect():
+        fields = (name if name in RAW_COLUMNS else f"unknown_{place}" for place, name in enumerate(names))
+        layouts[tuple(fields)].append(DeliveredFile(uri, size))
+    parts = [_records(reader.lines(alike), fields) for fields, alike in (layouts or {RAW_COLUMNS: []}).items()]
+    return Delivery(verdicts.coalesce(1), reduce(DataFrame.union, parts))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The `records_by_name` of the files in `folder`, to look at them without loading them."""
-    lines = read_lines(spark.read, folder)
-    return records_by_name(lines, materialize(check_headers(lines, by_name=True)))
+    """The records of the files in `folder`, matched by name, to look at them without loading them."""
+    return open_files(spark, list_files(spark, folder), by_name=True).records
 
 
-def check_headers(lines: DataFrame, by_name: bool = False) -> DataFrame:
-    """One row per file: its header, how that departs from the declared one, and whether it is `accepted`.
+def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files in `folder` with `file_name` and a `line_no` that sorts them."""
+    lines = _LineReader(spark).lines(_readable(list_files(spark, folder)))
+    return lines.select(_file_name(), F.struct("split_start", "row").alias("line_no"), "line_text")
+
 
-    A header is accepted if it is the declared one. With `by_name` it is enough that it holds the
-    required columns and no flight column twice.
+class _LineReader:
+    """Reads text files with one split of one file in each partition, so that a line knows its place.
+
+    Spark takes the size of splits from the session that defines a scan. The reader therefore defines its scans
+    in a session of its own, with the caller's settings otherwise, and hands them back to the caller's.
     """
-    names = F.col("header_names")
-    declared = _declared_names()
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._session = spark, spark.newSession()
+        for key, value in spark.conf.getAll.items() - self._session.conf.getAll.items():
+            self._session.conf.set(key, value)
+        self._session.conf.unset(_MAX_PARTITIONS)
+
+    def lines(self, files: Sequence[DeliveredFile]) -> DataFrame:
+        """`file_path`, `split_start` (a byte offset), the `row` within that split, and `line_text`."""
+        utils = self._spark._jvm.org.apache.spark.network.util.JavaUtils
+        most, least = (utils.byteStringAsBytes(self._spark.conf.get(key)) for key in (_SPLIT_BYTES, _OPEN_COST))
+        per_core = sum(file.size for file in files) // self._spark.sparkContext.defaultParallelism
+        return self._scan(files, min(most, max(least, per_core)))
+
+    def first_lines(self, files: Sequence[DeliveredFile]) -> dict[str, str]:
+        """The first line of each file that has one, by its path.
+
+        Each file is one partition. A limit makes every task stop after one line, and an observation below the
+        limit picks those lines up. Files that yield none are asked again until none of them does, so that a
+        file is never taken for empty on account of the plan that Spark chose.
+        """
+        found = {}
+        while pending := [file for file in files if _plain_path(file.uri) not in found]:
+            seen, first = Observation(), F.when(F.col("row") == 0, F.array("file_path", "line_text"))
+            lines = self._scan(pending, max(file.size for file in pending))
+            # Without a single row to limit, Spark would drop the observation from the plan.
+            lines = lines.unionByName(self._spark.range(1, numPartitions=1).select(), allowMissingColumns=True)
+            lines.observe(seen, F.collect_set(first).alias("lines")).limit(1).write.format("noop").mode("append").save()
+            if not seen.get["lines"]:
+                break
+            found |= {_plain_path(uri): line for uri, line in seen.get["lines"]}
+        return found
+
+    def _scan(self, files: Sequence[DeliveredFile], split_bytes: int) -> DataFrame:
+        no_lines = self._spark.sql("SELECT '' AS file_path, 0L AS split_start, 0L AS row, '' AS line_text LIMIT 0")
+        if not files:
+            return no_lines
+        for key in (_SPLIT_BYTES, _OPEN_COST):
+            self._session.conf.set(key, max(split_bytes, 1))
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in files]
+        lines = self._session.read.option("lineSep", "\n").text(literal_paths)
+        row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+        return no_lines.union(lines.select("_metadata.file_path", "_metadata.file_block_start", row, "value"))
+
+
+def _verdicts(spark: SparkSession, files: Sequence[DeliveredFile], headers: dict[str, str], by_name: bool) -> DataFrame:
+    listing = {
+        "file_name": pa.array([file.name for file in files], pa.string()),
+        "file_path": pa.array([file.uri for file in files], pa.string()),
+        "file_bytes": pa.array([file.size for file in files], pa.int64()),
+        "hidden": pa.array([file.hidden for file in files], pa.bool_()),
+        "line": pa.array([headers.get(_plain_path(file.uri)) for file in files], pa.string()),
+    }
+    header = csv_text.without_line_end(F.col("line"))
+    names, declared = csv_text.header_names(header), F.split(F.lit(",".join(RAW_COLUMNS)), ",")
     known = F.filter(names, lambda name: F.array_contains(declared, name))
     usable_by_name = (F.size(known) == F.size(F.array_distinct(known))) & (
         F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)) == 0
     )
-    return (
-        _first_lines(lines)
-        .withColumn("header_names", csv_text.header_names(F.col("header")))
-        .select(
-            _file_name(),
-            (usable_by_name if by_name else csv_text.is_declared_header(F.col("header"))).alias("accepted"),
-            F.array_except(names, declared).alias("unknown_columns"),
-            F.array_except(declared, names).alias("missing_columns"),
-            "*",
-        )
+    fits = usable_by_name if by_name else csv_text.is_declared_header(header)
+    refusal = F.when(F.col("hidden"), "hidden").when(header.isNull(), "empty").when(~fits, "header")
+    return spark.createDataFrame(pa.table(listing)).select(
+        "file_name",
+        refusal.isNull().alias("accepted"),
+        refusal.alias("refusal"),
+        F.array_except(names, declared).alias("unknown_columns"),
+        F.array_except(declared, names).alias("missing_columns"),
+        "file_path",
+        "file_bytes",
+        header.alias("header"),
+        names.alias("header_names"),
     )
 
 
-def records_by_position(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records of accepted files in the declared text schema, with their `file_name`.
-
-    The column `MALFORMED` holds the line of a record that has too few or too many fields.
-    """
+def _records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The non-blank lines after the first of each file, parsed as `fields`. A repeated header is a record."""
     line = F.col("line")
+    cells = [name if name in fields else f"cast(NULL AS string) AS {name}" for name in RAW_COLUMNS]
     return (
-        _record_lines(lines, headers, "file_name")
-        .select("*", csv_text.parse_fields(line, RAW_COLUMNS))
-        .withColumn(MALFORMED, F.when(F.isnotnull(MALFORMED), line))
-        .drop("line")
+        lines.where((F.col("split_start") > 0) | (F.col("row") > 0))
+        .select(_file_name(), csv_text.without_line_end(F.col("line_text")).alias("line"))
+        .where(~csv_text.is_blank(line))
+        .select("*", csv_text.parse_fields(line, fields))
+        .selectExpr("file_name", *cells, f"if({MALFORMED} IS NULL, NULL, line) AS {MALFORMED}")
     )
 
 
-def records_by_name(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Like `records_by_position`, but each file's own header says where its columns are.
-
-    One parser serves all layouts. The lines of narrower files get empty fields in front, so that a
-    sound record always has the width that the parser expects.
-    """
-    widest = headers.where("accepted").agg(F.max(F.size("header_names"))).first()[0] or 1
-    fields = [f"field_{place}" for place in range(widest)]
-    shortfall = widest - F.size("header_names")
+def _readable(files: Sequence[DeliveredFile]) -> list[DeliveredFile]:
+    return [file for file in files if file.size and not file.hidden]
 
-    def place_of(name: Column) -> Column:
-        position = F.array_position("header_names", name).cast("int")
-        return F.when(position > 0, shortfall + position - 1)
 
-    layouts = headers.withColumns(
-        {"padding": F.repeat(F.lit(","), shortfall), "places": F.transform(_declared_names(), place_of)}
-    )
-    line = F.col("line")
-    return (
-        _record_lines(lines, layouts, "file_name", "padding", "places")
-        .select("*", csv_text.parse_fields(F.concat("padding", line), fields))
-        .withColumn("fields", F.explode(F.array(F.array(*fields))))
-        .withColumn("cells", F.transform("places", lambda place: F.get("fields", place)))
-        .select(
-            "file_name",
-            *[F.expr(f"get(cells, {index}) AS {name}") for index, name in enumerate(RAW_COLUMNS)],
-            F.when(F.isnotnull(MALFORMED), line).alias(MALFORMED),
-        )
-    )
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.endswith("._COPYING_") or name.startswith("_") and "=" not in name
 
 
-def _declared_names() -> Column:
-    return F.split(F.lit(",".join(RAW_COLUMNS)), ",")
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
 
 
 def _file_name() -> Column:
     """The last part of `file_path`, which Spark gives as a URI."""
     escaped = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return F.url_decode(escaped).alias("file_name")
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line as `header`, and how often its first split repeats it.
-
-    A line that holds a zero and does not name the date column is a record, and could never be an
-    accepted header. Such lines collapse into one row per file before the shuffle, and a file that
-    begins with one has the empty header.
-    """
-    line = F.col("line_text")
-    names_date = line.contains("_") & line.rlike("(?i)fl_date")
-    candidate = F.when(names_date | ~line.contains("0"), csv_text.without_line_end(line))
-    return (
-        lines.where(F.col("split_start") == 0)
-        .select("file_path", candidate.alias("candidate"), F.monotonically_increasing_id().alias("row"))
-        .groupBy("file_path", "candidate")
-        .agg(F.min("row").alias("row"), F.count("candidate").alias("copies"))
-        .groupBy("file_path")
-        .agg(
-            F.coalesce(F.min_by("candidate", "row"), F.lit("")).alias("header"),
-            F.greatest(F.min_by("copies", "row") - 1, F.lit(0)).cast("int").alias("first_split_repeats"),
-        )
-    )
-
-
-def _record_lines(lines: DataFrame, headers: DataFrame, *carried: str) -> DataFrame:
-    """The non-blank lines after the header of each accepted file, with the header's `carried` columns.
-
-    A header that is repeated further down is a record. Within the first split it cannot be told
-    from the real one, so all copies are taken out there and the counted repeats are put back.
-    """
-    accepted = headers.where("accepted")
-    line = F.col("line")
-    is_header = (F.col("split_start") == 0) & (line == F.col("header"))
-    body = (
-        lines.withColumn("line", csv_text.without_line_end(F.col("line_text")))
-        .join(accepted, "file_path")
-        .where(~is_header & ~csv_text.is_blank(line))
-        .select(*carried, "line")
-    )
-    repeats = accepted.select(*carried, F.explode(F.array_repeat("header", "first_split_repeats")).alias("line"))
-    return body.unionByName(repeats)

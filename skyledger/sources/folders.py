@@ -19,9 +19,9 @@ class NewFolder:
         file_system.mkdirs(path)
         return f"{self.path}/{name}"
 
-    def discard(self) -> None:
-        """Remove the folder with whatever was written to it."""
-        file_system, path = resolve(self._spark, self.path)
+    def discard(self, subfolder: str = "") -> None:
+        """Remove the folder, or only a `subfolder` of it, with whatever was written there."""
+        file_system, path = resolve(self._spark, f"{self.path}/{subfolder}")
         file_system.delete(path, True)
 
 

@@ -1,4 +1,7 @@
-"""Changing part of a warehouse table. Doing any update a second time changes nothing."""
+"""Changing part of a warehouse table. Doing any update a second time changes nothing.
+
+The `stage_` functions only write. A job publishes all its writes together, so that it changes all tables or none.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -15,14 +18,19 @@ BATCH_ID = "batch_id"
 
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Add `rows` to `table` as the partition `batch_id`. A repeated batch replaces its own rows."""
-    publish_batch(warehouse, warehouse.stage(table, rows), batch_id)
+    warehouse.publish(as_batch(warehouse.stage(table, rows), batch_id))
 
 
-def publish_batch(warehouse: Warehouse, staged: Staged, batch_id: int) -> None:
-    """Like `append_batch`, for rows that are written already."""
+def as_batch(staged: Staged, batch_id: int) -> Staged:
+    """The written rows as the partition `batch_id` of their table, which it gets even if there are none."""
     schema = StructType([*staged.schema, StructField(BATCH_ID, LongType())])
-    partitions = {str(batch_id): staged.location}
-    warehouse.publish_partitions(replace(staged, schema=schema, partition_by=BATCH_ID, partitions=partitions))
+    partitions = {f"{BATCH_ID}={batch_id}": staged.location}
+    return replace(staged, schema=schema, partition_by=(BATCH_ID,), partitions=partitions).as_update()
+
+
+def published_batches(warehouse: Warehouse, table: str) -> set[int]:
+    """The batches that `table` shows. One that was written but never published is not among them."""
+    return {int(name.removeprefix(f"{BATCH_ID}=")) for name in warehouse.partitions(table)}
 
 
 def upsert(
@@ -33,30 +41,49 @@ def upsert(
     affected: DataFrame | None = None,
     partition_by: str | None = None,
 ) -> None:
-    """Replace all stored rows of the `affected` keys, by default those of `rows`, with `rows`.
+    """Publish a `stage_upsert` by itself."""
+    warehouse.publish(stage_upsert(warehouse, table, rows, keys, affected, partition_by))
+
+
+def stage_upsert(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    affected: DataFrame | None = None,
+    partition_by: str | None = None,
+) -> Staged:
+    """A write that replaces all stored rows of the `affected` keys, by default those of `rows`, with `rows`.
 
     That is an insert for a new key, an update for a stored one, and a delete for an affected key
     that `rows` lacks. With `partition_by`, a column that follows from the keys, only partitions
     with an affected key are read and rewritten.
     """
     affected = rows if affected is None else affected
-    partitions = _partition_values(affected, partition_by) if partition_by else []
+    values = _partition_values(affected, partition_by) if partition_by else []
     if warehouse.exists(table):
         stored = warehouse.read(table)
         if partition_by:
-            stored = _within_partitions(stored, partition_by, partitions)
+            stored = _within_partitions(stored, partition_by, values)
         rows = null_safe_join(stored, affected.select(*keys), keys, "anti").unionByName(rows)
-    if partition_by:
-        staged = warehouse.stage(table, in_even_files(rows, partition_by), partition_by)
-        warehouse.publish_partitions(staged, replacing=partitions)
-    else:
-        warehouse.replace(table, in_even_files(rows))
+    if not partition_by:
+        return warehouse.stage(table, in_even_files(rows))
+    staged = warehouse.stage(table, in_even_files(rows, partition_by), partition_by)
+    return staged.as_update(dropping=[f"{partition_by}={value}" for value in values])
 
 
-def clear(warehouse: Warehouse, table: str) -> None:
-    """Leave `table` without rows, if it exists."""
-    if warehouse.exists(table):
-        warehouse.replace(table, warehouse.read(table).limit(0), warehouse.partition_column(table))
+def stage_delete(warehouse: Warehouse, table: str, affected: DataFrame, keys: Sequence[str]) -> Staged:
+    """A write that takes the `affected` keys out of `table`. They bring its partition column, if it has one."""
+    [partition_by] = warehouse.partition_columns(table) or [None]
+    return stage_upsert(warehouse, table, warehouse.read(table).limit(0), keys, affected, partition_by)
+
+
+def stage_cleared(warehouse: Warehouse, *tables: str) -> list[Staged]:
+    """Writes that leave those of `tables` that exist without rows."""
+    return [
+        warehouse.stage(table, warehouse.read(table).limit(0), warehouse.partition_columns(table))
+        for table in filter(warehouse.exists, tables)
+    ]
 
 
 def in_even_files(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -69,6 +96,11 @@ def partitions_of(stored: DataFrame, column: str, rows: DataFrame) -> DataFrame:
     return _within_partitions(stored, column, _partition_values(rows, column))
 
 
+def with_stored_partitions(warehouse: Warehouse, table: str, column: str, rows: DataFrame) -> DataFrame:
+    """`rows`, together with whatever `table` holds so far in the partitions that they fall in."""
+    return rows.unionByName(partitions_of(warehouse.read(table), column, rows)) if warehouse.exists(table) else rows
+
+
 def _partition_values(rows: DataFrame, column: str) -> list[str]:
     return [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 

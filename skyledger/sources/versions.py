@@ -3,8 +3,8 @@
 import re
 import threading
 import time
-from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections import defaultdict, deque
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -15,47 +15,45 @@ _VERSION_NAME = re.compile(r"version-\d{8}T\d{12}-[0-9a-f]{32}")
 
 
 class OwnVersions:
-    """The version folders that this process has written, and which of them its tables still show.
+    """The version folders that this process has written.
 
-    A stream writes a version per micro-batch. One that it has replaced is kept for `keep_seconds`,
-    so that running readers can finish, and is removed at the first switch after that.
+    A stream writes a version per micro-batch. What it has replaced is kept for `keep_seconds`, so
+    that running readers can finish, and is removed at the first switch after that.
     """
 
     def __init__(self, spark: SparkSession, keep_seconds: float) -> None:
         self._spark = spark
         self._keep_seconds = keep_seconds
         self._folders: dict[str, NewFolder] = {}
-        # Per table, the version behind each partition; the table's own location is under None.
-        self._shown: dict[str, dict[str | None, str]] = defaultdict(dict)
-        self._replaced_at: dict[str, float] = {}
+        self._retired: deque[tuple[float, NewFolder, str]] = deque()
         self._lock = threading.Lock()
 
     def new_folder(self, table_folder: str) -> NewFolder:
         """A folder for the next version, under a name that sorts after those of the earlier ones."""
         folder = NewFolder(self._spark, table_folder, f"version-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        self._folders[folder.path] = folder
+        self._folders[_split(folder.path)[0]] = folder
         return folder
 
-    def switched_table(self, table: str, location: str, partitions: Iterable[str]) -> None:
-        """Note that all of `table` now lies in `location`."""
-        self._switch(table, dict.fromkeys([None, *partitions], _version_around(location)))
+    def switched(self, before: Iterable[str], after: Iterable[str]) -> None:
+        """Note that a table has moved from the folders `before` to those `after`.
 
-    def switched_partitions(self, table: str, location: str, written: Iterable[str], dropped: Collection[str]) -> None:
-        """Note that the `written` partitions of `table` now lie in `location`, and the `dropped` ones nowhere."""
-        kept = {value: path for value, path in self._shown[table].items() if value not in dropped}
-        self._switch(table, kept | dict.fromkeys(written, _version_around(location)))
-
-    def _switch(self, table: str, shown: dict[str | None, str]) -> None:
+        A version that the table has left goes whole. Of one that it still uses, only the replaced partitions go.
+        """
+        in_use = defaultdict(set)
+        for version, subfolder in map(_split, after):
+            in_use[version].add(subfolder)
         with self._lock:
             now = time.monotonic()
-            replaced = self._replaced_at | dict.fromkeys(self._shown[table].values(), now)
-            self._shown[table] = shown
-            in_use = {path for paths in list(self._shown.values()) for path in paths.values()}
-            self._replaced_at = {
-                path: since for path, since in replaced.items() if path in self._folders and path not in in_use
-            }
-            for path in [path for path, since in self._replaced_at.items() if now - since >= self._keep_seconds]:
-                self._folders.pop(path).discard()
+            for version, subfolder in map(_split, before):
+                if version not in self._folders or subfolder in in_use[version]:
+                    continue
+                if not in_use[version]:
+                    self._retired.append((now, self._folders.pop(version), ""))
+                elif not any(used.startswith(subfolder) for used in in_use[version]):
+                    self._retired.append((now, self._folders[version], subfolder))
+            while self._retired and now - self._retired[0][0] >= self._keep_seconds:
+                _, folder, subfolder = self._retired.popleft()
+                folder.discard(subfolder)
 
 
 def superseded_versions(spark: SparkSession, table_folder: str, paths_in_use: Iterable[str]) -> list[str]:
@@ -69,7 +67,7 @@ def superseded_versions(spark: SparkSession, table_folder: str, paths_in_use: It
     return [f"{table_folder}/{name}" for name in versions if name < newest and name not in in_use]
 
 
-def _version_around(location: str) -> str:
-    """The version folder that `location` lies in, or `location` itself for attached data."""
-    version = re.match(f".*{_VERSION_NAME.pattern}", location)
-    return version[0] if version else location
+def _split(location: str) -> tuple[str, str]:
+    """The name of the version folder that `location` lies in, and its path within. Attached data has neither."""
+    parts = re.fullmatch(f"(?s).*/({_VERSION_NAME.pattern})/?(.*)", location)
+    return (parts[1], parts[2]) if parts else ("", "")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.folders import NewFolder, qualified_path
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.table_switch import Layout, column_definitions, current_layout, literal, switch_tables
 from skyledger.sources.versions import OwnVersions, superseded_versions
 
 KEEP_REPLACED_HOURS = 6
@@ -35,15 +36,17 @@ class LoadRefused(Exception):
 class Staged:
     """Files that are completely written for a table, but not yet visible through it.
 
-    `partitions` maps each value of the partition column, as text, to its folder. `aside` holds what
-    the same write put apart, and is never part of the table.
+    `partitions` maps names such as `flight_month=2022-03-01` to their folders. The files become the
+    whole table, unless `as_update` has set `dropping`. `aside` holds what the same write put apart,
+    and is never part of the table.
     """
 
     table: str
     location: str
     schema: StructType
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
+    dropping: frozenset[str] | None = None
     metrics: Mapping[str, Any] = field(default_factory=dict)
     aside: "Staged | None" = None
 
@@ -56,6 +59,10 @@ class Staged:
         """The same files, of which the table will show only `columns`."""
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
+    def as_update(self, dropping: Collection[str] = ()) -> "Staged":
+        """The same files, to replace only their own partitions and those in `dropping`. All others stay."""
+        return replace(self, dropping=frozenset(dropping))
+
 
 class Warehouse:
     """External Parquet tables under `root`, named `<schema>.<table>` in the session's catalog.
@@ -77,9 +84,9 @@ class Warehouse:
         self._min_rows: dict[str, int] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, keep_replaced_hours: float = KEEP_REPLACED_HOURS) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, whose schemas clash with no others."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_", keep_replaced_hours)
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL finds `table`."""
@@ -104,7 +111,7 @@ class Warehouse:
         """Publish existing Parquet data as `table`, without copying or ever changing it."""
         self.publish(Staged(table, qualified_path(self.spark, path), self.spark.read.parquet(path).schema))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def replace(self, table: str, rows: DataFrame, partition_by: str | Sequence[str] = ()) -> int:
         """Make `rows` the whole content of `table` and return their number."""
         staged = self.stage(table, rows, partition_by)
         self.publish(staged)
@@ -114,7 +121,7 @@ class Warehouse:
         self,
         table: str,
         rows: DataFrame,
-        partition_by: str | None = None,
+        partition_by: str | Sequence[str] = (),
         rows_per_file: int | None = None,
         metrics: Sequence[Column] = (),
         aside: str | None = None,
@@ -122,15 +129,16 @@ class Warehouse:
         """Write `rows` to a new folder. A write that fails leaves nothing behind.
 
         The row count and the named aggregates in `metrics` are taken during the write, without a
-        second scan. `partition_by` names a date or integer column without nulls. `aside` names a
+        second scan. `partition_by` names date or integer columns without nulls. `aside` names a
         column that the table does not get: rows with a value in it go to `Staged.aside` instead.
         """
         folder = self._versions.new_folder(self._table_folder(table))
         kept = F.isnull(aside) if aside else F.lit(True)
-        levels, metrics = [], [F.count_if(kept).alias("row_count"), *metrics]
-        if partition_by:
-            levels.append(partition_by)
-            metrics.append(F.collect_set(F.when(kept, F.col(partition_by))).cast("array<string>").alias("partitions"))
+        levels = (partition_by,) if isinstance(partition_by, str) else tuple(partition_by)
+        metrics = [F.count_if(kept).alias("row_count"), *metrics]
+        if levels:
+            written = F.collect_set(F.when(kept, F.struct(*levels)))
+            metrics.append(F.transform(written, lambda values: _partition_name(values, levels)).alias("partitions"))
 
         if aside:
             measured = _write(rows.withColumn(_KEPT, kept), folder, [_KEPT, *levels], metrics, rows_per_file)
@@ -139,8 +147,8 @@ class Warehouse:
         else:
             measured = _write(rows, folder, levels, metrics, rows_per_file)
             staged = Staged(table, folder.path, rows.schema)
-        partitions = {value: f"{staged.location}/{partition_by}={value}" for value in measured.get("partitions", ())}
-        return replace(staged, partition_by=partition_by, partitions=partitions, metrics=measured)
+        partitions = {name: f"{staged.location}/{name}" for name in measured.get("partitions", ())}
+        return replace(staged, partition_by=levels, partitions=partitions, metrics=measured)
 
     @contextmanager
     def expecting(self, table: str, min_rows: int) -> Iterator[None]:
@@ -152,88 +160,51 @@ class Warehouse:
             del self._min_rows[table]
 
     def publish(self, *writes: Staged) -> None:
-        """Make each write the whole content of its table, creating schema and table if absent."""
+        """Make the writes visible in order, creating schemas and tables if absent. If one fails, none stays."""
         for staged in writes:
             if (min_rows := self._min_rows.get(staged.table)) and staged.row_count < min_rows:
                 raise LoadRefused(
                     f"{staged.table} is unchanged: expected at least {min_rows} rows, "
                     f"but {staged.location} holds {staged.row_count}"
                 )
-        for staged in writes:
-            name = self.catalog_name(staged.table)
-            if not self.exists(staged.table):
-                self._create(name, staged)
-            elif self._fits_definition(staged):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(staged.location)}")
-            else:
-                self._redefine(name, staged)
-            self._versions.switched_table(staged.table, staged.location, staged.partitions)
-
-    def publish_partitions(self, staged: Staged, replacing: Collection[str] = ()) -> None:
-        """Switch the written partitions over and leave all others, and their files, as they are.
-
-        Partitions listed in `replacing` that received no rows are dropped. Each partition switches
-        in one step; a run that stops between two of them is completed by running it again.
-        """
-        if not self.exists(staged.table):
-            self.publish(staged)
-            return
-        if self.partition_column(staged.table) != staged.partition_by:
-            raise ValueError(f"{staged.table} is not stored by {staged.partition_by}; another kind of job keeps it")
-        name, emptied = self.catalog_name(staged.table), set(replacing) - set(staged.partitions)
-        self._add_partitions(name, staged)
-        for value, folder in staged.partitions.items():
-            self.spark.sql(f"ALTER TABLE {name} {_partition(staged, value)} SET LOCATION {_literal(folder)}")
-        for value in emptied:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(staged, value)}")
-        self._versions.switched_partitions(staged.table, staged.location, staged.partitions, emptied)
+        changes = {self.catalog_name(staged.table): self._change_for(staged) for staged in writes}
+        for name, (old, _) in changes.items():
+            if old is None:
+                schema = name.partition(".")[0]
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/{schema}')}")
+        switch_tables(self.spark, changes)
+        for staged, (old, new) in zip(writes, changes.values(), strict=True):
+            self._versions.switched({staged.location, *(old.folders if old else ())}, new.folders)
 
     def superseded_folders(self, table: str) -> list[str]:
         """The folders with earlier versions of `table`, oldest first, for a retention job to remove."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name(table)}").collect()
-        location = [row.data_type for row in described if row.col_name == "Location"]
-        return superseded_versions(self.spark, self._table_folder(table), [*location, *self.read(table).inputFiles()])
+        return superseded_versions(self.spark, self._table_folder(table), self._layout(table).folders)
 
-    def partition_column(self, table: str) -> str | None:
-        """The column by which `table` is partitioned, if any."""
+    def partition_columns(self, table: str) -> tuple[str, ...]:
+        """The columns by which `table` is partitioned."""
         described = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.catalog_name(table)}").collect()]
-        return described[-1] if "# Partition Information" in described else None
-
-    def _fits_definition(self, staged: Staged) -> bool:
-        same_columns = self.read(staged.table).schema.simpleString() == staged.schema.simpleString()
-        return same_columns and not staged.partition_by and not self.partition_column(staged.table)
-
-    def _create(self, name: str, staged: Staged) -> None:
-        schema_folder = self._table_folder(staged.table).rpartition("/")[0]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]} LOCATION {_literal(schema_folder)}")
-        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in staged.schema)
-        partitioning = f"PARTITIONED BY ({staged.partition_by})" if staged.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_literal(staged.location)}"
-        )
-        self._add_partitions(name, staged)
-
-    def _redefine(self, name: str, staged: Staged) -> None:
-        """Swap in a table with other columns or partitions. Dropping an external table keeps its files.
-
-        The catalog cannot do this in one step, so the name is missing for the moment between two renames.
-        """
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, and redefining it would delete its data")
-        successor, predecessor = (f"{name}_{role}_{uuid.uuid4().hex}" for role in ("new", "old"))
-        self._create(successor, staged)
-        self.spark.sql(f"ALTER TABLE {name} RENAME TO {predecessor}")
-        try:
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-        except Exception:
-            self.spark.sql(f"ALTER TABLE {predecessor} RENAME TO {name}")
-            raise
-        self.spark.sql(f"DROP TABLE {predecessor}")
-
-    def _add_partitions(self, name: str, staged: Staged) -> None:
-        clauses = [f"{_partition(staged, value)} LOCATION {_literal(at)}" for value, at in staged.partitions.items()]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        return tuple(described[described.index("# col_name") + 1 :]) if "# col_name" in described else ()
+
+    def partitions(self, table: str) -> list[str]:
+        """The names of the partitions of a partitioned table; none if it has not been published."""
+        if not self.exists(table):
+            return []
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()]
+
+    def _layout(self, table: str) -> Layout | None:
+        return current_layout(self.spark, self.catalog_name(table))
+
+    def _change_for(self, staged: Staged) -> tuple[Layout | None, Layout]:
+        """The table's layout now, and with `staged` published."""
+        old = self._layout(staged.table)
+        if old is None or staged.dropping is None:
+            columns = column_definitions(staged.schema, staged.partition_by)
+            return old, Layout(columns, staged.location, staged.partition_by, staged.partitions)
+        if old.partition_by != staged.partition_by:
+            columns = ", ".join(staged.partition_by)
+            raise ValueError(f"{staged.table} is not stored by {columns}; another kind of job keeps it")
+        kept = {name: folder for name, folder in old.partitions.items() if name not in staged.dropping}
+        return old, replace(old, partitions={**kept, **staged.partitions})
 
     def _table_folder(self, table: str) -> str:
         return f"{self.root}/{self.catalog_name(table).replace('.', '/')}"
@@ -255,9 +226,5 @@ def _write(
     return observation.get
 
 
-def _partition(staged: Staged, value: str) -> str:
-    return f"PARTITION ({staged.partition_by} = {_literal(value)})"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _partition_name(values: Column, levels: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), values[level].cast("string")) for level in levels))

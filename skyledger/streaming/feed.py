@@ -1,5 +1,7 @@
 """Live figures from the change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,38 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.arithmetic import floor_divide
 from skyledger.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, flight_month, utc_date
 from skyledger.functions.outcomes import arrived_late, left_late, was_cancelled
-from skyledger.operators.joins import null_safe_join
 from skyledger.plans import tables
 from skyledger.plans.changes import CHANGE_ORDER, latest_changes, usable_changes
 from skyledger.plans.cleaning import passes_checks
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources.scratch import materialize
-from skyledger.sources.updates import partitions_of, upsert
+from skyledger.sources.updates import in_even_files, stage_upsert, upsert, with_stored_partitions
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runtime import first_seen, start, upserting
 
 LATE_CHANGE_HOURS = 24
 BURST_GAP_HOURS = 2
+ISSUE_MONTH = "issue_month"
+
+_DAY = "issue_day"
 
 
 def stream_airline_days(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `gold.airline_days`: each airline's daily figures over the current version of every flight.
 
-    The state holds the latest change per flight, and `silver.reported_flights` mirrors it. The days
-    that a batch touches are recomputed from there, which takes back whatever a corrected or
-    withdrawn flight had contributed. A day that loses its last flight is deleted.
+    `silver.reported_flights` holds the latest change per flight and is stored by day. Only the days that a
+    batch touches are read, rewritten and counted again, which takes back whatever a corrected or withdrawn
+    flight had contributed. A day that loses its last flight is deleted.
     """
-    day, month = ["airline_code", "fl_date"], tables.MONTH
-    needed = usable_changes(changes).select(*FLIGHT_KEY, *CHANGE_ORDER, "withdrawn", "arr_delay", "cancelled")
 
     def write(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        upsert(warehouse, tables.REPORTED_FLIGHTS, changed, FLIGHT_KEY, partition_by=month)
-        stored = partitions_of(warehouse.read(tables.REPORTED_FLIGHTS), month, changed)
-        touched = changed.select(*day, month).distinct()
+        arrived = materialize(batch)
+        known = with_stored_partitions(warehouse, tables.REPORTED_FLIGHTS, "fl_date", arrived)
+        latest = materialize(latest_changes(known))
         figures = (
-            stored.where(~F.col("withdrawn"))
-            .groupBy(*day, month)
+            latest.where(~F.col("withdrawn"))
+            .groupBy("airline_code", "fl_date", flight_month())
             .agg(
                 F.count("*").alias("flights"),
                 F.count_if(arrived_late()).alias("late_flights"),
@@ -46,10 +47,14 @@ def stream_airline_days(warehouse: Warehouse, changes: DataFrame, every: str | N
                 F.avg("arr_delay").alias("avg_arr_delay"),
             )
         )
-        fresh = null_safe_join(figures, touched, [*day, month], "semi")
-        upsert(warehouse, tables.AIRLINE_DAYS, fresh, day, affected=touched, partition_by=month)
+        days = arrived.select("fl_date", flight_month()).distinct()
+        warehouse.publish(
+            warehouse.stage(tables.REPORTED_FLIGHTS, in_even_files(latest, "fl_date"), "fl_date").as_update(),
+            stage_upsert(warehouse, tables.AIRLINE_DAYS, figures, ["fl_date"], days, tables.MONTH),
+        )
 
-    return start(warehouse, tables.AIRLINE_DAYS, latest_changes(needed).select("*", flight_month()), write, every)
+    needed = usable_changes(changes).select(*FLIGHT_KEY, *CHANGE_ORDER, "withdrawn", "arr_delay", "cancelled")
+    return start(warehouse, tables.AIRLINE_DAYS, needed, write, every)
 
 
 def stream_airport_windows(
@@ -79,31 +84,34 @@ def stream_cancellation_bursts(
 ) -> StreamingQuery:
     """Keep `gold.cancellation_bursts`: runs of an airline's cancellation reports at most `gap_hours` apart.
 
-    A session window would send all reports of an airline to one task. Instead they are summed per
-    origin in fixed slots as long as the gap, inside which no burst can end. The bursts of the
-    airlines in a batch are then rebuilt from their slots, so a late report can join two of them.
+    A session window would send all reports of an airline to one task. Instead `silver.cancellation_reports`
+    holds them by day, and `silver.daily_bursts` each day's bursts. A batch works out its own days again and
+    joins them with the bursts that they touch, so a late report can bridge two, and no other burst is rebuilt.
     """
     gap = gap_hours * MICROS_PER_HOUR
-    reports = _reports(changes).where(was_cancelled()).withColumn("weather", F.col("cancellation_code") == "B")
-    slots = (
-        first_seen(reports.select("change_id", "issued_at", "airline_code", "origin", "weather"), ["change_id"])
-        .groupBy("airline_code", floor_divide(F.unix_micros("issued_at"), gap).alias("slot"), "origin")
-        .agg(
-            F.min("issued_at").alias("first_issued"),
-            F.max("issued_at").alias("last_issued"),
-            F.count("*").alias("reports"),
-            F.count_if("weather").alias("weather_reports"),
-        )
-    )
 
     def write(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        upsert(warehouse, tables.CANCELLATION_SLOTS, changed, ["airline_code", "slot", "origin"])
-        airlines = changed.select("airline_code").distinct()
-        stored = null_safe_join(warehouse.read(tables.CANCELLATION_SLOTS), airlines, ["airline_code"], "semi")
-        upsert(warehouse, tables.CANCELLATION_BURSTS, _bursts(stored, gap), ["airline_code"], affected=airlines)
+        arrived = materialize(batch)
+        known = materialize(with_stored_partitions(warehouse, tables.CANCELLATION_REPORTS, _DAY, arrived).distinct())
+        days = arrived.select(_DAY, _issue_month()).distinct()
+        daily = _joined(known, ["airline_code", _DAY], gap)
+        warehouse.publish(
+            warehouse.stage(tables.CANCELLATION_REPORTS, in_even_files(known, _DAY), _DAY).as_update(),
+            stage_upsert(warehouse, tables.DAILY_BURSTS, daily, [_DAY], days, ISSUE_MONTH),
+        )
+        _rebuild_bursts_around(warehouse, arrived, gap)
 
-    return start(warehouse, tables.CANCELLATION_BURSTS, slots, write, every)
+    reports = _reports(changes).where(was_cancelled()).select(
+        "change_id",
+        "airline_code",
+        F.col("issued_at").alias("first_issued"),
+        F.col("issued_at").alias("last_issued"),
+        F.lit(1).alias("reports"),
+        F.array("origin").alias("origins"),
+        F.col("cancellation_code").eqNullSafe("B").cast("int").alias("weather_reports"),
+        utc_date("issued_at").alias(_DAY),
+    )
+    return start(warehouse, tables.CANCELLATION_BURSTS, reports, write, every)
 
 
 def stream_feed_health(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -143,28 +151,57 @@ def _reports(changes: DataFrame) -> DataFrame:
     return usable_changes(changes).where(~F.col("withdrawn"))
 
 
-def _bursts(slots: DataFrame, gap_micros: int) -> DataFrame:
-    """Join neighbouring slots into bursts. The window has one row per slot, so the calendar bounds it."""
+def _issue_month() -> Column:
+    return F.trunc(utc_date("first_issued"), "month").alias(ISSUE_MONTH)
+
 
-    def extent() -> list[Column]:
-        return [F.min("first_issued").alias("first_issued"), F.max("last_issued").alias("last_issued")]
+def _rebuild_bursts_around(warehouse: Warehouse, reports: DataFrame, gap_micros: int) -> None:
+    """Replace the stored bursts that lie within the gap of a day with new `reports`, from the daily bursts."""
 
-    in_order = Window.partitionBy("airline_code").orderBy("slot")
+    def touching(bursts: DataFrame, spans: DataFrame) -> DataFrame:
+        """Both sides hold a few rows per airline and day at most."""
+        spans = spans.select("airline_code", "first_issued", "last_issued").toDF("span_airline", "since", "until")
+        near = (F.unix_micros("first_issued") - F.unix_micros("until") <= gap_micros) & (
+            F.unix_micros("since") - F.unix_micros("last_issued") <= gap_micros
+        )
+        return bursts.join(spans, F.col("airline_code").eqNullSafe(F.col("span_airline")) & near, "semi")
+
+    spans = reports.groupBy("airline_code", _DAY).agg(*_extent()).drop(_DAY)
+    if warehouse.exists(tables.CANCELLATION_BURSTS):
+        spans = spans.unionByName(touching(warehouse.read(tables.CANCELLATION_BURSTS), spans).select(spans.columns))
+    spans = materialize(spans)
+    bursts = materialize(_joined(touching(warehouse.read(tables.DAILY_BURSTS), spans), ["airline_code"], gap_micros))
+    keys = ["airline_code", "first_issued"]
+    affected = bursts.select(*keys).union(spans.select(*keys)).select("*", _issue_month())
+    counted = bursts.withColumn("origins", F.size("origins").cast("long"))
+    upsert(warehouse, tables.CANCELLATION_BURSTS, counted, keys, affected, ISSUE_MONTH)
+
+
+def _joined(runs: DataFrame, keys: Sequence[str], gap_micros: int) -> DataFrame:
+    """Join runs of reports that are at most the gap apart.
+
+    Runs that begin in one slot as long as the gap always belong together. They are summed first, so the
+    window has one row per slot, and the calendar bounds it.
+    """
+    totals = [
+        *_extent(),
+        F.sum("reports").alias("reports"),
+        F.array_distinct(F.flatten(F.collect_set("origins"))).alias("origins"),
+        F.sum("weather_reports").alias("weather_reports"),
+    ]
+    in_order = Window.partitionBy(*keys).orderBy("first_issued")
     pause = F.unix_micros("first_issued") - F.unix_micros(F.lag("last_issued").over(in_order))
-    numbered = (
-        slots.groupBy("airline_code", "slot")
-        .agg(*extent())
-        .withColumn("opens", pause > gap_micros)
-        .select("airline_code", "slot", F.count_if("opens").over(in_order).alias("burst"))
-    )
     return (
-        null_safe_join(slots, numbered, ["airline_code", "slot"])
-        .groupBy("airline_code", "burst")
-        .agg(
-            *extent(),
-            F.sum("reports").alias("reports"),
-            F.count_distinct("origin").alias("origins"),
-            F.sum("weather_reports").alias("weather_reports"),
-        )
+        runs.groupBy(*keys, floor_divide(F.unix_micros("first_issued"), gap_micros).alias("slot"))
+        .agg(*totals)
+        .withColumn("opens", pause > gap_micros)
+        .withColumn("burst", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "burst")
+        .agg(*totals)
+        .select("*", _issue_month())
         .drop("burst")
     )
+
+
+def _extent() -> list[Column]:
+    return [F.min("first_issued").alias("first_issued"), F.max("last_issued").alias("last_issued")]

@@ -1,57 +1,72 @@
-"""Bronze, silver and gold as streams. Each ends up with the same rows as its batch job."""
+"""Bronze, silver and gold as streams. Each ends up with the same rows as its batch job.
+
+These jobs keep no state but their place in the input. What has been seen is what the tables hold, so a
+micro-batch reads only the dates and route groups that it touches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.plans import tables
+from skyledger.plans import appends, tables
 from skyledger.plans.bronze import accepted_records, stage_records
-from skyledger.plans.cleaning import rejected_records, typed_flights
-from skyledger.plans.gold import MIN_FLIGHTS, route_stats
-from skyledger.schema import RAW_COLUMNS, ROUTE_GROUP
-from skyledger.sources.updates import append_batch, in_even_files, publish_batch
+from skyledger.plans.gold import MIN_FLIGHTS
+from skyledger.schema import RAW_COLUMNS
+from skyledger.sources.deliveries import DeliveredFile
+from skyledger.sources.updates import as_batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runtime import first_seen, start, upserting
+from skyledger.streaming.runtime import start
 
 
-def stream_bronze(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_bronze(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each CSV file of `watch_csv_files` to bronze once, with its `file_name`.
 
     Refused files and malformed records are recorded as in the batch load and do not stop the stream.
     """
+    return start(warehouse, tables.BRONZE, files, lambda batch, batch_id: _land(warehouse, batch, batch_id), every)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        records, files = accepted_records(warehouse, batch)
-        for staged in (*stage_records(warehouse, records, ["file_name", *RAW_COLUMNS]), files):
-            publish_batch(warehouse, staged, batch_id)
 
-    return start(warehouse, tables.BRONZE, lines, land, every)
+def stream_silver(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append to silver the clean flights that it does not hold yet, and the refused records to the quarantine."""
+    return start(warehouse, tables.SILVER, records, lambda batch, batch_id: _append(warehouse, batch, batch_id), every)
 
 
-def stream_silver(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append to silver the clean flights that it does not hold yet. Run `stream_rejects` beside it."""
+def stream_gold(
+    warehouse: Warehouse, records: DataFrame, every: str | None = None, min_flights: int = MIN_FLIGHTS
+) -> StreamingQuery:
+    """Do what `stream_silver` does, and after each batch update the gold rows of the groups that gained flights."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append(warehouse, batch, batch_id)
+        appends.follow_silver(warehouse, min_flights)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, tables.SILVER, batch, batch_id)
+    return start(warehouse, tables.SILVER, records, write, every)
 
-    return start(warehouse, tables.SILVER, first_seen(typed_flights(records)), append, every)
 
+def stream_all_layers(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None, min_flights: int = MIN_FLIGHTS
+) -> StreamingQuery:
+    """Do what `stream_bronze` does, and after each batch let silver and gold `catch_up`."""
 
-def stream_rejects(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the records that silver refuses to the quarantine, repeats included."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _land(warehouse, batch, batch_id)
+        catch_up(warehouse, min_flights)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, tables.REJECTED_ROWS, in_even_files(batch), batch_id)
+    return start(warehouse, tables.BRONZE, files, write, every)
 
-    return start(warehouse, tables.REJECTED_ROWS, rejected_records(records), append, every)
 
+def catch_up(warehouse: Warehouse, min_flights: int = MIN_FLIGHTS) -> None:
+    """Carry the published batches of a streamed bronze table on to silver and gold, each exactly once."""
+    appends.follow_bronze(warehouse)
+    appends.follow_silver(warehouse, min_flights)
+    appends.merge_crowded_months(warehouse)
 
-def stream_gold(
-    warehouse: Warehouse, records: DataFrame, every: str | None = None, min_flights: int = MIN_FLIGHTS
-) -> StreamingQuery:
-    """Keep gold right for all records so far, rewriting the figures of the groups that each batch changes.
 
-    The state holds exact sums for every group, also those still too small for gold, so a group
-    brings its earlier flights along when it qualifies, and rounding never builds up.
-    """
-    stats = route_stats(first_seen(typed_flights(records)), min_flights)
-    return start(warehouse, tables.GOLD, stats, upserting(warehouse, tables.GOLD, ROUTE_GROUP), every)
+def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    records, files = accepted_records(warehouse, [DeliveredFile(*file) for file in batch.collect()])
+    landed, malformed = stage_records(warehouse, records, ["file_name", *RAW_COLUMNS])
+    warehouse.publish(*(as_batch(staged, batch_id) for staged in (files, malformed, landed)))
+
+
+def _append(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    appends.append_records(warehouse, batch, batch_id)
+    appends.merge_crowded_months(warehouse)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skyledger.schema import CHANGE_SCHEMA, RAW_SCHEMA
-from skyledger.sources import deliveries
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.updates import upsert
 from skyledger.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 # State that is never dropped must not live on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,8 +28,9 @@ _STATE_SETTINGS = {
 
 
 def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the CSV files that appear in `folder`. A file must appear whole, by a rename."""
-    return deliveries.read_lines(_reader(spark, files_per_batch), folder)
+    """The path and size of each CSV file that appears in `folder`. A file must appear whole, by a rename."""
+    files = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    return files.select("_metadata.file_path", "length")
 
 
 def watch_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Making writes fail on purpose."""
 
+import itertools
+
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.warehouse import Warehouse
@@ -35,3 +37,15 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise RuntimeError(FAULT)
 
     return rows.mapInArrow(lose_first_attempt, rows.schema)
+
+
+def fail_statement(monkeypatch: pytest.MonkeyPatch, spark: SparkSession, number: int) -> None:
+    """Let the catalog refuse one statement that creates or alters a table, after `number` of them have passed."""
+    sql, places = spark.sql, itertools.count()
+
+    def faulty_sql(statement: str):
+        if statement.startswith(("CREATE TABLE", "ALTER TABLE")) and next(places) == number:
+            raise RuntimeError(FAULT)
+        return sql(statement)
+
+    monkeypatch.setattr(spark, "sql", faulty_sql)

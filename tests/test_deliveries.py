@@ -68,6 +68,38 @@ def test_a_file_is_judged_as_a_whole_however_it_is_split(spark, warehouse, inbox
     ]
 
 
+def test_every_file_is_listed_with_its_true_header(warehouse, inbox):
+    write_delivery(inbox / "a[1] {x}*.csv", [record()])
+    write_delivery(inbox / "2022" / "below.csv", [record()])
+    write_delivery(inbox / "_b.csv", [record()])
+    write_lines(inbox / "nothing.csv", [])
+    write_lines(inbox / "other.csv", ["date,airline,origin,dest,col10", "1,2,3,4,5"])
+    (inbox / "packed_nothing.csv.gz").write_bytes(gzip.compress(b""))
+    assert load_bronze_by_header(warehouse, str(inbox)) == BronzeLoad(2, malformed_rows=0, files=6, refused_files=4)
+    assert rows_of(warehouse.read(DELIVERED_FILES), "file_name", "refusal", "unknown_columns") == [
+        ("_b.csv", "hidden", None),
+        ("a[1] {x}*.csv", None, []),
+        ("below.csv", None, []),
+        ("nothing.csv", "empty", None),
+        ("other.csv", "header", ["date", "col10"]),
+        ("packed_nothing.csv.gz", "empty", None),
+    ]
+    missing = warehouse.read(DELIVERED_FILES).where("refusal = 'header'").first().missing_columns
+    assert set(missing) == set(RAW_COLUMNS) - {"airline", "origin", "dest"}
+
+
+def test_a_refused_file_is_not_read_to_its_end(warehouse, inbox):
+    write_delivery(inbox / "good.csv", [record()])
+    packed = gzip.compress("\n".join(["other,columns", *map(str, range(500_000))]).encode())
+    (inbox / "cut_off.csv.gz").write_bytes(packed[: len(packed) // 2])
+    assert load_bronze(warehouse, str(inbox)) == BronzeLoad(rows=1, malformed_rows=0, files=2, refused_files=1)
+
+
+def test_a_missing_folder_is_an_error(warehouse, inbox):
+    with pytest.raises(FileNotFoundError):
+        load_bronze(warehouse, str(inbox))
+
+
 def test_compressed_files_are_read(warehouse, inbox):
     inbox.mkdir()
     (inbox / "flights.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(record().values())}".encode()))

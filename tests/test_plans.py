@@ -18,7 +18,7 @@ from skyledger.reports.rankings import worst_routes_by_cancellation, worst_route
 from skyledger.schema import REQUIRED_COLUMNS, ROUTE_GROUP
 from skyledger.sources.dataset import read_table
 from skyledger.sources.scratch import materialize
-from tests.builders import flight, flights_frame, record, write_delivery
+from tests.builders import flight, flights_frame, record, write_delivery, write_lines
 
 # The JVM never compiles a longer method, and interprets it for every row instead.
 LONGEST_COMPILED_METHOD = 8000
@@ -80,6 +80,21 @@ def test_files_are_parsed_by_compiled_code(warehouse, tmp_path):
     assert [size for size in map(longest_method, jobs) if size > LONGEST_COMPILED_METHOD] == []
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_accepted_files_are_scanned_once_and_no_line_is_shuffled(spark, warehouse, tmp_path, by_name):
+    for name in ("first.csv", "second.csv"):
+        write_delivery(tmp_path / "inbox" / name, [record()])
+    write_lines(tmp_path / "inbox" / "refused.csv", ["other,columns"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        records, _ = read_deliveries(warehouse, str(tmp_path / "inbox"), by_name)
+        plan = plan_of(records)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join|Python", plan)
+    assert sorted(name.rpartition("/")[2] for name in records.inputFiles()) == ["first.csv", "second.csv"]
+
+
 def test_each_layer_shuffles_once_and_aggregates_before_it(records, stored_flights):
     for layer in (sift(records), sift_compact(records), route_stats(stored_flights)):
         _, before_shuffle = plan_of(layer).split("Exchange")

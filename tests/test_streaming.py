@@ -3,31 +3,39 @@
 import itertools
 from collections.abc import Callable
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans import tables
+from skyledger.quality.reconciliation import route_accounts
 from skyledger.schema import CHANGE_SCHEMA, RAW_SCHEMA
 from skyledger.streaming import feed, layers
 from skyledger.streaming.runtime import watch_changes, watch_csv_files, watch_records
 from tests.builders import FEED_START, HEADER, change, record, rows_of, write_delivery, write_lines, write_parquet
-from tests.faults import FAULT, fail_writes
+from tests.faults import FAULT, fail_statement, fail_writes
 
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path) -> Callable:
     numbers = itertools.count()
 
-    def deliver_and_run(rows: list[dict], *jobs: Callable) -> None:
+    def deliver_and_run(rows: list[dict], job: Callable) -> StreamingQuery:
         schema, watch = (CHANGE_SCHEMA, watch_changes) if "change_id" in rows[0] else (RAW_SCHEMA, watch_records)
         write_parquet(tmp_path / "inbox" / f"{next(numbers)}.parquet", rows, schema)
-        for job in jobs:
-            job(warehouse, watch(spark, str(tmp_path / "inbox"))).awaitTermination()
+        query = job(warehouse, watch(spark, str(tmp_path / "inbox")))
+        query.awaitTermination()
+        return query
 
     return deliver_and_run
 
 
+def files_of(warehouse, table: str, partition: str = "") -> set[str]:
+    return {name for name in warehouse.read(table).inputFiles() if partition in name}
+
+
 def feed_hour(column: str):
     return (F.unix_seconds(column) - FEED_START.timestamp()) / 3600
 
@@ -49,19 +57,46 @@ def test_each_file_lands_once(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(tables.MALFORMED_RECORDS)) == [("b.csv", "short", 1)]
 
 
-def test_silver_can_follow_the_bronze_stream(spark, warehouse, tmp_path):
-    landed = f"{warehouse.root}/{warehouse.schema_prefix}bronze/flights/version-*"
-    for number in (1, 2):
-        write_delivery(tmp_path / "inbox" / f"{number}.csv", [record(), record(fl_number=number)])
-        layers.stream_bronze(warehouse, watch_csv_files(spark, str(tmp_path / "inbox"))).awaitTermination()
-        layers.stream_silver(warehouse, watch_records(spark, landed)).awaitTermination()
-    assert rows_of(warehouse.read(tables.SILVER), "batch_id", "fl_number") == [(0, 1), (1, 2)]
+def test_a_replayed_bronze_batch_doubles_nothing_in_the_later_layers(spark, warehouse, tmp_path, monkeypatch):
+    def run_chain() -> None:
+        files = watch_csv_files(spark, str(tmp_path / "inbox"))
+        layers.stream_all_layers(warehouse, files, min_flights=1).awaitTermination()
+
+    def accounts() -> list[tuple]:
+        stored = map(warehouse.read, [tables.BRONZE, tables.REJECTED_ROWS, tables.SILVER, tables.GOLD])
+        return rows_of(route_accounts(*stored), "bronze_rows", "rejected_rows", "silver_rows", "total_flights")
+
+    write_delivery(tmp_path / "inbox" / "1.csv", [record()])
+    run_chain()
+    write_delivery(tmp_path / "inbox" / "2.csv", [record(), record(fl_number=2), *[record(distance="far")] * 2])
+    fail_statement(monkeypatch, spark, 2)
+    with pytest.raises(Exception, match=FAULT):
+        run_chain()
+    layers.catch_up(warehouse, min_flights=1)
+    assert accounts() == [(1, 0, 1, 1)]
+
+    fail_writes(monkeypatch, warehouse, tables.ROUTE_TALLIES)
+    with pytest.raises(Exception, match=FAULT):
+        run_chain()
+    run_chain()
+    assert accounts() == [(5, 2, 2, 2)]
+
+
+def test_a_batch_reads_only_its_own_months_and_keeps_no_state(warehouse, deliver):
+    deliver([record(), record(fl_date="2022-05-01")], layers.stream_gold)
+    earlier = files_of(warehouse, tables.SILVER)
+    for name in files_of(warehouse, tables.SILVER, "2022-05-01"):
+        Path(name.removeprefix("file://")).write_text("damage made up for the test")
+    query = deliver([record(), record(fl_number=2)], layers.stream_gold)
+    assert len(files_of(warehouse, tables.SILVER) - earlier) == 1 and earlier < files_of(warehouse, tables.SILVER)
+    assert rows_of(warehouse.read(tables.ROUTE_TALLIES), "total_flights") == [(3,)]
+    assert not query.lastProgress.stateOperators and "Arrow" not in query._jsq.explainInternal(False)
 
 
 def test_silver_ignores_repeats_from_before_a_restart(warehouse, deliver):
-    jobs = layers.stream_silver, layers.stream_rejects
-    deliver([record(), record(), record(fl_number=None), record(dest=None)], *jobs)
-    deliver([record(arr_delay="-0"), record(fl_number="NaN"), record(dest=None), record(fl_date="1999-01-01")], *jobs)
+    job = layers.stream_silver
+    deliver([record(), record(), record(fl_number=None), record(dest=None)], job)
+    deliver([record(arr_delay="-0"), record(fl_number="NaN"), record(dest=None), record(fl_date="1999-01-01")], job)
     assert rows_of(warehouse.read(tables.SILVER), "fl_date", "fl_number") == [
         (date(1999, 1, 1), 1),
         (date(2022, 3, 1), None),
@@ -109,6 +144,31 @@ def test_a_late_report_bridges_two_bursts(warehouse, deliver):
     assert bursts() == [(1, 3, 2), (pytest.approx(7.001, abs=1e-3), 1, 1)]
 
 
+def test_a_burst_grows_over_the_end_of_a_month(warehouse, deliver):
+    def report(number: int, hour: float, **fields: object) -> dict:
+        return change(number, hour, cancelled=1, airline_code=None, **fields)
+
+    deliver([report(1, 720.5), report(2, 722, cancellation_code="B"), report(3, 730)], feed.stream_cancellation_bursts)
+    deliver([report(4, 718.5, origin="CCC"), report(1, 720.5)], feed.stream_cancellation_bursts)
+    stored = warehouse.read(tables.CANCELLATION_BURSTS).withColumn("hour", feed_hour("first_issued"))
+    assert rows_of(stored, "hour", "reports", "origins", "weather_reports") == [(718.5, 3, 2, 1), (730, 1, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (feed.stream_airline_days, tables.REPORTED_FLIGHTS),
+        (feed.stream_cancellation_bursts, tables.CANCELLATION_REPORTS),
+    ],
+)
+def test_untouched_days_keep_their_files_and_are_not_read(warehouse, deliver, job, table):
+    deliver([change(day, hour=24 * day - 12, cancelled=1, fl_date=f"2023-09-0{day}") for day in (1, 2)], job)
+    [first_day] = files_of(warehouse, table, "2023-09-01")
+    Path(first_day.removeprefix("file://")).write_text("damage made up for the test")
+    query = deliver([change(3, hour=37, cancelled=1, fl_date="2023-09-02")], job)
+    assert files_of(warehouse, table, "2023-09-01") == {first_day} and not query.lastProgress.stateOperators
+
+
 def test_feed_health_counts_a_repeated_change_once(warehouse, deliver):
     late = change(1, hour=0, lag_hours=47.5, arr_delay="NaN", dest=None)
     deliver([late, change(2, hour=48, withdrawn=True, lag_hours=-1)], feed.stream_feed_health)

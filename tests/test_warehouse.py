@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
+from skyledger.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from skyledger.sources.updates import append_batch, upsert
 from tests.builders import rows_of
 from tests.faults import FAULT, failing, failing_once
@@ -36,9 +36,9 @@ def test_a_running_reader_keeps_the_version_it_started_with(spark, warehouse):
 def test_columns_and_partitioning_can_change_between_versions(spark, warehouse):
     warehouse.replace(TABLE, spark.range(2))
     warehouse.replace(TABLE, spark.range(2).selectExpr("'x' AS text", "id"), partition_by="id")
-    assert (warehouse.partition_column(TABLE), rows_of(warehouse.read(TABLE))) == ("id", [("x", 0), ("x", 1)])
+    assert (warehouse.partition_columns(TABLE), rows_of(warehouse.read(TABLE))) == (("id",), [("x", 0), ("x", 1)])
     warehouse.replace(TABLE, spark.range(1).selectExpr("'y' AS text", "id"))
-    assert (warehouse.partition_column(TABLE), rows_of(warehouse.read(TABLE))) == (None, [("y", 0)])
+    assert (warehouse.partition_columns(TABLE), rows_of(warehouse.read(TABLE))) == ((), [("y", 0)])
 
 
 def test_a_failed_swap_gives_the_old_table_its_name_back(spark, warehouse, monkeypatch):
@@ -124,6 +124,16 @@ def test_a_scope_removes_its_own_copies_and_no_others(spark):
     assert unscoped.count() == 1 and not folder_of(outer).exists()
 
 
+def test_only_a_copy_can_be_released(spark, tmp_path):
+    copy = materialize(spark.range(1))
+    [file] = {Path(name.removeprefix("file://")).parent for name in copy.inputFiles()}
+    release(copy)
+    assert not file.exists()
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(tmp_path / "given")))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)

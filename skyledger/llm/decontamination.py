@@ -1,10 +1,11 @@
 """Finding documents that hold benchmark items, verbatim or paraphrased.
 
 1. `LatentSpace` is fitted to the TF-IDF passages of the corpus and the benchmark.
-2. A window slides over every text in half steps. Its cosine with each benchmark passage, as the latent axes
-   reconstruct that passage, picks the candidates.
+2. A window slides over every text in half steps. Its cosine with each benchmark passage in the latent space
+   picks the candidates.
 3. A candidate is confirmed by the longest common subsequence of words, in which a word weighs its IDF, so that
-   common words alone prove nothing. A looser match is enough if the item's answer stands nearby.
+   common words alone prove nothing. A looser match is enough if the item's answer stands nearby, and a
+   shorter one if it is unbroken.
 
 The corpus is scanned, never shuffled. The benchmark reaches the executors in blocks of bounded size.
 """
@@ -40,13 +41,15 @@ class Evidence:
 
     A window is a candidate if it reaches `min_cosine` times the cosine that a verbatim copy of the benchmark
     passage would. It is a match if the common subsequence has `min_overlap` of the passage's weight, or
-    `min_overlap_with_answer` and the answer is nearby. An item without an `answer` is taken to end in one of
-    `closing_words` words. Items of under `min_item_words` words would match by chance and take no part.
+    `min_overlap_with_answer` and the answer is nearby, or if `min_run_words` words in a row are the item's. An
+    item without an `answer` is taken to end in one of `closing_words` words. Items of under `min_item_words`
+    words would match by chance and take no part.
     """
 
     min_cosine: float = 0.3
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.35
+    min_run_words: int = 12
     closing_words: int = 4
     min_item_words: int = 8
 
@@ -117,13 +120,14 @@ class Targets:
     """One block of the benchmark, cut into passages of about the length of a window.
 
     Passage `p` is `hashes[firsts[p]:ends[p]]` and belongs to item `owners[p]`. Its latent vector, of length 1, is
-    `directions[p]`, and `least_cosines[p]` makes a window its candidate.
+    `directions[p]`, and `least_cosines[p]` makes a window its candidate. `usual_length` is how long the latent
+    vector of a passage usually is, per unit of TF-IDF length.
     """
 
     space: LatentSpace
     evidence: Evidence
     item_ids: pa.Array
-    item_words: np.ndarray
+    item_offsets: np.ndarray
     answers: list[np.ndarray]
     hashes: np.ndarray
     owners: np.ndarray
@@ -131,6 +135,7 @@ class Targets:
     ends: np.ndarray
     directions: np.ndarray
     least_cosines: np.ndarray
+    usual_length: float
 
     @classmethod
     def of(cls, items: pa.Table, space: LatentSpace, evidence: Evidence) -> "Targets":
@@ -149,20 +154,23 @@ class Targets:
 
         terms = Passages.of(hashes[np.repeat(parts > 0, counts)], ends - firsts, 2 * width).terms
         latent = space.project(terms) / np.sqrt(space.vocabulary.squared_lengths(terms))[:, None]
-        retained = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
-        verbatim = retained * np.sqrt(np.minimum(ends - firsts, width) / np.maximum(ends - firsts, width))
+        lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
+        usual_length = float(np.median(lengths)) if len(lengths) else 1.0
+        filled = np.minimum(ends - firsts, width) / np.maximum(ends - firsts, width)
+        verbatim = np.sqrt(filled) * np.minimum(lengths / usual_length, 1)
         return cls(
             space,
             evidence,
             items["item_id"].combine_chunks(),
-            counts,
+            words.offsets,
             answers,
             hashes,
             owners,
             firsts,
             ends,
-            latent / retained[:, None],
+            latent / lengths[:, None],
             (evidence.min_cosine * verbatim).astype(np.float32),
+            usual_length,
         )
 
     def matches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -189,12 +197,17 @@ class Targets:
         )
 
     def _candidates(self, halves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Windows, benchmark passages and their cosines. A window is two halves in a row, taken as sharing no word."""
+        """Windows, benchmark passages and their cosines. A window is two halves in a row.
+
+        A window that has only one word of the benchmark would point straight at that word's passage. So no
+        window counts as shorter than is usual for its TF-IDF length.
+        """
         latent, squares = self.space.project(halves), self.space.vocabulary.squared_lengths(halves)
-        scales = np.where(squares[:-1] > 0, 1 / np.sqrt(np.maximum(squares[:-1] + squares[1:], 1)), 0)
-        for start in range(0, len(scales), WINDOWS_AT_ONCE):
+        least_lengths = np.where(squares[:-1] > 0, self.usual_length * np.sqrt(squares[:-1] + squares[1:]), np.inf)
+        for start in range(0, len(least_lengths), WINDOWS_AT_ONCE):
             some = slice(start, start + WINDOWS_AT_ONCE)
-            windows = (latent[:-1][some] + latent[1:][some]) * scales[some, None]
+            windows = latent[:-1][some] + latent[1:][some]
+            windows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), least_lengths[some])[:, None]
             for first in range(0, len(self.directions), PASSAGES_AT_ONCE):
                 cosines = windows @ self.directions[first : first + PASSAGES_AT_ONCE].T
                 found = np.flatnonzero(cosines >= self.least_cosines[first : first + PASSAGES_AT_ONCE])
@@ -203,19 +216,31 @@ class Targets:
 
     def _confirm(self, text: np.ndarray, start: int, passage: int) -> tuple[float, bool] | None:
         """The overlap of a passage with the words around a window, and whether the answer is near; None if too weak."""
-        width, wanted = self.space.passage_words, self.hashes[self.firsts[passage] : self.ends[passage]]
-        equal = wanted[:, None] == text[max(start - width, 0) : start + 2 * width]
-        weights = self.space.vocabulary.weights(wanted).astype(float)
+        width, rules, item = self.space.passage_words, self.evidence, self.owners[passage]
+        around = text[max(start - width, 0) : start + 2 * width]
+        wanted = self.hashes[self.firsts[passage] : self.ends[passage]]
+        equal, weights = wanted[:, None] == around, self.space.vocabulary.weights(wanted).astype(float)
         weights /= weights.sum()
         present = equal.any(axis=1)
-        if weights @ present < self.evidence.min_overlap_with_answer:
+        unbroken = self._shares_run(around, passage)
+        if weights @ present < rules.min_overlap_with_answer and not unbroken:
             return None
+
         overlap = round(heaviest_common_subsequence(equal[present], weights[present]), 6)
-        answer = self.answers[self.owners[passage]]
-        reach = self.item_words[self.owners[passage]] + len(answer) + 2 * width
-        has_answer = answer.tobytes() in text[max(start - reach, 0) : start + reach].tobytes()
-        needed = self.evidence.min_overlap_with_answer if has_answer else self.evidence.min_overlap
-        return (overlap, has_answer) if overlap >= needed else None
+        reach = self.item_offsets[item + 1] - self.item_offsets[item] + len(self.answers[item]) + 2 * width
+        has_answer = self.answers[item].tobytes() in text[max(start - reach, 0) : start + reach].tobytes()
+        needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
+        return (overlap, has_answer) if overlap >= needed or unbroken else None
+
+    def _shares_run(self, words: np.ndarray, passage: int) -> bool:
+        """Whether `words` hold an unbroken run of the item that is long enough and at least touches the passage."""
+        more, item = self.evidence.min_run_words - 1, self.owners[passage]
+        first = max(self.firsts[passage] - more, self.item_offsets[item])
+        runs = self.hashes[first : min(self.ends[passage] + more, self.item_offsets[item + 1]), None] == words
+        while more and runs.any():
+            step = min(self.evidence.min_run_words - more, more)
+            runs, more = runs[:-step, :-step] & runs[step:, step:], more - step
+        return bool(runs.any())
 
 
 def heaviest_common_subsequence(equal: np.ndarray, weights: np.ndarray) -> float:

@@ -84,7 +84,11 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The `vocabulary`, and what each of its columns adds to a passage's latent vector."""
+    """The `vocabulary`, and what each of its columns adds to a passage's latent vector.
+
+    An axis is scaled down as far as its singular value exceeds that of a single benchmark passage. Otherwise
+    the first few, which merely tell the language, would make all passages of one language look alike.
+    """
 
     passage_words: int
     vocabulary: Vocabulary
@@ -115,10 +119,12 @@ class LatentSpace:
             return _gram_times(sides[number], vocabulary, passage_words, matrix) / max(counts[number][0], 1)
 
         random = np.random.default_rng(seed).standard_normal((len(vocabulary.column_idf), rank + rank // 8))
-        _, axes = randomised_svd(
+        singular_values, axes = randomised_svd(
             lambda matrix: side_times(0, matrix) + side_times(1, matrix), side_times(1, random), rank, passes
         )
-        return cls(passage_words, vocabulary, (axes * vocabulary.column_idf[:, None]).astype(np.float32))
+        excess = np.maximum(singular_values * np.sqrt(counts[1][0]), 1)
+        loadings = axes / excess * vocabulary.column_idf[:, None]
+        return cls(passage_words, vocabulary, loadings.astype(np.float32))
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The latent vector of each passage, not yet divided by the passage's length."""

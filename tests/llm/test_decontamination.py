@@ -41,6 +41,8 @@ ROWS = [
     holding(5001, f"{LOOSE}? It is {ANSWER.upper()}."),
     holding(5002, f"{LOOSE}? Nobody knows."),
     holding(5003, ANSWER),
+    holding(5006, " ".join(QUESTION.split()[5:20])),
+    holding(5007, " ".join(QUESTION.split()[5:15])),
     (5004, prose(30, "nameless")),
     (5005, f"{prose(50_000, 'long')} {ITEMS[7]}\n{ITEMS[3]}"),
     *ODD_ROWS,
@@ -74,6 +76,10 @@ def test_a_loose_match_needs_the_answer(items_in):
     assert [items_in.get(doc_id) for doc_id in (5001, 5002, 5003)] == [[500], None, None]
 
 
+def test_a_long_quotation_counts_but_a_short_one_does_not(items_in):
+    assert [items_in.get(doc_id) for doc_id in (5006, 5007)] == [[500], None]
+
+
 def test_odd_rows_come_through_clean(results):
     odd = [(n, contaminated, overlap) for n, contaminated, _, overlap in results if n is None or abs(n) > 9000]
     assert counted(odd) == counted((row[0], False, 0) for row in ODD_ROWS)
@@ -85,6 +91,11 @@ def test_blocks_of_the_benchmark_give_the_same_matches(spark):
     assert counted(matches.select("row_key.doc_id", "item_id", "overlap")) == expected
 
 
+def test_a_benchmark_far_smaller_than_the_rank_is_found_at_every_offset(spark):
+    docs = documents(spark, [holding(n, ITEMS[20]) for n in range(32)] + [(99, prose(50_000, "clean"))])
+    assert counted(drop_contaminated(docs, benchmark(spark).where("item_id = 20")).select("doc_id")) == counted([(99,)])
+
+
 def test_empty_tables_drop_nothing(spark):
     docs = documents(spark, ROWS[:3])
     assert counted(drop_contaminated(docs, benchmark(spark).drop("answer").limit(0))) == counted(docs)
@@ -102,9 +113,10 @@ def test_the_latent_axes_are_those_of_a_dense_svd(spark, monkeypatch):
         matrix = np.zeros((len(terms), len(vocabulary.column_idf)))
         matrix[np.arange(len(terms))[:, None], vocabulary.columns[terms]] = vocabulary.idf[terms]
         matrices.append(matrix[:, 1:] / np.linalg.norm(vocabulary.idf[terms], axis=1)[:, None] / len(terms) ** 0.5)
-    exact = np.linalg.svd(np.vstack(matrices))[2][:4]
-    axes = space.loadings[1:] / vocabulary.column_idf[1:, None]
-    assert np.abs(np.diag(exact @ axes)) == pytest.approx(np.ones(4), abs=0.01)
+    _, singular_values, exact = np.linalg.svd(np.vstack(matrices))
+    excess = np.maximum(singular_values[:4] * len(matrices[1]) ** 0.5, 1)
+    axes = space.loadings[1:] / vocabulary.column_idf[1:, None] * excess
+    assert np.abs(np.diag(exact[:4] @ axes)) == pytest.approx(np.ones(4), abs=0.01)
 
 
 def test_the_subsequence_equals_the_textbook_recursion():

@@ -1,6 +1,6 @@
 """The tables of a corpus, and how their rows are told apart.
 
-Every operator reads `doc_id` and `text` and whichever other column its docstring names. Further
+Every operator reads an integer `doc_id`, `text`, and whichever other column its docstring names. Further
 columns are never looked at, so their names cannot clash with an operator's own.
 
 A `doc_id` may be null or repeated. Results are therefore joined back on `row_key`, which also covers
@@ -17,7 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 TABLE_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
 }
 
 

@@ -92,7 +92,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Ev
 
     A null or empty text is clean, as is every text if the benchmark is empty. Each row is searched alone and
     whole, so null ids and repeated rows simply come through, and an empty table gives an empty result. Repeated
-    items count once; an item with a null id contaminates, but is not listed.
+    items count once; an item with a null id contaminates, but is not listed. Other columns are ignored.
     """
     found = materialize(
         find_matches(docs, benchmark, evidence, rank)

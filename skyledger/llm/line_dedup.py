@@ -26,7 +26,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10, ke
 
     A null or empty text is one empty line, and its kept text is empty. Rows that share a `doc_id` are one
     document, so a repeated row makes no line common. Null ids together are one document, which comes last.
-    Texts of any length are taken whole, and an empty table gives an empty result.
+    Texts of any length are taken whole, and an empty table gives an empty result. Other columns, whatever their
+    names, come through in `row`.
     """
     lines = materialize(_hashed_lines(docs, min_chars))
     common = materialize(

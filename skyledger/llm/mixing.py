@@ -128,7 +128,7 @@ def mix_sources(
 
     A null source is a source like any other. A null or empty text has size 0 and is in no block, and a long
     text fills many. Rows with null ids and repeated rows each count as a document of their own. An empty table
-    gives an empty mixture. More than `MAX_SOURCES` sources are refused.
+    gives an empty mixture. Other columns are ignored. More than `MAX_SOURCES` sources are refused.
     """
     sized = docs.select(row_key(), "source", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"))
     shuffled = Sequences.of(

@@ -47,7 +47,7 @@ class PivotIndex:
 
         A row takes no part if its id, its vector or a component is null, or if a component is not finite or
         so large that a score could overflow. Shorter vectors are filled up with zeros. Each of several
-        repeated rows is a candidate of its own.
+        repeated rows is a candidate of its own. Other columns are ignored.
         """
         number_type = "long" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
         usable = materialize(_usable(vectors, "vec_id", number_type))

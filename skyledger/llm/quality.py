@@ -108,7 +108,8 @@ class Ranking:
         both kinds, nothing goes.
 
         A null text counts as empty, and texts of any length are taken whole. Each row is ranked alone, so null
-        ids and repeated rows simply come through, and an empty table gives an empty ranking.
+        ids and repeated rows simply come through, and an empty table gives an empty ranking. Other columns
+        are ignored.
         """
         if (reject_share is None) == (labels is None):
             raise ValueError("give either reject_share or labels")
@@ -241,4 +242,4 @@ def _counts_below(strengths: DataFrame) -> np.ndarray:
 
 def _middle(chosen: np.ndarray) -> int:
     places = np.flatnonzero(chosen)
-    return int(places[len(places) // 2])
+    return int(places[(len(places) - 1) // 2])

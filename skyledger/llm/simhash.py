@@ -58,6 +58,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, til
     A null text counts as empty. A row with a null id links like any other, and `component_id` is null only if
     the whole group lacks ids. Rows that share an id are linked by their texts alone, and repeated rows are
     repeated in the result. Texts of any length are taken whole, and an empty table gives an empty result.
+    Other columns are ignored.
     """
     rows = materialize(docs.select(row_key(), fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
     null_ids_last = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
@@ -75,7 +76,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, til
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """`docs` with exactly one row of each of the `simhash_groups`: the one with the least `doc_id`.
 
-    Among rows that share that id, the hashes of the text and then of the whole row decide.
+    Among rows that share that id, the hashes of the text and then of the whole row decide. All columns stay.
     """
     groups = simhash_groups(docs, shingle_words, radius)
     losers = materialize(groups.where(F.col("row_key") != F.col("first_row")).select("row_key").distinct())

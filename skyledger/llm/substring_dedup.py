@@ -70,7 +70,7 @@ def dedup_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 
     A null text counts as empty. Rows that share a `doc_id` are one document, so a repeated row loses nothing to
     itself. Null ids together are one document, which comes last. Texts of any length are taken whole, and an
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns, whatever their names, come through in `row`.
     """
     units = materialize(_units(docs, matching))
     clustered = _clustered(docs, units, matching)

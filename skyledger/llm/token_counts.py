@@ -48,6 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
 
     A null text counts as empty. Each row is counted alone, so null ids and repeated rows simply come
     through, and an empty table gives an empty result. A stretch without any safe boundary is encoded whole.
+    Other columns are ignored.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), tokenizer_file)
     if path.suffix not in _LOADERS:

@@ -38,7 +38,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     A null text counts as empty and gets a score like any other. Each row is scored alone and whole, so null ids
     and repeated rows simply come through, and an empty table gives an empty result. The model's size is fixed by
-    its settings: 16 MB by default.
+    its settings: 16 MB by default. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -81,7 +81,8 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 def flag_toxic(docs: DataFrame, model: TextCnn, labels: DataFrame) -> DataFrame:
     """The rows of `score_toxicity` with their language's `threshold` by `labels`, and whether they are `flagged`.
 
-    A language that the labels say too little about gets `DEFAULT_THRESHOLD`.
+    A score equal to the threshold is flagged. A language that the labels say too little about gets
+    `DEFAULT_THRESHOLD`.
     """
     scored = materialize(score_toxicity(docs, model))
     return (

@@ -10,6 +10,7 @@ import pytest
 from skyledger.llm import mixing, queries
 from skyledger.llm.mixing import Schedule, capped_targets, mix_sources, permute
 from tests.comparison import grouped
+from tests.faults import failing_once
 from tests.llm.corpora import ODD_ROWS, counted, documents, plain_words, stored_rows
 
 
@@ -68,7 +69,8 @@ def test_the_blocks_hold_exactly_the_words_that_the_usage_counts(mixture):
 
 def test_only_the_seed_changes_a_mixture(spark, mixture, tmp_path):
     settings = {"weights": WEIGHTS, "block_words": 32, "shard_blocks": 2}
-    mix_sources(documents(spark, ROWS[::-1]).coalesce(1), **settings).write(str(tmp_path / "mixture"))
+    reordered_and_retried = failing_once(documents(spark, ROWS[::-1], clashing=False).coalesce(2))
+    mix_sources(reordered_and_retried, **settings).write(str(tmp_path / "mixture"))
     columns = ["shard", "slot", "text"]
     written = spark.read.parquet(str(tmp_path / "mixture"))
     assert counted(written.select(columns)) == counted(mixture.blocks().select(columns))

@@ -1,8 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes the documents that the one before it kept, and the dataset folder that holds the labels and the
-benchmark. All but the last return the columns they were given. Null ids, null or empty texts, repeated rows and
-empty tables are treated as each operator's docstring says.
+benchmark. All but the last return the columns they were given, whatever their names. Texts of any length are
+taken whole, and an empty table gives an empty result.
 """
 
 from functools import partial
@@ -20,12 +20,18 @@ from skyledger.sources.scratch import materialize_job, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranking rejects. Ranker and cut come from the documents that the labels describe."""
+    """Drop what the quality ranking rejects. Ranker and cut come from the documents that the labels describe.
+
+    Only the text counts, and null counts as empty, so equal texts share their fate. One right at the cut stays.
+    """
     return quality_ranking(spark, sf_dir).keep(docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in its first document. Every row stays; a shortened one gets a new `n_chars`."""
+    """Leave each shared line only in its first document.
+
+    Every row stays, even if no text is left. A shortened one gets a new `n_chars`. A null text stays null.
+    """
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
@@ -34,17 +40,23 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near duplicates."""
+    """Keep the first document of each group of SimHash near duplicates.
+
+    Null and empty texts are one such group, as are repeated rows. A null id comes after all others.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark, with all their repeats. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into blocks, and deal those into shards by the weights of their sources."""
+    """Pack the documents into blocks, and deal those into shards by the weights of their sources.
+
+    A null source is a source of its own, a repeated row counts each time, and a text without words is in no block.
+    """
     return mix_sources(docs, stepped_weights).blocks()
 
 

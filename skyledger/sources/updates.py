@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skyledger.operators.joins import null_safe_join
+from skyledger.sources.table_switch import literal
 from skyledger.sources.warehouse import Staged, Warehouse
 
 BATCH_ID = "batch_id"
@@ -106,5 +107,7 @@ def _partition_values(rows: DataFrame, column: str) -> list[str]:
 
 
 def _within_partitions(stored: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    data_type = stored.schema[column].dataType
-    return stored.where(F.col(column).isin([F.lit(value).cast(data_type) for value in values]))
+    """The test is one SQL text, because thousands of column objects would take seconds to build."""
+    data_type = stored.schema[column].dataType.simpleString()
+    listed = ", ".join(f"CAST({literal(value)} AS {data_type})" for value in values)
+    return stored.where(f"{column} IN ({listed})" if values else "false")

@@ -24,6 +24,7 @@ def spark() -> SparkSession:
         .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

@@ -2,5 +2,5 @@
 
 No job has a watermark, because carriers report flights weeks late and none may be dropped. Each
 can be stopped and started again: its checkpoint lives in the warehouse, and a micro-batch that is
-run twice writes the same rows twice to the same place.
+run twice leaves the same tables as one that is run once.
 """

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import text_or_empty
 from skyledger.llm.expressions import chunks, indices, let, running_totals
 from skyledger.llm.training import bounded_sample
+from skyledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -103,16 +104,16 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.7
 
 
 def bootstrap_samples(docs: DataFrame, max_documents: int = 300, max_pairs: int = 10_000) -> DataFrame:
-    """Labelled samples for a corpus that has none: up to `max_pairs` of each kind, from `max_documents` texts.
+    """Labelled samples for a corpus that has none: up to `max_pairs` of each kind, from `max_documents` ids.
 
     Identifiers are three words of the corpus in one of the usual spellings. Random strings are their digests
     in the usual encodings of keys: hexadecimal, base 36 and base 64.
     """
     chosen = bounded_sample(docs.select("doc_id"), max_documents, "doc_id")
-    texts = bounded_sample(docs.join(F.broadcast(chosen), "doc_id", "semi").select("text"), max_documents, "text")
-    triples = F.explode(chunks(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0), 3))
+    texts = docs.join(F.broadcast(chosen), "doc_id", "semi")
+    triples = F.explode(chunks(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0), 3)).alias("words")
     return (
-        bounded_sample(texts.select(triples.alias("words")), max_pairs, "words")
+        bounded_sample(materialize(texts.select(triples).distinct()), max_pairs, "words")
         .withColumn("digest", F.sha2(F.array_join("words", " "), 256))
         .select(_identifier(F.col("words")).alias("identifier"), _random_string(F.col("digest")).alias("random"))
         .unpivot([], ["identifier", "random"], "kind", "sample")

@@ -31,8 +31,10 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     A plain top-k would send `max_rows` rows from every partition to one task. So the rows are counted first, and
     only the range of hashes that should hold a few times `max_rows` takes part.
     """
-    draw, share = F.xxhash64(*keys), (3 * max_rows + 100) / max(rows.count(), 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
+    count, draw = rows.count(), F.xxhash64(*keys)
+    if count <= max_rows:
+        return rows
+    return rows.where(draw / 2.0**64 + 0.5 <= (3 * max_rows + 100) / count).orderBy(draw).limit(max_rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:

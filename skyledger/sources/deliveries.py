@@ -117,11 +117,15 @@ class _LineReader:
         self._session.conf.unset(_MAX_PARTITIONS)
 
     def lines(self, files: Sequence[DeliveredFile]) -> DataFrame:
-        """`file_path`, `split_start` (a byte offset), the `row` within that split, and `line_text`."""
+        """`file_path`, `split_start` (a byte offset), the `row` within that split, and `line_text`.
+
+        Once their lines are numbered, small files share a task again.
+        """
         utils = self._spark._jvm.org.apache.spark.network.util.JavaUtils
         most, least = (utils.byteStringAsBytes(self._spark.conf.get(key)) for key in (_SPLIT_BYTES, _OPEN_COST))
-        per_core = sum(file.size for file in files) // self._spark.sparkContext.defaultParallelism
-        return self._scan(files, min(most, max(least, per_core)))
+        total, cores = sum(file.size for file in files), self._spark.sparkContext.defaultParallelism
+        split_bytes = max(min(most, max(least, total // cores)), 1)
+        return self._scan(files, split_bytes).coalesce(max(cores, 2 * total // split_bytes))
 
     def first_lines(self, files: Sequence[DeliveredFile]) -> dict[str, str]:
         """The first line of each file that has one, by its path.
@@ -147,7 +151,7 @@ class _LineReader:
         if not files:
             return no_lines
         for key in (_SPLIT_BYTES, _OPEN_COST):
-            self._session.conf.set(key, max(split_bytes, 1))
+            self._session.conf.set(key, split_bytes)
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in files]
         lines = self._session.read.option("lineSep", "\n").text(literal_paths)
         row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)

@@ -1,5 +1,6 @@
 """Pointing catalog tables at new files: all of them, or after a failure none."""
 
+import json
 import logging
 import uuid
 from collections.abc import Mapping
@@ -39,9 +40,9 @@ def column_definitions(schema: StructType, partition_by: tuple[str, ...]) -> str
 
 def current_layout(spark: SparkSession, name: str) -> Layout | None:
     """The layout of the table `name`, if there is one. SQL would tell the folders of partitions only one by one."""
-    if not spark.catalog.tableExists(name):
-        return None
     catalog, parts = spark._jsparkSession.sharedState().externalCatalog(), name.lower().split(".")
+    if not (catalog.databaseExists(parts[0]) and catalog.tableExists(*parts)):
+        return None
     table = catalog.getTable(*parts)
     partition_by = tuple(table.partitionColumnNames().mkString(" ").split())
     partitions = {}
@@ -52,7 +53,7 @@ def current_layout(spark: SparkSession, name: str) -> Layout | None:
             values = partition.spec()
             key = "/".join(f"{column}={values.apply(column)}" for column in partition_by)
             partitions[key] = unquote(partition.location().toString())
-    columns = column_definitions(StructType.fromDDL(table.schema().toDDL()), partition_by)
+    columns = column_definitions(StructType.fromJson(json.loads(table.schema().json())), partition_by)
     return Layout(columns, unquote(table.location().toString()), partition_by, partitions)
 
 

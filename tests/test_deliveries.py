@@ -88,6 +88,14 @@ def test_every_file_is_listed_with_its_true_header(warehouse, inbox):
     assert set(missing) == set(RAW_COLUMNS) - {"airline", "origin", "dest"}
 
 
+def test_small_files_share_tasks_and_each_loses_only_its_own_header(spark, warehouse, inbox):
+    count = 3 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        write_lines(inbox / f"{number}.csv", [HEADER, HEADER, csv_line(record().values())])
+    assert load_bronze(warehouse, str(inbox)).rows == 2 * count
+    assert len(warehouse.read(BRONZE).inputFiles()) <= count / 3
+
+
 def test_a_refused_file_is_not_read_to_its_end(warehouse, inbox):
     write_delivery(inbox / "good.csv", [record()])
     packed = gzip.compress("\n".join(["other,columns", *map(str, range(500_000))]).encode())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import joined_bytes, list_column, matrix_of, scramble, sigmoid, text_slices
@@ -139,23 +139,14 @@ def preferences_from_labels(labels: DataFrame, max_rows: int = 20_000, opponents
 
     Each id meets `opponents` pseudorandom ids of the other label, so the pairs grow only with the rows.
     """
-    of_label = Window.partitionBy("label")
-    numbered = materialize(
-        bounded_sample(settled_labels(labels), max_rows, "doc_id").withColumn(
-            "number", F.row_number().over(of_label.orderBy("doc_id")) - 1
-        )
-    )
-    sizes = dict(numbered.groupBy("label").count().collect())
-    others = F.when(F.col("label") == 1, sizes.get(0, 1)).otherwise(sizes.get(1, 1))
-    draws = F.array(*(F.pmod(F.xxhash64(F.lit(draw), "doc_id"), others) for draw in range(opponents)))
-    challenges = numbered.select(
-        F.col("doc_id").alias("challenger"), (1 - F.col("label")).alias("label"), F.explode(draws).alias("number")
-    )
-    wins = F.col("label") == 1
-    return challenges.join(F.broadcast(numbered), ["label", "number"]).select(
-        F.when(wins, F.col("doc_id")).otherwise(F.col("challenger")).alias("winner"),
-        F.when(wins, F.col("challenger")).otherwise(F.col("doc_id")).alias("loser"),
-    )
+    sample = bounded_sample(settled_labels(labels), max_rows, "doc_id").toArrow().sort_by("doc_id")
+    ids, random = sample["doc_id"].to_numpy(), np.random.default_rng(0)
+    bad, good = (np.repeat(ids[sample["label"].to_numpy() == label], opponents) for label in (0, 1))
+    if not len(bad) or not len(good):
+        bad = good = ids[:0]
+    winners = np.concatenate([good, random.choice(good, len(bad))])
+    losers = np.concatenate([random.choice(bad, len(good)), bad])
+    return labels.sparkSession.createDataFrame(pa.table({"winner": winners, "loser": losers}))
 
 
 def bradley_terry_weights(differences: np.ndarray, penalty: float) -> np.ndarray:

@@ -66,10 +66,9 @@ class Mixture:
 
             return F.transform(self._blocks_touched(), piece)
 
-        texts = self.docs.select(row_key(), "text").dropDuplicates(["row_key"])
         pieces = (
             self.placed.where(F.col("size") > 0)
-            .join(texts, "row_key")
+            .join(self._texts(), "row_key")
             .select("row_key.doc_id", "source", "source_number", "offset", "size", F.inline(let(_words(), cut)))
         )
         shortened = F.array_join(F.slice(_words(), 1, F.col("n_words").cast("int")), "")
@@ -94,6 +93,12 @@ class Mixture:
         ordered = self.blocks().repartition("shard").sortWithinPartitions("shard", "slot")
         ordered.write.partitionBy("shard").parquet(path)
 
+    def _texts(self) -> DataFrame:
+        """One text per `row_key`. If rows repeat, these are stored, so that a join can split a hot key."""
+        texts = self.docs.select(row_key(), "text")
+        repeated = self.placed.groupBy("row_key").count().where(F.col("count") > 1)
+        return texts if repeated.isEmpty() else materialize(texts.dropDuplicates(["row_key"]))
+
     def _blocks_touched(self) -> Column:
         first, last = F.col("offset"), F.col("offset") + F.col("size") - 1
         return F.sequence(floor_divide(first, self.block_words), floor_divide(last, self.block_words))

@@ -60,7 +60,12 @@ class PivotIndex:
         return cls(chosen, table, blocks, number_type)
 
     def search(
-        self, queries: DataFrame, k: int, metric: str = "inner_product", skip_own_id: bool = True, block_rows: int = 512
+        self,
+        queries: DataFrame,
+        k: int,
+        metric: str = "inner_product",
+        skip_own_id: bool = True,
+        block_rows: int = 8192,
     ) -> DataFrame:
         """For each `query_id` and `vector`, its `k` best matches, or all if fewer: `rank`, `vec_id` and `score`.
 
@@ -68,13 +73,17 @@ class PivotIndex:
         `vec_id`. With `skip_own_id`, rows whose id is the query's are no candidates. Unusable queries, as in
         `build`, and queries of an empty index have no rows. Repeated queries count once, and queries that share
         only their id are ranked separately.
+
+        The index is shuffled once for each block of queries. So those have up to `block_rows` rows, and are
+        smaller only where the index alone has too few blocks to keep the cores busy.
         """
         if metric not in METRICS or k < 1:
             raise ValueError(f"k must be positive and the metric one of: {', '.join(METRICS)}")
         if self.number_type == "long" and not isinstance(queries.schema["vector"].dataType.elementType, IntegralType):
             raise ValueError("an index of integer vectors takes only integer queries")
         distinct = materialize(_usable(queries, "query_id", self.number_type).distinct())
-        query_blocks = max(1, math.ceil(distinct.count() / block_rows))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        query_blocks = max(math.ceil(cores / self.blocks), math.ceil(distinct.count() / block_rows))
         asked = _with_distances(
             distinct.withColumn("variant", F.xxhash64("query_id", "vector")).withColumn(
                 "query_block", F.pmod("variant", F.lit(query_blocks)).cast("int")
@@ -85,7 +94,7 @@ class PivotIndex:
         def search_block(block_queries: pa.Table, block: pa.Table) -> pa.Table:
             return _search_block(block_queries, block, k, metric, skip_own_id)
 
-        tasks = min(self.blocks * query_blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+        tasks = min(2 * self.blocks * query_blocks, 16 * cores)
         best_per_block = (
             _for_each(asked, "block", self.blocks, tasks)
             .cogroup(_for_each(self.table, "query_block", query_blocks, tasks))

@@ -74,6 +74,7 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The mean log ratio over the pairs of characters in `token`: above 0 if it looks random, 0 without pairs."""
+        # Spark folds this into one constant. A list would be sent to the JVM number by number.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
         return let(
             _character_pairs(token),
@@ -91,7 +92,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.7
     `min_ratio` per character, unless the secret of such a match begins with that token.
 
     A null or empty text has no spans. Each row is scanned alone and whole, so null ids and repeated rows
-    simply come through, and an empty table gives an empty result.
+    simply come through, and an empty table gives an empty result. Other columns are ignored.
     """
     known = [_spans(rule, order) for order, rule in enumerate(KNOWN_SHAPES)]
     tokens = _spans(RANDOM_LOOKING, len(KNOWN_SHAPES))
@@ -172,7 +173,7 @@ def _spans(rule: Rule, order: int) -> Column:
 
 
 def _without_known_tokens(spans: Column) -> Column:
-    """The sorted spans without each token that a known span begins with. Such a span lies just before it."""
+    """The sorted spans without each token that a known secret begins with. Such a span lies just before it."""
 
     def is_new(span: Column, index: Column) -> Column:
         before = F.array(*(F.get(spans, index - back) for back in range(1, len(KNOWN_SHAPES) + 1)))

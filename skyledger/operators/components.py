@@ -1,6 +1,7 @@
 """Connected components by repeated contraction."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +26,28 @@ def label_components(nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUN
     merges = []
     while True:
         stars = materialize(_contract_chunks(edges, chunk_edges))
-        least_roots = stars.groupBy("node").agg(F.min("root").alias("merged_into"))
+        least_roots = stars.groupBy("node").agg(F.min("root").alias("component"))
         merges.append(least_roots)
         edges = (
             stars.join(least_roots, "node")
-            .where(F.col("root") != F.col("merged_into"))
-            .selectExpr("merged_into AS src", "root AS dst")
+            .where(F.col("root") != F.col("component"))
+            .selectExpr("component AS src", "root AS dst")
             .distinct()
         )
         if edges.isEmpty():
             break
 
-    labels = nodes.withColumn("component", F.col("node"))
-    for merge in merges:
-        labels = (
-            null_safe_join(labels, merge.withColumnRenamed("node", "component"), ["component"], "left")
-            .withColumn("component", F.coalesce("merged_into", "component"))
-            .drop("merged_into")
-        )
-    return labels
+    # Later passes hold fewer nodes, so the merges are chained from the last, and all nodes are joined only once.
+    return reduce(_carried_back, reversed([nodes.withColumn("component", F.col("node")), *merges]))
+
+
+def _carried_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `earlier` nodes, each in the component that a `later` pass has merged its own into."""
+    return (
+        null_safe_join(earlier, later.toDF("component", "merged_into"), ["component"], "left")
+        .withColumn("component", F.coalesce("merged_into", "component"))
+        .drop("merged_into")
+    )
 
 
 def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:

@@ -6,87 +6,34 @@
 4. Verified links are clustered into components, and each cluster stays only in its first document.
 
 A passage that is pasted into the middle of a longer paragraph leaves the two paragraphs dissimilar. So every
-run of `passage_words` words also counts as a sliding paragraph, with a single band of one row: its least
-hash of `min_words` words. Equal runs always share that anchor, and a shared anchor is itself a verbatim repeat.
+window of `passage_words` words also counts as a sliding paragraph, with a single band of one row: its anchor.
+Windows travel in stretches, and are compared one by one only where different stretches collide, as at the ends
+of a passage. Few paragraphs and stretches collide, so their words are read again rather than all stored.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import enumerate_groups, list_column, offsets_of, scramble, text_slices
 from skyledger.llm.corpus import keyed_rows, row_key, text_or_empty
 from skyledger.llm.jaccard_links import verified_links
-from skyledger.llm.words import Words, run_hashes
+from skyledger.llm.passage_units import UNIT_COLUMNS, Matching, shingle_sets, text_units, window_units, with_excerpts
 from skyledger.operators.components import label_components
-from skyledger.sources.scratch import materialize, release
-
-_UNIT_SCHEMA = "row_key struct<doc_id: long, text_hash: long>, unit long, start int, length int, bands array<long>"
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a repeat.
-
-    Paragraphs are lines of at least `min_words` words. Two are alike if their sets of `shingle_words`-word
-    shingles have a Jaccard similarity of `threshold` or more; a pair exactly at the threshold is found with
-    a chance of `recall`. Verbatim repeats of `passage_words` words are always found, wherever they lie, those
-    of `min_words` or more often, and shorter ones never. Case, punctuation and spacing are ignored.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.995
-    max_hashes: int = 72
-    min_words: int = 32
-    passage_words: int = 50
-
-    def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.min_words <= self.passage_words:
-            raise ValueError("shingle_words, min_words and passage_words must be positive and in that order")
-
-    @property
-    def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the most rows, so the fewest false collisions, that can reach `recall`."""
-        for rows in range(self.max_hashes, 0, -1):
-            band_chance = self.threshold**rows
-            bands = math.ceil(math.log1p(-self.recall) / math.log1p(-band_chance)) if band_chance < 1 else 1
-            if bands * rows <= self.max_hashes:
-                return bands, rows
-        raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
+from skyledger.sources.scratch import materialize, materialize_job, release
 
 
 def dedup_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per input row: the `row` itself as a struct, whether it `shares_passage`, the spans `removed`, and `kept_text`.
 
-    A repeated passage stays in the least `doc_id` that holds it and is removed from all others. Spans have a
-    `start` and an exclusive `end` in code points. A paragraph goes whole; of a passage inside one, up to
-    `passage_words - min_words` words may remain at either end. Repeats within one document stay.
+    A repeated paragraph or passage stays in the least `doc_id` that holds it and is removed from all others, from
+    its first word to its last. Spans have a `start` and an exclusive `end` in code points. Repeats within one
+    document stay.
 
     A null text counts as empty. Rows that share a `doc_id` are one document, so a repeated row loses nothing to
     itself. Null ids together are one document, which comes last. Texts of any length are taken whole, and an
     empty table gives an empty result. Other columns, whatever their names, come through in `row`.
     """
-    units = materialize(_units(docs, matching))
-    clustered = _clustered(docs, units, matching)
-    document = F.coalesce("row_key.doc_id", F.lit((1 << 63) - 1))
-    shared = materialize(
-        clustered.groupBy("cluster")
-        .agg(F.min(document).alias("first"), F.max(document).alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
-    )
-    repeats = clustered.join(shared, "cluster").select(
-        "row_key", "start", (F.col("start") + F.col("length")).alias("end"), (document != F.col("first")).alias("goes")
-    )
-    removals = materialize(_merged_spans(repeats))
-    release(units, shared)
-
+    texts = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), "text")
+    removals = materialize_job(docs.sparkSession, lambda: _merged_spans(_repeats(texts, matching)))
     removed = F.coalesce("removed", F.array())
     return keyed_rows(docs).join(removals, "row_key", "left").select(
         "row",
@@ -96,122 +43,74 @@ def dedup_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     )
 
 
-def _units(docs: DataFrame, matching: Matching) -> DataFrame:
-    """Each paragraph and anchor: a hash of its words as `unit`, its place, and for a paragraph its `bands`."""
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            words = Words.of(part["text"])
-            hashes = words.hashes()
-            firsts, ends = _paragraphs(words, matching.min_words)
-            anchors = _anchors(words, hashes, matching)
-            for first, end, bands in (
-                (firsts, ends, list_column(_bands(hashes, firsts, ends, matching))),
-                (anchors, anchors + matching.min_words, pa.nulls(len(anchors), pa.list_(pa.int64()))),
-            ):
-                owners, starts, lengths = words.character_spans(first, end)
-                yield pa.record_batch(
-                    {
-                        "row_key": part["row_key"].take(owners),
-                        "unit": run_hashes(hashes, first, end).view(np.int64),
-                        "start": starts.astype(np.int32),
-                        "length": lengths.astype(np.int32),
-                        "bands": bands,
-                    }
-                )
-
-    typed = docs.select(F.col("doc_id").cast("long"), "text")
-    return typed.select(row_key(), "text").mapInArrow(extract, _UNIT_SCHEMA)
-
-
-def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each line that is long enough, and the word after its last."""
-    edges = np.concatenate([[0], np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))])
-    long_enough = np.diff(edges) >= min_words
-    return edges[:-1][long_enough], edges[1:][long_enough]
-
-
-def _shingles(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed shingles of each run of words, one run after the other, and the offsets that delimit them."""
-    counts = ends - firsts - width + 1
-    owners, places = enumerate_groups(counts)
-    return run_hashes(hashes, firsts[owners] + places, firsts[owners] + places + width), offsets_of(counts)
-
-
-def _bands(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, matching: Matching) -> np.ndarray:
-    """One row per paragraph, with a hash of each band of its MinHash signature."""
-    bands, rows = matching.banding
-    shingles, offsets = _shingles(hashes, firsts, ends, matching.shingle_words)
-    shingles = shingles.astype(np.uint32)
-    multipliers = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-    keys = np.zeros((bands, len(firsts)), np.uint64)
-    for number, multiplier in enumerate(multipliers):
-        keys[number // rows] = scramble(keys[number // rows] + np.minimum.reduceat(shingles * multiplier, offsets[:-1]))
-    return keys.T.view(np.int64)
-
-
-def _anchors(words: Words, hashes: np.ndarray, matching: Matching) -> np.ndarray:
-    """The first word of each run of `min_words` that hashes lowest within some run of `passage_words`."""
-    places = np.arange(max(len(hashes) - matching.min_words + 1, 0))
-    least = run_hashes(hashes, places, places + matching.min_words)
-    covered, choices = 1, matching.passage_words - matching.min_words + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        later_is_less = least[step:] < least[:-step]
-        least = np.where(later_is_less, least[step:], least[:-step])
-        places = np.where(later_is_less, places[step:], places[:-step])
-        covered += step
-    text_ends = np.repeat(words.offsets[1:], words.counts)[: len(places)]
-    return np.unique(places[np.arange(len(places)) + matching.passage_words <= text_ends])
-
-
-def _clustered(docs: DataFrame, units: DataFrame, matching: Matching) -> DataFrame:
-    """The place of each unit with its `cluster`: for a paragraph its component, for an anchor its own hash."""
-    paragraphs = units.where(F.col("bands").isNotNull())
+def _repeats(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The `row_key`, `start` and `end` of everything that several documents hold, and whether that copy `goes`."""
+    spark = texts.sparkSession
+    units = materialize(text_units(texts, matching))
+    paragraphs = units.where(F.col("anchor").isNull())
+    stretches = materialize_job(spark, lambda: _colliding_stretches(units.where(F.col("anchor").isNotNull())))
     distinct = materialize(paragraphs.dropDuplicates(["unit"]))
-    banded = distinct.select(F.col("unit").alias("node"), F.explode("bands").alias("bucket"))
-    crowded = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    members = materialize(banded.join(crowded, "bucket", "semi"))
+    members = materialize_job(spark, lambda: _crowded_buckets(distinct))
+
     colliding = distinct.join(members.select(F.col("node").alias("unit")), "unit", "semi")
-    sets = materialize(_shingle_sets(docs, colliding, matching.shingle_words))
-    components = label_components(sets.select("node"), verified_links(members, sets, matching.threshold))
-    merged = materialize(components.where(F.col("node") != F.col("component")).withColumnRenamed("node", "unit"))
-    release(distinct, crowded, members, sets)
-    return (
-        paragraphs.join(merged, "unit", "left")
-        .unionByName(units.where(F.col("bands").isNull()), allowMissingColumns=True)
-        .select("row_key", "start", "length", F.coalesce("component", "unit").alias("cluster"))
+    unsettled = stretches.where(F.col("disputed") & (F.col("first").isNull() | (F.col("first") == _document())))
+    columns = [*UNIT_COLUMNS, F.col("anchor").isNull().alias("is_paragraph")]
+    excerpts = materialize(with_excerpts(colliding.select(columns).union(unsettled.select(columns)), texts))
+    release(distinct)
+
+    windows = materialize(window_units(excerpts.where(~F.col("is_paragraph")), matching.passage_words))
+    merged = materialize_job(spark, lambda: _merged_paragraphs(excerpts.where("is_paragraph"), members, matching))
+    release(excerpts, members)
+
+    clustered = paragraphs.join(merged, "unit", "left").withColumn("unit", F.coalesce("component", "unit"))
+    compared = clustered.select(UNIT_COLUMNS).union(windows)
+    shared = compared.join(_held_by_several(compared, "unit"), "unit")
+    return shared.unionByName(stretches.where(F.col("first").isNotNull()).select(shared.columns)).select(
+        "row_key",
+        "start",
+        (F.col("start") + F.col("length")).alias("end"),
+        (_document() != F.col("first")).alias("goes"),
     )
 
 
-def _shingle_sets(docs: DataFrame, paragraphs: DataFrame, width: int) -> DataFrame:
-    """The `shingles` of each paragraph as a `node`. Few collide, so these are read again rather than all stored."""
-
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in text_slices([pa.record_batch({"text": texts})]):
-            words = Words.of(part["text"])
-            values, offsets = _shingles(words.hashes(), words.offsets[:-1], words.offsets[1:], width)
-            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64)))
-        return pa.concat_arrays(parts)
-
-    places = paragraphs.groupBy("row_key").agg(F.collect_list(F.struct("unit", "start", "length")).alias("places"))
-    cut = F.transform(
-        "places",
-        lambda place: F.struct(
-            place["unit"].alias("node"), F.substring("text", place["start"] + 1, place["length"]).alias("paragraph")
-        ),
-    )
-    return (
-        docs.select(row_key(), "text")
-        .join(places, "row_key")
-        .select(F.inline(cut))
-        .distinct()
-        .select("node", F.array_distinct(shingles("paragraph")).alias("shingles"))
+def _document() -> Column:
+    return F.coalesce("row_key.doc_id", F.lit((1 << 63) - 1))
+
+
+def _held_by_several(units: DataFrame, key: str) -> DataFrame:
+    """Each value of `key` that occurs in more than one document, with the `first` of those."""
+    return materialize(
+        units.groupBy(key)
+        .agg(F.min(_document()).alias("first"), F.max(_document()).alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .drop("last")
     )
 
 
+def _colliding_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches whose anchor several documents hold.
+
+    If several hold the whole stretch, `first` is the least of them. The anchor is `disputed` if its stretches differ.
+    """
+    colliding = materialize(stretches.drop("bands").join(_held_by_several(stretches, "anchor"), "anchor", "semi"))
+    anchors = materialize(colliding.groupBy("anchor").agg((F.min("unit") < F.max("unit")).alias("disputed")))
+    return colliding.join(anchors, "anchor").join(_held_by_several(colliding, "unit"), "unit", "left")
+
+
+def _crowded_buckets(paragraphs: DataFrame) -> DataFrame:
+    """Each distinct paragraph as a `node` in each `bucket` of its bands that holds another one too."""
+    banded = paragraphs.select(F.col("unit").alias("node"), F.explode("bands").alias("bucket"))
+    crowded = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+    return banded.join(crowded, "bucket", "semi")
+
+
+def _merged_paragraphs(excerpts: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
+    """Each paragraph's `unit` that verified links lead to a lesser one, with the least as its `component`."""
+    sets = materialize(shingle_sets(excerpts, matching.shingle_words))
+    components = label_components(sets.select("node"), verified_links(members, sets, matching.threshold))
+    return components.where(F.col("node") != F.col("component")).withColumnRenamed("node", "unit")
+
+
 def _merged_spans(repeats: DataFrame) -> DataFrame:
     """Per `row_key` with any repeat: the spans that go, in order and with those that touch made one."""
     in_order = Window.partitionBy("row_key").orderBy("start", "end")

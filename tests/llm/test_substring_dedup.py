@@ -6,7 +6,8 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.jaccard_links import verified_links
-from skyledger.llm.substring_dedup import Matching, dedup_passages
+from skyledger.llm.passage_units import Matching
+from skyledger.llm.substring_dedup import dedup_passages
 from tests.comparison import grouped
 from tests.llm.corpora import ODD_ROWS, components, counted, documents, prose, reworded, stored_rows
 
@@ -31,6 +32,7 @@ ROWS = [
     (None, PARAGRAPH),
     (6, "\n".join([prose(80, "twice in one text")] * 2)),
     *(between_lines(doc_id, prose(31, "too short")) for doc_id in (7, 8)),
+    *(within_a_line(doc_id, prose(49, "nearly long enough")) for doc_id in (10, 11)),
     *(within_a_line(first + number, passage) for first in (100, 200) for number, passage in enumerate(PASSAGES)),
     *ODD_ROWS,
 ]
@@ -68,7 +70,30 @@ def test_every_passage_of_fifty_words_is_found_inside_other_paragraphs(by_id):
         first, second = by_id[100 + number], by_id[200 + number]
         assert first.shares_passage and not first.removed
         [(start, end)] = second.removed
-        assert second.text[start:end] in passage + " " and len(second.text[start:end].split()) >= 32
+        assert second.text[start:end] == passage + " "
+
+
+def test_a_passage_of_one_word_fewer_stays(by_id):
+    assert not by_id[10].shares_passage and not by_id[11].shares_passage
+
+
+@pytest.mark.parametrize("anchor_words", [2, 5])
+def test_exactly_the_words_of_earlier_windows_go(spark, anchor_words):
+    draw, width = random.Random(anchor_words), 9
+    pool = prose(150, "pool").split() + ["ha"] * 25 + ["tic", "tac"] * 12
+    starts = [[draw.randrange(len(pool)) for _ in range(draw.randrange(5))] for _ in range(70)]
+    texts = [[word for start in some for word in pool[start : start + draw.randrange(3, 22)]] for some in starts]
+    texts += texts[:10]
+    windows = [[tuple(text[start : start + width]) for start in range(len(text) - width + 1)] for text in texts]
+
+    def expected(n: int) -> tuple:
+        earlier, others = set().union(*windows[:n]), set().union(*windows[:n], *windows[n + 1 :])
+        gone = {start + step for start, window in enumerate(windows[n]) if window in earlier for step in range(width)}
+        return not others.isdisjoint(windows[n]), [word for place, word in enumerate(texts[n]) if place not in gone]
+
+    matching = Matching(min_words=1000, passage_words=width, anchor_words=anchor_words)
+    found = dedup_passages(documents(spark, enumerate(map(" ".join, texts))), matching).orderBy("row.doc_id").collect()
+    assert [(row.shares_passage, row.kept_text.split()) for row in found] == list(map(expected, range(len(texts))))
 
 
 def test_kept_and_removed_text_add_up_to_the_original(results):

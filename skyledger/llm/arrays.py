@@ -46,6 +46,15 @@ def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
 
 
+def doubling_steps(width: int) -> Iterator[int]:
+    """The shifts by which combining an array with itself, again and again, comes to cover `width` neighbours."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        yield step
+        covered += step
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers: the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -2,7 +2,7 @@
 
 1. `LatentSpace` is fitted to the TF-IDF passages of the corpus and the benchmark.
 2. A window slides over every text in half steps. Its cosine with each benchmark passage in the latent space
-   picks the candidates.
+   picks the candidates. Those that lack too many of the passage's words to be confirmed are screened out in bulk.
 3. A candidate is confirmed by the longest common subsequence of words, in which a word weighs its IDF, so that
    common words alone prove nothing. A looser match is enough if the item's answer stands nearby, and a
    shorter one if it is unbroken.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import enumerate_groups, text_slices
+from skyledger.llm.arrays import doubling_steps, enumerate_groups, text_slices
 from skyledger.llm.corpus import keyed_rows, row_key
 from skyledger.llm.latent_space import LatentSpace, Passages
 from skyledger.llm.words import Words
@@ -29,7 +29,10 @@ from skyledger.sources.scratch import materialize
 BLOCK_BYTES = 8 << 20
 WINDOWS_AT_ONCE = 1024
 PASSAGES_AT_ONCE = 4096
+CANDIDATES_AT_ONCE = 4096
+SCREEN_BUCKETS = 4096
 
+_ROUNDING_SLACK = 1e-4
 _MATCH_SCHEMA = (
     "row_key struct<doc_id: long, text_hash: long>, item_id long, cosine double, overlap double, has_answer boolean"
 )
@@ -115,6 +118,42 @@ def drop_contaminated(
     return keyed_rows(docs).join(materialize(matches.select("row_key").distinct()), "row_key", "anti").select("row.*")
 
 
+@dataclass(frozen=True)
+class Screen:
+    """A test of many candidates at once that asks only which words are there, and so refuses no match.
+
+    Column `p` describes passage `p` and the words that an unbroken run could add on either side: their
+    `buckets`, or 0 for no word, and their `shares` of the passage's weight.
+    """
+
+    evidence: Evidence
+    buckets: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(
+        cls, evidence: Evidence, hashes: np.ndarray, weights: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+    ) -> "Screen":
+        """For the passages from `firsts` up to `ends`, given the hash and the weight of every word."""
+        more = evidence.min_run_words - 1
+        places = firsts + np.arange(-more, (ends - firsts).max(initial=0) + more)[:, None]
+        in_reach = (0 <= places) & (places < np.minimum(ends + more, len(hashes)))
+        buckets = _buckets(hashes).take(places, mode="clip") * in_reach
+        shares = weights.take(places, mode="clip") * ((firsts <= places) & (places < ends))
+        return cls(evidence, buckets, shares / shares.sum(axis=0))
+
+    def passes(self, surroundings: np.ndarray, windows: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """For each candidate, whether the words in its window's row of `surroundings` could confirm its passage."""
+        seen = np.zeros((len(surroundings), SCREEN_BUCKETS + 1), bool)
+        np.put_along_axis(seen, _buckets(surroundings), True, axis=1)
+        present = seen.take(windows * seen.shape[1] + self.buckets.take(passages, axis=1))
+        needed = min(self.evidence.min_overlap, self.evidence.min_overlap_with_answer)
+        heavy = (present * self.shares.take(passages, axis=1)).sum(axis=0) >= needed - _ROUNDING_SLACK
+        for step in doubling_steps(self.evidence.min_run_words):
+            present = present[:-step] & present[step:]
+        return heavy | present.any(axis=0)
+
+
 @dataclass(frozen=True)
 class Targets:
     """One block of the benchmark, cut into passages of about the length of a window.
@@ -136,6 +175,7 @@ class Targets:
     directions: np.ndarray
     least_cosines: np.ndarray
     usual_length: float
+    screen: Screen
 
     @classmethod
     def of(cls, items: pa.Table, space: LatentSpace, evidence: Evidence) -> "Targets":
@@ -171,16 +211,22 @@ class Targets:
             latent / lengths[:, None],
             (evidence.min_cosine * verbatim).astype(np.float32),
             usual_length,
+            Screen.of(evidence, hashes, space.vocabulary.weights(hashes), firsts, ends),
         )
 
     def matches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The best confirmed match of each row of `row_key` and `text` with each item."""
-        words = Words.of(docs["text"])
-        hashes, step, best = words.hashes(), self.space.passage_words // 2, {}
+        words, width = Words.of(docs["text"]), self.space.passage_words
+        hashes, step, best = words.hashes(), width // 2, {}
         halves = Passages.of(hashes, words.counts, step, spare=1)
         for windows, passages, cosines in self._candidates(halves.terms):
+            windows, which = np.unique(windows, return_inverse=True)
             rows = np.searchsorted(halves.offsets, windows, side="right") - 1
-            for row, start, passage, cosine in zip(rows, (windows - halves.offsets[rows]) * step, passages, cosines):
+            starts = (windows - halves.offsets[rows]) * step
+            around = (words.offsets[rows] + starts)[:, None] + np.arange(-width, 2 * width)
+            kept = self.screen.passes(hashes.take(around, mode="clip"), which, passages)
+            which = which[kept]
+            for row, start, passage, cosine in zip(rows[which], starts[which], passages[kept], cosines[kept]):
                 if verdict := self._confirm(hashes[words.offsets[row] : words.offsets[row + 1]], start, passage):
                     key = (row, self.owners[passage])
                     best[key] = max(best.get(key, ()), (*verdict, float(cosine)))
@@ -211,8 +257,9 @@ class Targets:
             for first in range(0, len(self.directions), PASSAGES_AT_ONCE):
                 cosines = windows @ self.directions[first : first + PASSAGES_AT_ONCE].T
                 found = np.flatnonzero(cosines >= self.least_cosines[first : first + PASSAGES_AT_ONCE])
-                rows, columns = np.divmod(found, cosines.shape[1])
-                yield start + rows, first + columns, cosines[rows, columns]
+                for done in range(0, len(found), CANDIDATES_AT_ONCE):
+                    rows, columns = np.divmod(found[done : done + CANDIDATES_AT_ONCE], cosines.shape[1])
+                    yield start + rows, first + columns, cosines[rows, columns]
 
     def _confirm(self, text: np.ndarray, start: int, passage: int) -> tuple[float, bool] | None:
         """The overlap of a passage with the words around a window, and whether the answer is near; None if too weak."""
@@ -237,9 +284,8 @@ class Targets:
         more, item = self.evidence.min_run_words - 1, self.owners[passage]
         first = max(self.firsts[passage] - more, self.item_offsets[item])
         runs = self.hashes[first : min(self.ends[passage] + more, self.item_offsets[item + 1]), None] == words
-        while more and runs.any():
-            step = min(self.evidence.min_run_words - more, more)
-            runs, more = runs[:-step, :-step] & runs[step:, step:], more - step
+        for step in doubling_steps(self.evidence.min_run_words):
+            runs = runs[:-step, :-step] & runs[step:, step:]
         return bool(runs.any())
 
 
@@ -252,3 +298,7 @@ def heaviest_common_subsequence(equal: np.ndarray, weights: np.ndarray) -> float
     for matches, weight in zip(equal, weights):
         best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weight * matches))
     return float(best[-1])
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (1 + hashes % np.uint64(SCREEN_BUCKETS)).astype(np.uint16)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import enumerate_groups, list_column, offsets_of, scramble, text_slices
+from skyledger.llm.arrays import doubling_steps, enumerate_groups, list_column, offsets_of, scramble, text_slices
 from skyledger.llm.words import Words, run_hashes
 
 UNIT_COLUMNS = ["row_key", "unit", "start", "length"]
@@ -169,13 +169,10 @@ def _stretches(words: Words, hashes: np.ndarray, matching: Matching) -> tuple[np
     """The first word of each stretch, the word after its last, and its anchor. Of equal hashes the first wins."""
     places = np.arange(max(len(hashes) - matching.anchor_words + 1, 0))
     least = run_hashes(hashes, places, places + matching.anchor_words)
-    covered, choices = 1, matching.passage_words - matching.anchor_words + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
+    for step in doubling_steps(matching.passage_words - matching.anchor_words + 1):
         later_is_less = least[step:] < least[:-step]
         least = np.where(later_is_less, least[step:], least[:-step])
         places = np.where(later_is_less, places[step:], places[:-step])
-        covered += step
     _, windows = _runs(words.offsets[:-1], words.offsets[1:], matching.passage_words)
     firsts = windows[np.diff(places[windows], prepend=-1) != 0]
     lasts = windows[np.diff(places[windows], append=-1) != 0]

@@ -8,7 +8,15 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import linear_algebra, queries
-from skyledger.llm.decontamination import contamination, drop_contaminated, find_matches, heaviest_common_subsequence
+from skyledger.llm.decontamination import (
+    Evidence,
+    Screen,
+    Targets,
+    contamination,
+    drop_contaminated,
+    find_matches,
+    heaviest_common_subsequence,
+)
 from skyledger.llm.latent_space import LatentSpace, Passages
 from skyledger.llm.words import Words
 from tests.llm.corpora import ODD_ROWS, counted, documents, prose, reworded, stored_rows
@@ -96,6 +104,24 @@ def test_a_benchmark_far_smaller_than_the_rank_is_found_at_every_offset(spark):
     assert counted(drop_contaminated(docs, benchmark(spark).where("item_id = 20")).select("doc_id")) == counted([(99,)])
 
 
+def test_the_screen_refuses_no_match_and_nearly_all_clean_text(spark, monkeypatch):
+    rows = [*ROWS[95:110], *ROWS[215:222], *(row for row in ROWS if row[0] in (5001, 5002, 5006, 5007))]
+    items = benchmark(spark).where("item_id BETWEEN 95 AND 110 OR item_id BETWEEN 230 AND 240 OR item_id >= 500")
+    targets = Targets.of(items.toArrow(), LatentSpace.fit(documents(spark, rows), items), Evidence(min_cosine=-9))
+    batch = pa.record_batch(list(zip(*rows)), names=["row_key", "text"])
+    screened, passes, verdicts = targets.matches(batch), Screen.passes, []
+
+    def pass_all(*arguments) -> np.ndarray:
+        verdicts.append(passes(*arguments))
+        return np.ones_like(verdicts[-1])
+
+    monkeypatch.setattr(Screen, "passes", pass_all)
+    assert targets.matches(batch) == screened and len(screened) == 17
+    verdicts.clear()
+    targets.matches(pa.record_batch({"row_key": [1], "text": [prose(3000, "clean")]}))
+    assert np.concatenate(verdicts).mean() < 0.02
+
+
 def test_empty_tables_drop_nothing(spark):
     docs = documents(spark, ROWS[:3])
     assert counted(drop_contaminated(docs, benchmark(spark).drop("answer").limit(0))) == counted(docs)

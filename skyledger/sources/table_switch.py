@@ -57,12 +57,35 @@ def current_layout(spark: SparkSession, name: str) -> Layout | None:
     return Layout(columns, unquote(table.location().toString()), partition_by, partitions)
 
 
+def standing_name(spark: SparkSession, name: str) -> str:
+    """Where the table `name` is found: under that name, unless a swap is between its renames or has died there.
+
+    Only then do the predecessor and the successor of one swap exist together, and the predecessor is the table.
+    """
+    schema, table = name.lower().split(".")
+    if spark.catalog.tableExists(name) or not spark.catalog.databaseExists(schema):
+        return name
+    listed = {row.tableName for row in spark.sql(f"SHOW TABLES IN {schema} LIKE '{table}_*'").collect()}
+    for swap in {other.rpartition("_")[2] for other in listed}:
+        successor, predecessor = _swap_names(table, swap)
+        if {successor, predecessor} <= listed:
+            return f"{schema}.{predecessor}"
+    return name
+
+
+def undo_broken_swap(spark: SparkSession, name: str) -> None:
+    """Give a table its name back if its last writer died in a swap. Only the table's one writer may call this."""
+    if (predecessor := standing_name(spark, name)) != name:
+        logger.warning("the last write to %s died part-way; going on from the table as it was before", name)
+        spark.sql(f"ALTER TABLE {predecessor} RENAME TO {name}")
+
+
 def switch_tables(spark: SparkSession, changes: Mapping[str, tuple[Layout | None, Layout]]) -> None:
     """Take each named table from its present layout to a new one, in order. A failure undoes the earlier steps.
 
     A new location, or partitions that are only added, take one statement. For anything else a successor is
     defined and swapped in, so a reader never finds old and new partitions mixed. The catalog cannot swap in one
-    step, and the name is missing for the moment between two renames. Dropping an external table keeps its files.
+    step, so between two renames only `standing_name` finds the table. Dropping an external table keeps its files.
     """
     predecessors = []
     with ExitStack() as undo:
@@ -97,7 +120,7 @@ def switch_tables(spark: SparkSession, changes: Mapping[str, tuple[Layout | None
             elif spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not an external table, and redefining it would delete its data")
             else:
-                successor, predecessor = (f"{name}_{role}_{uuid.uuid4().hex}" for role in ("new", "old"))
+                successor, predecessor = _swap_names(name, uuid.uuid4().hex)
                 create(successor, new)
                 rename(name, predecessor)
                 rename(successor, name)
@@ -116,6 +139,10 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _swap_names(name: str, swap: str) -> tuple[str, str]:
+    return f"{name}_new_{swap}", f"{name}_old_{swap}"
+
+
 def _clause(partition: str) -> str:
     values = (level.split("=", 1) for level in partition.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in values)})"

@@ -19,7 +19,15 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.folders import NewFolder, qualified_path
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.table_switch import Layout, column_definitions, current_layout, literal, switch_tables
+from skyledger.sources.table_switch import (
+    Layout,
+    column_definitions,
+    current_layout,
+    literal,
+    standing_name,
+    switch_tables,
+    undo_broken_swap,
+)
 from skyledger.sources.versions import OwnVersions, superseded_versions
 
 KEEP_REPLACED_HOURS = 6
@@ -97,11 +105,11 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether `table` has been published."""
-        return self.spark.catalog.tableExists(self.catalog_name(table))
+        return self.spark.catalog.tableExists(self._standing_name(table))
 
     def read(self, table: str) -> DataFrame:
         """The published rows of `table`."""
-        return self.spark.table(self.catalog_name(table))
+        return self.spark.table(self._standing_name(table))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of a write that need not be published yet."""
@@ -172,6 +180,8 @@ class Warehouse:
             if old is None:
                 schema = name.partition(".")[0]
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/{schema}')}")
+            else:
+                undo_broken_swap(self.spark, name)
         switch_tables(self.spark, changes)
         for staged, (old, new) in zip(writes, changes.values(), strict=True):
             self._versions.switched({staged.location, *(old.folders if old else ())}, new.folders)
@@ -182,17 +192,20 @@ class Warehouse:
 
     def partition_columns(self, table: str) -> tuple[str, ...]:
         """The columns by which `table` is partitioned."""
-        described = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.catalog_name(table)}").collect()]
+        described = [row.col_name for row in self.spark.sql(f"DESCRIBE {self._standing_name(table)}").collect()]
         return tuple(described[described.index("# col_name") + 1 :]) if "# col_name" in described else ()
 
     def partitions(self, table: str) -> list[str]:
         """The names of the partitions of a partitioned table; none if it has not been published."""
         if not self.exists(table):
             return []
-        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()]
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self._standing_name(table)}").collect()]
+
+    def _standing_name(self, table: str) -> str:
+        return standing_name(self.spark, self.catalog_name(table))
 
     def _layout(self, table: str) -> Layout | None:
-        return current_layout(self.spark, self.catalog_name(table))
+        return current_layout(self.spark, self._standing_name(table))
 
     def _change_for(self, staged: Staged) -> tuple[Layout | None, Layout]:
         """The table's layout now, and with `staged` published."""

@@ -56,6 +56,31 @@ def test_a_failed_swap_gives_the_old_table_its_name_back(spark, warehouse, monke
     assert rows_of(warehouse.read(TABLE)) == [(0,), (1,)]
 
 
+def test_a_writer_that_dies_between_the_renames_loses_no_earlier_batch(spark, warehouse, monkeypatch):
+    for batch_id in (0, 1):
+        append_batch(warehouse, TABLE, spark.range(1), batch_id)
+    sql, refused = spark.sql, []
+
+    def dead_from_last_rename(statement: str):
+        if refused or ("_new_" in statement and "RENAME" in statement):
+            refused.append(statement)
+            raise RuntimeError(FAULT)
+        return sql(statement)
+
+    for _ in range(2):
+        refused.clear()
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=FAULT):
+            patch.setattr(spark, "sql", dead_from_last_rename)
+            append_batch(warehouse, TABLE, spark.range(5, 6), 1)
+        assert warehouse.exists(TABLE) and not spark.catalog.tableExists(warehouse.catalog_name(TABLE))
+        assert rows_of(warehouse.read(TABLE), "batch_id", "id") == [(0, 0), (1, 0)]
+
+    append_batch(warehouse, TABLE, spark.range(5, 6), 1)
+    assert rows_of(spark.table(warehouse.catalog_name(TABLE)), "batch_id", "id") == [(0, 0), (1, 5)]
+    spark.sql(f"DROP TABLE {warehouse.catalog_name(TABLE)}")
+    assert not warehouse.exists(TABLE)
+
+
 @pytest.mark.parametrize(("ids", "kept", "apart"), [((0, 3), [0], [1, 2]), ((1, 2), [], [1]), ((0, 0), [], [])])
 def test_rows_set_aside_are_no_part_of_the_table(spark, warehouse, ids, kept, apart):
     staged = warehouse.stage(TABLE, spark.range(*ids).selectExpr("id", "nullif(id, 0) AS other"), aside="other")

@@ -166,14 +166,16 @@ def _bands(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, matching: M
 
 
 def _stretches(words: Words, hashes: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word of each stretch, the word after its last, and its anchor. Of equal hashes the first wins."""
+    """The first word of each stretch, the word after its last, and its anchor.
+
+    A few words that are repeated over and over keep their anchor, and so make one stretch however long they go on.
+    """
     places = np.arange(max(len(hashes) - matching.anchor_words + 1, 0))
-    least = run_hashes(hashes, places, places + matching.anchor_words)
+    anchors = run_hashes(hashes, places, places + matching.anchor_words)
     for step in doubling_steps(matching.passage_words - matching.anchor_words + 1):
-        later_is_less = least[step:] < least[:-step]
-        least = np.where(later_is_less, least[step:], least[:-step])
-        places = np.where(later_is_less, places[step:], places[:-step])
-    _, windows = _runs(words.offsets[:-1], words.offsets[1:], matching.passage_words)
-    firsts = windows[np.diff(places[windows], prepend=-1) != 0]
-    lasts = windows[np.diff(places[windows], append=-1) != 0]
-    return firsts, lasts + matching.passage_words, least[firsts]
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+    owners, windows = _runs(words.offsets[:-1], words.offsets[1:], matching.passage_words)
+    edges = np.ones(len(windows) + 1, bool)
+    edges[1:-1] = (np.diff(owners) != 0) | (np.diff(anchors[windows]) != 0)
+    firsts, lasts = windows[edges[:-1]], windows[edges[1:]]
+    return firsts, lasts + matching.passage_words, anchors[firsts]

@@ -5,8 +5,9 @@ import random
 import pytest
 
 from skyledger.llm import queries
+from skyledger.llm.corpus import row_key
 from skyledger.llm.jaccard_links import verified_links
-from skyledger.llm.passage_units import Matching
+from skyledger.llm.passage_units import Matching, text_units
 from skyledger.llm.substring_dedup import dedup_passages
 from tests.comparison import grouped
 from tests.llm.corpora import ODD_ROWS, components, counted, documents, prose, reworded, stored_rows
@@ -96,6 +97,12 @@ def test_exactly_the_words_of_earlier_windows_go(spark, anchor_words):
     assert [(row.shares_passage, row.kept_text.split()) for row in found] == list(map(expected, range(len(texts))))
 
 
+def test_words_repeated_over_and_over_make_one_stretch(spark):
+    texts = documents(spark, [(1, "ha " * 50_000), (2, "ha " * 60), (3, "tic tac " * 50_000)]).select(row_key(), "text")
+    stretches = text_units(texts, Matching()).where("anchor IS NOT NULL").select("row_key.doc_id", "start", "length")
+    assert counted(stretches) == counted([(1, 0, 150_000), (2, 0, 180), (3, 0, 400_000)])
+
+
 def test_kept_and_removed_text_add_up_to_the_original(results):
     for row in results:
         text = row.kept_text

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import spanning_links
 from skyledger.llm.expressions import indices
+from skyledger.llm.salting import salted_join
 from skyledger.sources.scratch import materialize, release
 
 SHINGLES_AT_ONCE = 4096
@@ -23,14 +24,13 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float, tile_s
 
     `members` has a row per `bucket` and `node`, and `sets` each node's distinct `shingles`.
     """
-    leaders = materialize(members.groupBy("bucket").agg(F.min("node").alias("leader")))
-    followers = materialize(members.join(leaders, "bucket").where(F.col("node") != F.col("leader")))
+    leaders = materialize(members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("count")))
+    followers = materialize(salted_join(members, leaders, ["bucket"]).where(F.col("node") != F.col("leader")))
+    pairs = followers.select("leader", "node").distinct().join(sets, "node")
+    largest_buckets = leaders.groupBy("leader").agg(F.max("count").alias("count"))
     common = F.size(F.array_intersect("shingles", "leader_shingles"))
     stars = materialize(
-        followers.select("leader", "node")
-        .distinct()
-        .join(sets, "node")
-        .join(sets.toDF("leader", "leader_shingles"), "leader")
+        salted_join(pairs, sets.toDF("leader", "leader_shingles"), ["leader"], counts=largest_buckets)
         .where(common / (F.size("shingles") + F.size("leader_shingles") - common) >= threshold)
         .select("leader", "node", F.lit(True).alias("matches"))
     )
@@ -47,12 +47,13 @@ def _stray_links(judged: DataFrame, sets: DataFrame, threshold: float, tile_size
     """Each tile of a bucket's strays, as rows, meets each tile of all its followers, as columns."""
     grids = materialize(
         judged.groupBy("bucket")
-        .agg(F.count_if("stray").alias("strays"), F.count("*").alias("followers"))
-        .where((F.col("strays") > 0) & (F.col("followers") > 1))
+        .agg(F.count_if("stray").alias("strays"), F.count("*").alias("count"))
+        .where((F.col("strays") > 0) & (F.col("count") > 1))
         .select(
             "bucket",
+            "count",
             F.ceil(F.col("strays") / tile_size).cast("int").alias("rows"),
-            F.ceil(F.col("followers") / tile_size).cast("int").alias("columns"),
+            F.ceil(F.col("count") / tile_size).cast("int").alias("columns"),
         )
     )
     own_row, own_column = (F.pmod(F.hash("node"), F.col(name)) for name in ("rows", "columns"))
@@ -64,7 +65,7 @@ def _stray_links(judged: DataFrame, sets: DataFrame, threshold: float, tile_size
         return _tile_links(tile.filter(tile["as_stray"]), tile.filter(pc.invert(tile["as_stray"])), threshold)
 
     return (
-        judged.join(grids, "bucket")
+        salted_join(judged, grids, ["bucket"])
         .join(sets, "node")
         .select(
             "bucket",

@@ -1,7 +1,7 @@
 """Removing lines that many documents share, such as menus, footers and licence notices.
 
 Everything runs in the JVM. Only hashes and positions are counted; a text is shuffled once, to meet
-the positions that it loses.
+the positions that it loses. The occurrences of a very common line are salted over many tasks.
 """
 
 import string
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import WHITE_SPACE, keyed_rows, row_key, text_or_empty
 from skyledger.llm.expressions import indices, let
+from skyledger.llm.salting import salted_join
 from skyledger.sources.scratch import materialize, release
 
 _HASH = ["hash_high", "hash_low"]
@@ -32,12 +33,16 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10, ke
     lines = materialize(_hashed_lines(docs, min_chars))
     common = materialize(
         lines.groupBy(*_HASH)
-        .agg(F.count_distinct(F.struct("row_key.doc_id")).alias("documents"), F.min("row_key.doc_id").alias("first"))
+        .agg(
+            F.count_distinct(F.struct("row_key.doc_id")).alias("documents"),
+            F.min("row_key.doc_id").alias("first"),
+            F.count("*").alias("count"),
+        )
         .where(F.col("documents") >= min_documents)
         .drop("documents")
     )
     dropped = materialize(
-        lines.join(common, _HASH)
+        salted_join(lines, common, _HASH)
         .where(~(F.lit(keep_first) & F.col("row_key.doc_id").eqNullSafe(F.col("first"))))
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("dropped"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import spanning_links
 from skyledger.llm.corpus import keyed_rows, row_key, text_or_empty
+from skyledger.llm.salting import salted_join
 from skyledger.operators.components import label_components
 from skyledger.sources.scratch import materialize, release
 
@@ -62,13 +63,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, til
     """
     rows = materialize(docs.select(row_key(), fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
     null_ids_last = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
-    distinct = materialize(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min(null_ids_last).alias("first")))
+    first, count = F.min(null_ids_last).alias("first"), F.count("*").alias("count")
+    distinct = materialize(rows.groupBy(F.col("fingerprint").alias("node")).agg(first, count))
     tiles = materialize(_tiles(_sliced(distinct, radius), tile_size))
     labelled = materialize(label_components(distinct, _links(tiles, radius)))
-    firsts = materialize(labelled.groupBy("component").agg(F.min("first")["row_key"].alias("first_row")))
-    groups = materialize(labelled.join(firsts, "component").select(F.col("node").alias("fingerprint"), "first_row"))
+    firsts = materialize(labelled.groupBy("component").agg(F.min("first")["row_key"].alias("first_row"), count))
+    members = labelled.select(F.col("node").alias("fingerprint"), "count", "component")
+    groups = materialize(salted_join(members, firsts, ["component"]).drop("component"))
     release(distinct, tiles, labelled, firsts)
-    return rows.join(groups, "fingerprint").select(
+    return salted_join(rows, groups, ["fingerprint"]).select(
         "row_key.doc_id", "fingerprint", F.col("first_row.doc_id").alias("component_id"), "row_key", "first_row"
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import keyed_rows, row_key, text_or_empty
 from skyledger.llm.jaccard_links import verified_links
 from skyledger.llm.passage_units import UNIT_COLUMNS, Matching, shingle_sets, text_units, window_units, with_excerpts
+from skyledger.llm.salting import salted_join
 from skyledger.operators.components import label_components
 from skyledger.sources.scratch import materialize, materialize_job, release
 
@@ -62,9 +63,9 @@ def _repeats(texts: DataFrame, matching: Matching) -> DataFrame:
     merged = materialize_job(spark, lambda: _merged_paragraphs(excerpts.where("is_paragraph"), members, matching))
     release(excerpts, members)
 
-    clustered = paragraphs.join(merged, "unit", "left").withColumn("unit", F.coalesce("component", "unit"))
-    compared = clustered.select(UNIT_COLUMNS).union(windows)
-    shared = compared.join(_held_by_several(compared, "unit"), "unit")
+    clustered = salted_join(paragraphs.select(UNIT_COLUMNS), merged, ["unit"], "left", _repeated(paragraphs, "unit"))
+    compared = clustered.withColumn("unit", F.coalesce("component", "unit")).select(UNIT_COLUMNS).union(windows)
+    shared = salted_join(compared, _held_by_several(compared, "unit"), ["unit"])
     return shared.unionByName(stretches.where(F.col("first").isNotNull()).select(shared.columns)).select(
         "row_key",
         "start",
@@ -77,11 +78,16 @@ def _document() -> Column:
     return F.coalesce("row_key.doc_id", F.lit((1 << 63) - 1))
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of `key` that more than one row has, with their `count`."""
+    return materialize(rows.groupBy(key).count().where(F.col("count") > 1))
+
+
 def _held_by_several(units: DataFrame, key: str) -> DataFrame:
-    """Each value of `key` that occurs in more than one document, with the `first` of those."""
+    """Each value of `key` that occurs in more than one document, with the `first` of those and its `count`."""
     return materialize(
         units.groupBy(key)
-        .agg(F.min(_document()).alias("first"), F.max(_document()).alias("last"))
+        .agg(F.min(_document()).alias("first"), F.max(_document()).alias("last"), F.count("*").alias("count"))
         .where(F.col("first") < F.col("last"))
         .drop("last")
     )
@@ -92,16 +98,18 @@ def _colliding_stretches(stretches: DataFrame) -> DataFrame:
 
     If several hold the whole stretch, `first` is the least of them. The anchor is `disputed` if its stretches differ.
     """
-    colliding = materialize(stretches.drop("bands").join(_held_by_several(stretches, "anchor"), "anchor", "semi"))
-    anchors = materialize(colliding.groupBy("anchor").agg((F.min("unit") < F.max("unit")).alias("disputed")))
-    return colliding.join(anchors, "anchor").join(_held_by_several(colliding, "unit"), "unit", "left")
+    shared = _held_by_several(stretches, "anchor")
+    colliding = materialize(salted_join(stretches.drop("bands"), shared, ["anchor"], "semi"))
+    disputed = (F.min("unit") < F.max("unit")).alias("disputed")
+    anchors = materialize(colliding.groupBy("anchor").agg(disputed, F.count("*").alias("count")))
+    judged = salted_join(colliding, anchors, ["anchor"])
+    return salted_join(judged, _held_by_several(colliding, "unit"), ["unit"], "left")
 
 
 def _crowded_buckets(paragraphs: DataFrame) -> DataFrame:
     """Each distinct paragraph as a `node` in each `bucket` of its bands that holds another one too."""
     banded = paragraphs.select(F.col("unit").alias("node"), F.explode("bands").alias("bucket"))
-    crowded = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return banded.join(crowded, "bucket", "semi")
+    return salted_join(banded, _repeated(banded, "bucket"), ["bucket"], "semi")
 
 
 def _merged_paragraphs(excerpts: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:

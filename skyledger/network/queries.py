@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.network import connections, graphs, rotations, timetable
-from skyledger.plans.cleaning import read_clean_flights
+from skyledger.plans.cleaning import read_clean_flights, read_clean_flights_in_shares
 from skyledger.sources.dataset import read_table
 
 
@@ -35,7 +35,7 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_rotation_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights chained into aircraft rotations, with inherited delay traced to its source."""
     return rotations.aircraft_rotation_inference(
-        read_clean_flights(spark, data_dir),
+        read_clean_flights_in_shares(spark, data_dir),
         read_table(spark, data_dir, "airports"),
     )
 

@@ -5,20 +5,29 @@ took over its aircraft. Each arrival feeds at most one departure, and each depar
 one arrival.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.outcomes import main_cause, was_cancelled, was_diverted
 from skyledger.network.timetable import INSTANTS, with_utc_minutes
-from skyledger.operators.chains import trace_to_roots
+from skyledger.operators.chains import trace_by_region
+from skyledger.operators.copies import TASK_ROWS, tasks_for
+from skyledger.operators.joins import null_safe_join
 from skyledger.operators.sampling import content_hash
-from skyledger.operators.sequences import Sequences
+from skyledger.operators.sequences import SLICE_ROWS, Sequences
 from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from skyledger.sources.scratch import materialize
 
+# Rotations seldom outlast a day, so few cross from one such period of an airline into the next.
+REGION_DAYS = 32
+
+_STAND = ("airline_code", "airport_code")
+_STRETCH = (*_STAND, "stretch")
+
 
 def aircraft_rotation_inference(
     flights: DataFrame, airports: DataFrame, min_turn_minutes: int = 25, max_turn_minutes: int = 240
@@ -35,22 +44,15 @@ def aircraft_rotation_inference(
     `unrecorded`; it is `untraced` if the trail ends at a flight whose inbound one is not known.
     """
     legs = materialize(_timed_legs(flights, airports))
-    found: list[DataFrame] = []
-    for rule in _rules(min_turn_minutes, max_turn_minutes):
-        arrivals, departures = legs.where(~F.col("diverted") & rule.arrivals), legs.where(rule.departures)
-        if found:
-            taken = reduce(DataFrame.union, found)
-            arrivals = arrivals.join(taken.selectExpr("parent AS node"), "node", "anti")
-            departures = departures.join(taken, "node", "anti")
-        found.append(materialize(_match(arrivals, departures, rule)))
-    return _describe(legs, reduce(DataFrame.union, found))
+    return _describe(legs, materialize(_links(_movements(legs), _rules(min_turn_minutes, max_turn_minutes))))
 
 
 @dataclass(frozen=True)
 class _Rule:
     """One way to match `arrivals` and `departures` that agree in `keys`.
 
-    An aircraft is `ready` at one minute and `needed` at another, and a match stands if it `fits`.
+    An aircraft is `ready` at one minute and `needed` at another, and a match stands if the timetable leaves
+    from `min_turn` to `max_turn` minutes between the two flights.
     """
 
     basis: str
@@ -59,7 +61,8 @@ class _Rule:
     departures: Column
     ready: str
     needed: str
-    fits: Column
+    min_turn: int
+    max_turn: int
 
 
 def _rules(min_turn: int, max_turn: int) -> list[_Rule]:
@@ -68,19 +71,17 @@ def _rules(min_turn: int, max_turn: int) -> list[_Rule]:
     A flight that reports a late aircraft takes only a late arrival. The last rule asks for the turnaround by the
     timetable and by the clock at once, so an arrival that is unfit for a departure no longer hides one that fits.
     """
-    numbered, inherits = F.isnotnull("fl_number"), F.col("late_aircraft_minutes") > 0
-    late, any_arrival = F.expr("actual_arrival > scheduled_arrival"), F.lit(True)
-    turn = F.col("turn_minutes")
+    numbered, any_arrival = F.isnotnull("fl_number"), F.lit(True)
+    late = inherits = F.col("late")
 
     def turnaround(arrivals: Column, departures: Column, landed: str, needed: str) -> _Rule:
-        ready = f"{landed} + {min_turn}"
-        return _Rule("turnaround", (), arrivals, departures, ready, needed, turn.between(min_turn, max_turn))
+        return _Rule("turnaround", (), arrivals, departures, f"{landed} + {min_turn}", needed, min_turn, max_turn)
 
-    by_timetable = ("scheduled_arrival", "scheduled_departure")
-    by_clock = ("actual_arrival", "actual_departure")
-    by_both = ("greatest(scheduled_arrival, actual_arrival)", "least(scheduled_departure, actual_departure)")
+    by_timetable = ("scheduled", "scheduled")
+    by_clock = ("actual", "actual")
+    by_both = ("greatest(scheduled, actual)", "least(scheduled, actual)")
     return [
-        _Rule("flight_number", ("fl_number",), numbered, numbered, *by_timetable, turn <= max_turn),
+        _Rule("flight_number", ("fl_number",), numbered, numbered, *by_timetable, 0, max_turn),
         turnaround(late, inherits, *by_clock),
         turnaround(any_arrival, ~inherits, *by_clock),
         turnaround(any_arrival, ~inherits, *by_both),
@@ -107,78 +108,134 @@ def _timed_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def _match(arrivals: DataFrame, departures: DataFrame, rule: _Rule) -> DataFrame:
-    """Give each departure (`node`) the latest arrival (`parent`) at its airport that is ready and still free.
-
-    Aircraft on the ground form a stack. Its height is a running sum over the movements, and a
-    departure takes the aircraft that last brought the stack to the height it leaves from. Both
-    steps are window calculations, so no arrival is ever compared with more than one departure.
-    """
-    keys = ["airline_code", *rule.keys]
-    stand = [*keys, "airport_code"]
-    order = ["minute", "departs", "node"]
-    landing = arrivals.selectExpr(
-        *keys,
+def _movements(legs: DataFrame) -> DataFrame:
+    """Each leg's departure, which is `late` if it reports a late aircraft, and its arrival unless it was diverted."""
+    common = ["airline_code", "fl_number", "node", f"unix_date(fl_date) div {REGION_DAYS} AS period"]
+    landing = legs.where(~F.col("diverted")).selectExpr(
+        *common,
         "dest AS airport_code",
-        f"{rule.ready} AS minute",
         "false AS departs",
-        "node",
+        "actual_arrival > scheduled_arrival AS late",
         "scheduled_arrival AS scheduled",
         "actual_arrival AS actual",
-        "actual_arrival > scheduled_arrival AS late",
     )
-    leaving = departures.selectExpr(
-        *keys,
+    leaving = legs.selectExpr(
+        *common,
         "origin AS airport_code",
-        f"{rule.needed} AS minute",
         "true AS departs",
-        "node",
+        "late_aircraft_minutes > 0 AS late",
         "scheduled_departure AS scheduled",
         "actual_departure AS actual",
-        "late_aircraft_minutes > 0 AS late",
     )
-    departs = F.col("departs")
+    return landing.unionByName(leaving)
+
+
+def _links(movements: DataFrame, rules: list[_Rule]) -> DataFrame:
+    """Each departure (`node`) for which one of the `rules` finds an arrival (`parent`).
+
+    No rule looks beyond a stretch, so a single shuffle serves them all. Only a stretch that is too
+    large for one task is sliced, anew for each rule.
+    """
+
+    def linked(rows: DataFrame, in_sequence: Callable[..., Sequences]) -> DataFrame:
+        rows = rows.withColumn("link", F.lit(None))
+        for rule in rules:
+            rows = _match(rows, rule, in_sequence)
+        found = rows.where(~F.col("margin") & F.isnotnull("link"))
+        return found.selectExpr("node", "hash(airline_code, period) AS region", "link.*")
+
+    stretches = _in_stretches(movements, rules)
+    crowded = materialize(stretches.groupBy(*_STRETCH).count().where(F.col("count") > SLICE_ROWS))
+    others = null_safe_join(stretches, crowded, _STRETCH, "anti").repartition(tasks_for(movements), *_STRETCH)
+    links = linked(others, partial(Sequences, has_hot_keys=False))
+    if crowded.isEmpty():
+        return links
+    return links.unionByName(linked(null_safe_join(stretches, crowded, _STRETCH, "semi"), Sequences.of))
+
+
+def _in_stretches(movements: DataFrame, rules: list[_Rule]) -> DataFrame:
+    """Cut each busy stand, which is one airline at one airport, into stretches of its timetable.
+
+    A rule decides on a movement by its possible partners and by whatever happens between it and them. How far
+    that reaches follows from the stand's greatest delay. A stretch gets the movements within the reach of all
+    rules as its `margin`, so its own ones are matched exactly as in the whole stand.
+    """
+    scheduled, reach = F.col("scheduled"), F.col("reach")
+    delay = F.max(F.abs(F.col("actual") - scheduled))
+    full_reach = sum(2 * delay + 3 * abs(rule.min_turn) + abs(rule.max_turn) for rule in rules)
+    even_length = F.ceil((F.max(scheduled) - F.min(scheduled) + 1) / F.count("*") * TASK_ROWS)
+    busy = (
+        movements.groupBy(*_STAND)
+        .agg(F.count("*").alias("rows"), full_reach.alias("reach"), even_length.alias("length"))
+        .where(F.col("rows") > TASK_ROWS)
+        .select(*_STAND, reach, F.greatest("length", 4 * reach).alias("length"))
+    )
+
+    def stretch_at(minute: Column) -> Column:
+        return F.coalesce(F.floor(minute / F.col("length")), F.lit(0))
+
+    return (
+        null_safe_join(movements, materialize(busy), _STAND, "left")
+        .withColumn("stretch", F.explode(F.sequence(stretch_at(scheduled - reach), stretch_at(scheduled + reach))))
+        .withColumn("margin", F.col("stretch") != stretch_at(scheduled))
+        .drop("reach", "length")
+    )
+
+
+def _match(movements: DataFrame, rule: _Rule, in_sequence: Callable[..., Sequences]) -> DataFrame:
+    """Give each departure without a `link` the latest arrival that is ready and still free, and drop that arrival.
+
+    Aircraft on the ground form a stack. Its height is a running sum over the movements, and a
+    departure takes the aircraft that last brought the stack to the height it leaves from. Both
+    steps are window calculations, so no arrival is ever compared with more than one departure.
+    """
+
+    def fits(arrival: Column, departure: Column) -> Column:
+        turn = departure["scheduled"] - arrival["scheduled"]
+        paired = F.col("takes_part") & ~arrival["departs"] & departure["departs"]
+        return paired & (arrival["actual"] < departure["actual"]) & turn.between(rule.min_turn, rule.max_turn)
+
+    stack, order = (*_STRETCH, "takes_part", *rule.keys), ("minute", "departs", "node")
+    compared = ["departs", "scheduled", "actual"]
+    departs, inbound, own = F.col("departs"), F.col("inbound"), F.struct(*compared)
+    takes_part = F.when(departs, F.isnull("link") & rule.departures).otherwise(rule.arrivals)
+    minute = F.expr(f"if(departs, {rule.needed}, {rule.ready})")
     stacked = (
-        Sequences.of(landing.unionByName(leaving), stand, order)
+        in_sequence(movements.withColumns({"takes_part": takes_part, "minute": minute}), stack, order)
         .with_total_before("height", F.when(departs, -1).otherwise(1))
         .rows.withColumn("height", F.col("height") + (~departs).cast("int"))
     )
+    link = F.struct(
+        inbound["node"].alias("parent"),
+        (inbound["period"] != F.col("period")).alias("outside"),
+        (F.col("scheduled") - inbound["scheduled"]).alias("turn_minutes"),
+        (inbound["late"] & F.col("late")).alias("passes_delay"),
+        F.lit(rule.basis).alias("link_basis"),
+    )
     return (
-        Sequences.of(stacked, [*stand, "height"], order)
-        .with_previous("inbound", ["departs", "node", "scheduled", "actual", "late"])
-        .rows.where(departs & ~F.col("inbound.departs") & (F.col("inbound.actual") < F.col("actual")))
-        .selectExpr(
-            "node",
-            "inbound.node AS parent",
-            "scheduled - inbound.scheduled AS turn_minutes",
-            "inbound.late AS inbound_late",
-            "late AS inherits",
-            f"'{rule.basis}' AS link_basis",
-        )
-        .where(rule.fits)
+        in_sequence(stacked, (*stack, "height"), order)
+        .with_previous("inbound", [*compared, "node", "period", "late"])
+        .with_next("outbound", compared)
+        .rows.where(~fits(own, F.col("outbound")).eqNullSafe(True))
+        .withColumn("link", F.when(fits(inbound, own), link).otherwise(F.col("link")))
+        .select(*movements.columns)
     )
 
 
 def _describe(legs: DataFrame, links: DataFrame) -> DataFrame:
-    """Trace rotations over all links, and delays over the links that passed one on, in a single run."""
-
-    def trail(name: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"struct('{name}' AS trail, {end} AS id) AS {end}" for end in ("node", "parent")])
-
-    passing_on = links.where("inherits AND inbound_late")
-    roots = trace_to_roots(trail("rotation", links).unionByName(trail("delay", passing_on)))
+    """Trace rotations over all links, and delays over the links that passed one on, which begin at a late arrival."""
 
-    def traced(name: str) -> DataFrame:
-        found = roots.where(F.col("node.trail") == name)
-        return found.selectExpr("node.id AS node", f"root.id AS {name}_root", f"steps AS {name}_steps")
+    def traced(name: str, trail: DataFrame) -> DataFrame:
+        return trace_by_region(trail).selectExpr("node", f"root AS {name}_root", f"steps AS {name}_steps")
 
-    sources = legs.selectExpr("node AS delay_root", f"struct({', '.join(FLIGHT_KEY)}, cause) AS source")
+    late = legs.where("actual_arrival > scheduled_arrival")
+    sources = late.selectExpr("node AS delay_root", f"struct({', '.join(FLIGHT_KEY)}, cause) AS source")
     untraced = F.isnull("source") | (F.col("source.cause") == "late_aircraft")
     source_cause = F.when(untraced, "untraced").otherwise(F.coalesce("source.cause", F.lit("unrecorded")))
     return (
         legs.join(links, "node", "left")
-        .join(traced("rotation"), "node", "left")
-        .join(traced("delay").join(sources, "delay_root"), "node", "left")
+        .join(traced("rotation", links), "node", "left")
+        .join(traced("delay", links.where("passes_delay")).join(sources, "delay_root"), "node", "left")
         .select(
             *FLIGHT_KEY,
             *[F.timestamp_seconds(F.col(name) * 60).alias(name) for name in INSTANTS],

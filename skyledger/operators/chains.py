@@ -1,10 +1,15 @@
 """Following chains of links back to where they begin."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
 
+REGION_LINKS = 2_000_000
+
 
 def trace_to_roots(links: DataFrame) -> DataFrame:
     """For each `node` with a `parent`, the `root` that its chain of parents ends in and the `steps` to it.
@@ -13,11 +18,46 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     ancestor of its ancestor, so a chain of n links needs about log2(n) passes. Nodes that have
     reached their root are only looked up from then on, not written again.
     """
+    pending = materialize(_first_steps(links))
+    return _jump_to_roots(pending, pending.limit(0))
+
+
+def trace_by_region(links: DataFrame) -> DataFrame:
+    """Like `trace_to_roots`, for links that name their node's `region` and say whether the parent lies `outside` it.
+
+    A task follows the chains within a region, so only those that leave theirs take part in the passes, along
+    with the regions of over `REGION_LINKS` links. The links are read more than once.
+    """
+
+    def follow(region: pa.Table) -> pa.Table:
+        above = pc.index_in(region["parent"], value_set=region["node"].combine_chunks()).fill_null(-1).to_numpy()
+        first, steps = np.where(above < 0, np.arange(len(region)), above), (above >= 0).astype(np.int64)
+        while (first != first[first]).any():
+            first, steps = first[first], steps + steps[first]
+        root, done = region["parent"].take(first), pc.invert(region["outside"].take(first))
+        return pa.table({"node": region["node"], "root": root, "steps": steps + 1, "done": done})
+
+    links = links.select("region", "node", "parent", "outside")
+    crowded = materialize(links.groupBy("region").count().where(F.col("count") > REGION_LINKS))
+    unfollowed, others = _first_steps(links.join(crowded, "region", "semi")), links.join(crowded, "region", "anti")
+    followed = others.groupBy("region").applyInArrow(follow, unfollowed.schema.toNullable())
+    traced = materialize(followed.unionByName(unfollowed))
+    pending, finished = traced.where(~F.col("done")), traced.where("done")
+    reached = materialize(finished.join(materialize(pending.selectExpr("root AS node").distinct()), "node", "semi"))
+    return finished.drop("done").unionByName(_jump_to_roots(pending, reached))
+
+
+def _first_steps(links: DataFrame) -> DataFrame:
+    return links.selectExpr("node", "parent AS root", "1L AS steps", "false AS done")
+
+
+def _jump_to_roots(pending: DataFrame, reached: DataFrame) -> DataFrame:
+    """Take the `pending` nodes to their roots. `reached` holds the finished nodes that they point to."""
     ends = F.col("root_of_root").isNull()
-    pending = materialize(links.selectExpr("node", "parent AS root", "1L AS steps", "false AS done"))
     finished = pending.limit(0)
     while not pending.isEmpty():
-        ancestors = pending.unionByName(finished).toDF("root", "root_of_root", "further_steps", "ancestor_done")
+        known = pending.unionByName(finished).unionByName(reached)
+        ancestors = known.toDF("root", "root_of_root", "further_steps", "ancestor_done")
         advanced = materialize(
             pending.join(ancestors, "root", "left").select(
                 "node",

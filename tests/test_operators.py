@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import quantiles
-from skyledger.operators.chains import trace_to_roots
+from skyledger.operators.chains import trace_by_region, trace_to_roots
 from skyledger.operators.components import label_components
 from skyledger.operators.effects import NORMAL_SOLVER_LEVELS, additive_effects
 from skyledger.operators.pagerank import pagerank
@@ -166,3 +166,11 @@ def test_chains_are_traced_to_their_roots(spark):
     links = [*((node, node - 1) for node in range(1, 12)), (21, 20), (22, 20)]
     roots = trace_to_roots(spark.createDataFrame(links, "node int, parent int"))
     assert rows_of(roots) == [*((node, 0, node) for node in range(1, 12)), (21, 20, 1), (22, 20, 1)]
+
+
+def test_chains_are_traced_within_and_across_regions(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.chains.REGION_LINKS", 4)
+    nodes = [node for node in range(30) if node % 12]
+    links = [(node, node - 1, node // 5, node % 5 == 0) for node in nodes]
+    roots = trace_by_region(spark.createDataFrame(links, "node int, parent int, region int, outside boolean"))
+    assert rows_of(roots) == [(node, node - node % 12, node % 12) for node in nodes]

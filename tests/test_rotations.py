@@ -1,5 +1,8 @@
 """Chaining flights into aircraft rotations and tracing inherited delay."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definitions
@@ -85,3 +88,22 @@ def test_rotations_are_flyable(spark, data_dir):
             assert 0 <= outbound.turn_minutes <= 240 and inbound.actual_arrival < outbound.actual_departure
             if outbound.source_legs_back:
                 assert legs[outbound.leg_no - 1 - outbound.source_legs_back].origin == outbound.source_origin
+
+
+@pytest.mark.parametrize("limit", ["TASK_ROWS", "SLICE_ROWS"])
+def test_cutting_up_busy_airports_changes_no_rotation(spark, monkeypatch, limit):
+    rng = random.Random(3)
+    legs = [
+        leg(
+            rng.randrange(12),
+            rng.choice(["AC", "CA"]),
+            100 * rng.randrange(24) + rng.randrange(60),
+            rng.randrange(-10, 50),
+            fl_date=flight()["fl_date"].replace(day=rng.randint(1, 31)),
+            delay_due_late_aircraft=rng.choice([None, 20.0]),
+        )
+        for _ in range(1500)
+    ]
+    whole = rows_of(infer(spark, legs))
+    monkeypatch.setattr(f"skyledger.network.rotations.{limit}", 50)
+    assert rows_of(infer(spark, legs)) == whole

@@ -161,3 +161,16 @@ def test_a_flight_is_new_in_the_first_file_that_holds_it(spark, inbox):
         ("2.csv", 2, 0, 1, 1, date(2021, 12, 24)),
         ("3.csv", 1, 0, 1, 0, None),
     ]
+
+
+def test_the_splits_of_a_large_file_do_not_share_a_task(spark, inbox):
+    write_delivery(inbox / "large.csv", [record(fl_number=number) for number in range(1000)])
+    for number in range(30):
+        write_delivery(inbox / f"small_{number}.csv", [record()])
+    session, split_bytes = spark.newSession(), 16_000
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = read_ordered_lines(session, str(inbox))
+    sizes = lines.selectExpr("spark_partition_id() AS task", "octet_length(line_text) + 1 AS bytes")
+    per_task = [size for _, size in sizes.groupBy("task").sum("bytes").collect()]
+    assert sum(per_task) == sum(path.stat().st_size for path in inbox.iterdir())
+    assert max(per_task) <= split_bytes + len(HEADER) and len(per_task) < 15

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.copies import COPIES, tasks_for, thinned
 from skyledger.operators.joins import null_safe_join
 from skyledger.plans.changes import latest_changes, usable_changes
 from skyledger.plans.cleaning import clean_flights, passes_checks, typed_columns
@@ -22,12 +23,21 @@ def layer_reconciliation(records: DataFrame, min_flights: int = MIN_FLIGHTS) ->
 
     A row is rejected, merged as an exact or a typed repeat, or reaches silver. A silver row is in a
     route group that is too small, in one without any arrival delay, or counted in gold. The counts
-    are carried through ever coarser groupings, so bronze is read once.
+    are carried through ever coarser groupings. Records that pass the checks are dealt out by their
+    typed values, so one shuffle brings together both the exact and the typed repeats.
     """
-    raw_versions = records.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("records"))
+    share = F.when(F.col("kept"), F.hash(*typed_columns())).otherwise(F.hash(*RAW_COLUMNS))
+    raw_versions = (
+        thinned(records.select(*RAW_COLUMNS))
+        .withColumn("kept", passes_checks())
+        .withColumn("share", share)
+        .repartition(tasks_for(records), "share")
+        .groupBy("share", *RAW_COLUMNS, "kept")
+        .agg(F.sum(COPIES).alias("records"))
+    )
     typed_versions = (
-        raw_versions.select(*typed_columns(), passes_checks().alias("kept"), "records")
-        .groupBy(*FLIGHT_COLUMNS, "kept")
+        raw_versions.select("share", *typed_columns(), "kept", "records")
+        .groupBy("share", *FLIGHT_COLUMNS, "kept")
         .agg(F.sum("records").alias("records"), F.count("*").alias("spellings"))
     )
     groups = typed_versions.groupBy(*ROUTE_GROUP, "kept").agg(

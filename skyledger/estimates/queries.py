@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.estimates import samples, sketches
-from skyledger.plans.cleaning import read_clean_flights
+from skyledger.plans.cleaning import read_clean_flights, read_clean_flights_in_shares
 from skyledger.plans.tables import SERVICE_SKETCHES
 from skyledger.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of each airline's flights in each year."""
-    return samples.stratified_flight_sample(read_clean_flights(spark, data_dir))
+    return samples.stratified_flight_sample(read_clean_flights_in_shares(spark, data_dir))
 
 
 def bootstrap_route_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

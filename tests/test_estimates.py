@@ -11,8 +11,9 @@ from skyledger.estimates.samples import bootstrap_route_intervals, stratified_fl
 from skyledger.estimates.sketches import approx_distinct_services, approx_frequent_late_routes, service_sketches
 from skyledger.plans.cleaning import read_clean_flights
 from skyledger.schema import FLIGHT_COLUMNS, ROUTE_GROUP
-from tests.builders import rows_of
+from tests.builders import flight, flights_frame, rows_of
 from tests.comparison import grouped, rows_defined_by
+from tests.shuffles import shuffles_of
 
 
 def by_year_and_overall(flights: list, column: str) -> dict:
@@ -95,3 +96,9 @@ def test_bootstrap_intervals_match_plain_resampling(spark, data_dir):
         limits = np.quantile(means, [0.01, 0.05, 0.95, 0.99]) + [-1e-9, 1e-9, -1e-9, 1e-9]
         assert (row.flights, row.avg_arr_delay) == (len(delays), pytest.approx(delays.mean()))
         assert limits[0] <= row.interval_low <= limits[1] and limits[2] <= row.interval_high <= limits[3]
+
+
+def test_a_sample_shuffles_only_the_flights_at_its_cut(spark):
+    flights = flights_frame(spark, [flight(fl_number=number) for number in range(25)]).distinct()
+    sample = stratified_flight_sample(flights)
+    assert shuffles_of(sample, "distance") == 1 and sample.count() == 3

stream_silver_load: size each load from one count per day

Symptom: Every micro-batch was scanned up to four times only to learn its months, its dates, its rows per month and its size.
Evidence: For 2.5 million records the query read 31,284,321 rows in 36 scans and 61 stages.
Fix: Count the batch once per day, a summary that the calendar keeps small, and take all four answers from that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2288 -> 1996 s, shuffle 2.76 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.31 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 12134 -> 8462 s, shuffle 17.68 -> 17.70 GB, spill 0.00 -> 0.00 GB, read 36.64 -> 32.76 GB, longest task 84 -> 59 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3442 -> 2016 s, shuffle 2.76 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.34 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -58,6 +58,11 @@ def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFr
     return copy
 
 
+def collected(summary: DataFrame) -> DataFrame:
+    """Compute `summary` once and continue from its rows in memory. Only for one that stays small at any data size."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def release(*copies: DataFrame) -> None:
     """Remove the files of results of `materialize` that nothing will read again."""
     for copy in copies:
